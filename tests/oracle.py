@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+def duck(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table()
 
 
 def _norm(v):
@@ -53,8 +53,9 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+def rows_of(table) -> list[tuple]:
+    names = table.column_names
+    out = [tuple(_norm(d[n]) for n in names) for d in table.to_pylist()]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
@@ -65,7 +66,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 def assert_matches(result: DataFrame, root: str, sql: str) -> None:
     expected = duck(root, sql)
-    assert list(result.columns) == list(expected.columns), (result.columns, list(expected.columns))
+    assert list(result.columns) == list(expected.column_names), (result.columns, expected.column_names)
     got = spark_rows(result)
     want = rows_of(expected)
     assert len(got) == len(want), (len(got), len(want))
