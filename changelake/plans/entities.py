@@ -13,12 +13,14 @@ class Entity:
     key: the primary-key field of its row images.
     staged: (field, Spark type) taken from the after image by staging.
     declared: every column the source table declares, in table order.
+    exact: money fields also taken as exact decimals, as ``<field>_exact``.
     """
 
     name: str
     key: str
     staged: tuple[tuple[str, str], ...]
     declared: tuple[str, ...]
+    exact: tuple[str, ...] = ()
 
     @property
     def raw_table(self) -> str:
@@ -59,6 +61,7 @@ ACCOUNTS = Entity(
         "account_id", "customer_id", "account_type", "account_status", "balance",
         "currency", "opened_at", "updated_at",
     ),
+    exact=("balance",),
 )
 
 TRANSACTIONS = Entity(
@@ -76,6 +79,7 @@ TRANSACTIONS = Entity(
         "transaction_id", "account_id", "transaction_type", "amount", "merchant",
         "status", "transaction_ts",
     ),
+    exact=("amount",),
 )
 
 ENTITIES = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)

@@ -30,6 +30,11 @@ from changelake.plans.entities import (
 )
 
 
+# Exact type of money taken from row images (the source declares 14 digits
+# at scale 2; 18 leaves room for out-of-range values to be seen and counted).
+MONEY = "decimal(18,2)"
+
+
 def drop_delete_events(raw: DataFrame) -> DataFrame:
     """Rows whose op is present and not 'd'; a null op fails the comparison
     and is dropped as well."""
@@ -57,6 +62,8 @@ def typed_events(
     cols.append(key.alias("_key"))
     for name, dtype in entity.staged:
         cols.append(image_field("_img", name, dtype).alias(name))
+    for name in entity.exact:
+        cols.append(image_field("_img", name, MONEY).alias(f"{name}_exact"))
     if entity is TRANSACTIONS:
         cols.append(
             parse_wire_timestamp(image_field("_img", "transaction_ts", "string")).alias(

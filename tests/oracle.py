@@ -19,7 +19,7 @@ def duck(root: str, sql: str):
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
