@@ -1,9 +1,9 @@
 """Where jobs write their tables, and how the session is configured.
 
 Jobs never write to a machine-local temporary folder.  Output goes below the
-shared folder the cluster names in ``spark.checkpoint.dir``; each run takes a
-fresh sub-folder so reruns and retries never overwrite what a reader may be
-using.
+shared folder the cluster names in ``spark.checkpoint.dir`` (or the table
+warehouse when that is unset); each run takes a fresh sub-folder so reruns
+and retries never overwrite what a reader may be using.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of the session (``spark.checkpoint.dir``)."""
+    """The shared folder of the session: ``spark.checkpoint.dir``, or below
+    the table warehouse (``spark.sql.warehouse.dir``) when that is unset."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         try:
@@ -22,9 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_changelake"
     return base.rstrip("/")
 
 
