@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 from decimal import Decimal
@@ -64,11 +65,43 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_matches(result: DataFrame, root: str, sql: str) -> None:
+def _canonical(v):
+    if isinstance(v, dict):
+        return {k: _canonical(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_canonical(x) for x in v]
+    if isinstance(v, Decimal):
+        return format(v.normalize(), "f") if v == v.to_integral_value() else str(v.normalize())
+    return v
+
+
+def canonical_json(text: str) -> str:
+    """JSON text with sorted keys and numbers compared by value."""
+    value = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+    return json.dumps(_canonical(value), sort_keys=True)
+
+
+def _json_norm(rows: list[tuple], idx: list[int]) -> list[tuple]:
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = canonical_json(r[i])
+        out.append(tuple(r))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_matches(result: DataFrame, root: str, sql: str, json_columns: tuple[str, ...] = ()) -> None:
+    """Same columns in the same order and the same multiset of rows.  Values
+    of ``json_columns`` are compared as JSON values, not as text."""
     expected = duck(root, sql)
     assert list(result.columns) == list(expected.column_names), (result.columns, expected.column_names)
     got = spark_rows(result)
     want = rows_of(expected)
+    if json_columns:
+        idx = [result.columns.index(c) for c in json_columns]
+        got, want = _json_norm(got, idx), _json_norm(want, idx)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
