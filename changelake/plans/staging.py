@@ -9,7 +9,7 @@ shuffle, and only the typed columns travel through the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import (
@@ -44,18 +44,16 @@ def drop_delete_events(raw: DataFrame) -> DataFrame:
 def typed_events(
     raw: DataFrame, entity: Entity, image: str = "after", key_fallback: bool = False
 ) -> DataFrame:
-    """One row per raw row: seq, op, source_ts_ms and the entity's staged
-    fields taken from ``image``; for transactions also the typed
+    """One row per raw row: its change-log columns (seq, op, source_ts_ms,
+    ingested_at and any others) and the entity's staged fields taken from
+    ``image``; for transactions also the typed
     transaction_ts.  ``_key`` is the entity key of the image; with
     ``key_fallback`` it is taken from the other image when the chosen one is
     null, so delete events keep their key."""
     other = "before" if image == "after" else "after"
-    parsed = raw.select(
-        "seq", "op", "source_ts_ms", "ingested_at",
-        parse_image(image).alias("_img"),
-        parse_image(other).alias("_other"),
-    )
-    cols = [F.col("seq"), F.col("op"), F.col("source_ts_ms"), F.col("ingested_at")]
+    carried = [c for c in raw.columns if c not in ("after", "before")]
+    parsed = raw.select(*carried, parse_image(image).alias("_img"), parse_image(other).alias("_other"))
+    cols = [F.col(c) for c in carried]
     key = image_field("_img", entity.key, "bigint")
     if key_fallback:
         key = F.when(F.col("_img").isNull(), image_field("_other", entity.key, "bigint")).otherwise(key)
@@ -73,13 +71,16 @@ def typed_events(
     return parsed.select(*cols)
 
 
-def current_state(raw: DataFrame, entity: Entity, deletes: str = "ignore") -> DataFrame:
+def current_state(
+    raw: DataFrame, entity: Entity, deletes: str = "ignore", order: list[Column] | None = None
+) -> DataFrame:
     """Latest image per key with the change-log columns still attached.
 
     deletes='ignore' (the model default) drops delete events and null ops
     before ranking, so a deleted key keeps its last image.  deletes='apply'
     ranks every event with an op, keying deletes by their before image, and
-    then drops keys whose newest event is a delete.
+    then drops keys whose newest event is a delete.  ``order`` replaces the
+    default ranking (change time, then load position).
     """
     if deletes == "ignore":
         events = typed_events(drop_delete_events(raw), entity)
@@ -87,7 +88,7 @@ def current_state(raw: DataFrame, entity: Entity, deletes: str = "ignore") -> Da
         events = typed_events(raw.where(F.col("op").isNotNull()), entity, key_fallback=True)
     else:
         raise ValueError("deletes must be 'ignore' or 'apply'")
-    latest = latest_per_key(events, "_key")
+    latest = latest_per_key(events, "_key", order)
     if deletes == "apply":
         latest = latest.where(F.col("op") != "d")
     return latest.withColumn("last_updated_at", epoch_ms_to_timestamp("source_ts_ms"))
