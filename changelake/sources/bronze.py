@@ -170,3 +170,36 @@ def compaction_groups(lines: DataFrame, target_lines: int) -> DataFrame:
     )
     joined = lines.join(stats.select("table", "dt", "_groups"), ["table", "dt"])
     return joined.withColumn("_group", F.pmod(F.xxhash64("path"), F.col("_groups"))).drop("_groups")
+
+
+def compact_bronze(spark: SparkSession, source_root: str, target_root: str, target_lines: int = 100_000) -> DataFrame:
+    """Rewrite the bronze files below ``source_root`` into fewer, larger files
+    below ``target_root`` (a new folder), line for line, under the same
+    ``table=<table>/dt=<day>`` folders.  Returns per (table, dt) the line and
+    file counts before and after.  Publishing the new root (by repointing a
+    name) retires the old files in one step."""
+    lines = read_landed_lines(spark, source_root).select(
+        table_from_path("path").alias("table"), day_from_path("path").alias("dt"), "path", "line"
+    )
+    grouped = compaction_groups(lines, target_lines)
+    before = lines.groupBy("table", "dt").agg(
+        F.count(F.lit(1)).alias("lines_before"), F.count_distinct("path").alias("files_before")
+    )
+    (
+        grouped.repartition("table", "dt", "_group")
+        .select(F.col("line").alias("value"), "table", "dt")
+        .write.mode("errorifexists")
+        .partitionBy("table", "dt")
+        .text(target_root)
+    )
+    written = spark.read.text(target_root).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/table=([^/]+)/dt=", 1).alias("table"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"/dt=([^/]+)/[^/]*$", 1).alias("dt"),
+        F.col("_metadata.file_path").alias("file"),
+    )
+    after = written.groupBy("table", "dt").agg(
+        F.count(F.lit(1)).alias("lines_after"), F.count_distinct("file").alias("files_after")
+    )
+    return before.join(after, ["table", "dt"], "full_outer").select(
+        "table", "dt", "lines_before", "lines_after", "files_before", "files_after"
+    )

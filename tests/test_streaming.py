@@ -5,55 +5,28 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
-
-from changelake.plans import models as m
-from changelake.plans.sqlparts import current_transactions_sql
 from changelake.streaming import jobs
 from changelake.streaming.state import upsert_state
-from changelake.streaming.sources import table_stream
-from tests.oracle import assert_matches, duck
-
-MESSAGES_SQL = 'SELECT topic, partition, "offset", key, value FROM change_messages'
-
-STREAM_FACT_SQL = f"""
-SELECT transaction_id, account_id, transaction_type, amount, merchant, status, transaction_ts, ingested_at
-FROM ({current_transactions_sql()})
-"""
-
-CHANGE_COUNTS_SQL = """
-SELECT table_name, epoch_ms(source_ts_ms // 3600000 * 3600000) AS window_start, op, count(*) AS events FROM (
-  SELECT DISTINCT 'customers' AS table_name, seq, op, source_ts_ms FROM customers_raw
-  UNION ALL SELECT DISTINCT 'accounts', seq, op, source_ts_ms FROM accounts_raw
-  UNION ALL SELECT DISTINCT 'transactions', seq, op, source_ts_ms FROM transactions_raw)
-WHERE op IS NOT NULL AND source_ts_ms IS NOT NULL GROUP BY 1, 2, 3
-"""
-
+from tests.oracle import assert_matches
 
 def test_read_change_stream(spark, sf):
-    assert_matches(jobs.read_change_stream_job(spark, sf), sf, MESSAGES_SQL)
+    assert_matches(jobs.read_change_stream_job(spark, sf), sf, jobs.READ_CHANGE_STREAM_SQL)
 
 
 def test_stream_current_accounts(spark, sf):
-    assert_matches(jobs.stream_current_accounts_job(spark, sf), sf, m.CURRENT_ACCOUNTS_WITH_DELETES_SQL)
+    assert_matches(jobs.stream_current_accounts_job(spark, sf), sf, jobs.STREAM_CURRENT_ACCOUNTS_SQL)
 
 
 def test_stream_fact_upsert(spark, sf):
-    assert_matches(jobs.stream_fact_upsert_job(spark, sf), sf, STREAM_FACT_SQL)
+    assert_matches(jobs.stream_fact_upsert_job(spark, sf), sf, jobs.STREAM_FACT_UPSERT_SQL)
 
 
 def test_change_counts_per_hour(spark, sf):
-    assert_matches(jobs.change_counts_per_hour_job(spark, sf), sf, CHANGE_COUNTS_SQL)
-
+    assert_matches(jobs.change_counts_per_hour_job(spark, sf), sf, jobs.CHANGE_COUNTS_PER_HOUR_SQL)
 
-def test_land_changes_keeps_every_landable_message(spark, sf):
-    from changelake.plans.landing import TO_BRONZE_RECORDS_SQL
 
-    got = jobs.land_changes_job(spark, sf)
-    want = duck(sf, TO_BRONZE_RECORDS_SQL).to_pylist()
-    rows = got.collect()
-    assert len(rows) == len(want)
-    assert {(r.table, r.partition, r.seq) for r in rows} == {(w["table_name"], w["partition"], w["offset"]) for w in want}
+def test_land_changes(spark, sf):
+    assert_matches(jobs.land_changes_job(spark, sf), sf, jobs.LAND_CHANGES_SQL, ("after", "before"))
 
 
 def _split_table(src: str, dest: str, name: str, parts: int) -> None:
