@@ -8,7 +8,7 @@ from changelake.functions.json import (
     parse_image,
     top_level_type,
 )
-from changelake.functions.text import full_name
+from changelake.functions.text import full_name, strip_whitespace
 from changelake.functions.time import (
     EPOCH_NTZ,
     epoch_ms_to_timestamp,
@@ -34,6 +34,7 @@ __all__ = [
     "landing_time",
     "parse_image",
     "parse_wire_timestamp",
+    "strip_whitespace",
     "timestamp_to_epoch_ms",
     "timestamp_to_epoch_us",
     "top_level_type",

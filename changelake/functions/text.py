@@ -14,3 +14,9 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     a = F.col(first) if isinstance(first, str) else first
     b = F.col(last) if isinstance(last, str) else last
     return F.concat(a, F.lit(" "), b)
+
+
+def strip_whitespace(c: Column | str) -> Column:
+    """Remove JSON white space (space, tab, CR, LF) from both ends."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", "")

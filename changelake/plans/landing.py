@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions import parse_image
 from changelake.operators.ledger import apply_balance_deltas
 from changelake.plans.entities import ACCOUNTS
 from changelake.plans.staging import stg_accounts
@@ -45,7 +44,7 @@ def decode_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 DROP_TOMBSTONES_SQL = f"""
 SELECT {_MSG} FROM change_messages
-WHERE value IS NOT NULL AND octet_length(value) > 0 AND trim({_TXT}) <> 'null'
+WHERE value IS NOT NULL AND octet_length(value) > 0 AND regexp_replace({_TXT}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> 'null'
 """
 
 
@@ -109,7 +108,7 @@ def to_bronze_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 QUARANTINE_REPORT_SQL = f"""
 WITH c AS (SELECT topic,
-  CASE WHEN value IS NULL OR octet_length(value) = 0 OR trim({_TXT}) = 'null' THEN 'tombstone'
+  CASE WHEN value IS NULL OR octet_length(value) = 0 OR regexp_replace({_TXT}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') = 'null' THEN 'tombstone'
        WHEN NOT {_IS_OBJECT} THEN 'malformed'
        WHEN json_exists(TRY_CAST({_TXT} AS JSON), '$.payload') AND json_type(TRY_CAST({_TXT} AS JSON), '$.payload') <> 'OBJECT' THEN 'malformed'
        ELSE 'landed' END AS outcome,
@@ -156,14 +155,14 @@ def _landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_lines")
 
 
-_LINE_OK = "coalesce(CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) END = 'OBJECT', false)"
+_LINE_OK = "coalesce(CASE WHEN json_valid(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) THEN json_type(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) END = 'OBJECT', false)"
 
 SPLIT_MALFORMED_SQL = """
 SELECT path, line_no,
-  CASE WHEN trim(line) <> '' AND CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) END = 'OBJECT'
+  CASE WHEN regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> '' AND CASE WHEN json_valid(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) THEN json_type(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) END = 'OBJECT'
        THEN 'good' ELSE 'rejected' END AS status,
-  CASE WHEN trim(line) = '' THEN 'empty' WHEN NOT json_valid(trim(line)) THEN 'invalid_json'
-       WHEN CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) END <> 'OBJECT' THEN 'not_object' END AS reason
+  CASE WHEN regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') = '' THEN 'empty' WHEN NOT json_valid(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) THEN 'invalid_json'
+       WHEN CASE WHEN json_valid(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) THEN json_type(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')) END <> 'OBJECT' THEN 'not_object' END AS reason
 FROM landed_lines
 """
 
@@ -203,7 +202,7 @@ def _bronze_records(lines: DataFrame) -> DataFrame:
 
 WRITE_BRONZE_SQL = f"""
 SELECT regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS table,
-       strftime(timezone('UTC', TRY_CAST(trim(line)->>'ingested_at' AS TIMESTAMPTZ)), '%Y-%m-%d') AS dt,
+       strftime(timezone('UTC', TRY_CAST(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')->>'ingested_at' AS TIMESTAMPTZ)), '%Y-%m-%d') AS dt,
        count(*) AS records
 FROM landed_lines WHERE {_LINE_OK} GROUP BY 1, 2
 """
@@ -254,12 +253,9 @@ def bronze_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
     records = messages.to_bronze_records(msgs).withColumn("ingested_at", F.lit("2026-01-31T00:00:00+00:00"))
     lines = bronze.bronze_day(records).select(
         F.col("table_name").alias("table"), "dt",
-        F.to_json(
-            F.struct(
-                "op", parse_image("after").alias("after"), parse_image("before").alias("before"),
-                "source_ts_ms", "ingested_at", F.col("offset").alias("seq"),
-            ),
-            {"ignoreNullFields": "false"},
+        bronze.bronze_line(
+            F.col("op"), F.col("after"), F.col("before"), F.col("source_ts_ms"), F.col("ingested_at"),
+            seq=F.col("offset"),
         ).alias("line"),
     )
     out = run_folder(spark, "bronze")

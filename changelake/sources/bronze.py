@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions import landing_day
+from changelake.functions import landing_day, strip_whitespace
 
 BRONZE_FIELDS = ("op", "after", "before", "source_ts_ms", "ingested_at")
 RECORD_CAP = 500
@@ -42,7 +42,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` ('good' for a JSON object, surrounding white space
     ignored, else 'rejected'), ``reason`` ('empty', 'not_object' or
     'invalid_json'; null when good) and ``_rec`` (the parsed record)."""
-    t = F.trim(F.col("line"))
+    t = strip_whitespace(F.col("line"))
     parsed = F.try_parse_json(t)
     rec = lines.withColumn("_rec", parsed)
     empty = t == ""
@@ -71,9 +71,9 @@ def load_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _record_text(rec: str, name: str) -> Column:
-    v = F.try_variant_get(rec, f"$.{name}", "variant")
-    return F.when(v.isNull() | F.is_variant_null(v), None).otherwise(F.to_json(v))
+def _record_text(name: str) -> Column:
+    """JSON text of a record member as written; null when absent or null."""
+    return F.get_json_object(strip_whitespace(F.col("line")), f"$.{name}")
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         "path",
         "line_no",
         F.try_variant_get("_rec", "$.op", "string").alias("op"),
-        _record_text("_rec", "after").alias("after"),
-        _record_text("_rec", "before").alias("before"),
+        _record_text("after").alias("after"),
+        _record_text("before").alias("before"),
         F.try_variant_get("_rec", "$.source_ts_ms", "bigint").alias("source_ts_ms"),
         F.try_variant_get("_rec", "$.ingested_at", "string").alias("ingested_at"),
         F.try_variant_get("_rec", "$.seq", "bigint").alias("seq"),
@@ -132,6 +132,24 @@ def bronze_day(records: DataFrame) -> DataFrame:
     return records.withColumn("dt", landing_day("ingested_at"))
 
 
+def bronze_line(
+    op: Column, after: Column, before: Column, source_ts_ms: Column, ingested_at: Column, **extra: Column
+) -> Column:
+    """One bronze record as JSON text.  ``after`` and ``before`` are JSON
+    text and are embedded as they are, so images keep their key order and
+    number text; null fields are written as null."""
+    scalars = F.to_json(
+        F.struct(op.alias("op"), source_ts_ms.alias("source_ts_ms"), ingested_at.alias("ingested_at"),
+                 *[c.alias(k) for k, c in extra.items()]),
+        {"ignoreNullFields": "false"},
+    )
+    head = F.substring(scalars, 1, F.length(scalars) - 1)
+    return F.concat(
+        head, F.lit(',"after":'), F.coalesce(after, F.lit("null")),
+        F.lit(',"before":'), F.coalesce(before, F.lit("null")), F.lit("}"),
+    )
+
+
 def write_lines(lines: DataFrame, root: str, max_records: int | None = RECORD_CAP) -> None:
     """Write records, given as their JSON text in ``line`` with ``table`` and
     ``dt``, as JSON-lines files under ``table=<table>/dt=<day>/``.  An empty

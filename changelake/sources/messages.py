@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelake.functions import strip_whitespace
+
 MESSAGE_COLUMNS = ("topic", "partition", "offset")
 
 
@@ -25,7 +27,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn("_json", F.try_parse_json(_text()))
     empty = F.col("value").isNull() | (F.length("value") == 0)
     status = F.when(empty, "empty").when(F.col("_json").isNull(), "malformed").otherwise("json")
-    first = F.substring(F.ltrim(_text()), 1, 1)
+    first = F.substring(strip_whitespace(_text()), 1, 1)
     json_type = (
         F.when(status != "json", None)
         .when(F.is_variant_null("_json"), "null")
@@ -40,7 +42,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def is_tombstone() -> Column:
     """Null value, zero bytes, or the JSON text null (white space ignored)."""
-    return F.col("value").isNull() | (F.length("value") == 0) | (F.trim(_text()) == "null")
+    return F.col("value").isNull() | (F.length("value") == 0) | (strip_whitespace(_text()) == "null")
 
 
 def drop_tombstones(messages: DataFrame) -> DataFrame:
@@ -66,10 +68,12 @@ def unwrap_envelope(decoded: DataFrame) -> DataFrame:
     return obj.withColumn("wrapped", payload.isNotNull()).withColumn("_env", env)
 
 
-def envelope_text(env: Column | str, name: str) -> Column:
-    """JSON text of an envelope member; null when absent or JSON null."""
-    v = F.try_variant_get(env, f"$.{name}", "variant")
-    return F.when(v.isNull() | F.is_variant_null(v), None).otherwise(F.to_json(v))
+def envelope_text(name: str) -> Column:
+    """JSON text of an envelope member exactly as sent (key order and number
+    text kept); null when absent or JSON null.  Needs ``wrapped``."""
+    return F.when(F.col("wrapped"), F.get_json_object(_text(), f"$.payload.{name}")).otherwise(
+        F.get_json_object(_text(), f"$.{name}")
+    )
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -95,8 +99,8 @@ def to_bronze_records(messages: DataFrame) -> DataFrame:
     return route_by_topic(env).select(
         "topic", "partition", "offset", "table_name",
         F.try_variant_get("_env", "$.op", "string").alias("op"),
-        envelope_text("_env", "after").alias("after"),
-        envelope_text("_env", "before").alias("before"),
+        envelope_text("after").alias("after"),
+        envelope_text("before").alias("before"),
         F.try_variant_get("_env", "$.ts_ms", "bigint").alias("source_ts_ms"),
     )
 

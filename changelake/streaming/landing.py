@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions import epoch_us_to_timestamp
 from changelake.sources import messages
-from changelake.sources.bronze import RECORD_CAP
+from changelake.sources.bronze import RECORD_CAP, bronze_line
 
 
 @dataclass
@@ -37,20 +37,15 @@ def landing_stamps(df: DataFrame) -> DataFrame:
 
 
 def bronze_records(stream: DataFrame) -> DataFrame:
-    """Kept messages as bronze records: table, dt, partition, seq (offset),
-    op, after, before (JSON values), source_ts_ms and ingested_at."""
-    recs = messages.to_bronze_records(stream)
-    return landing_stamps(recs).select(
-        F.col("table_name").alias("table"),
-        "dt",
-        "partition",
-        F.col("offset").alias("seq"),
-        "op",
-        F.try_parse_json("after").alias("after"),
-        F.try_parse_json("before").alias("before"),
-        "source_ts_ms",
-        "ingested_at",
+    """Kept messages as bronze lines (``value``) with ``table`` and ``dt``.
+    A line holds op, after, before (as sent), source_ts_ms, ingested_at, and
+    the message's partition and offset as ``seq``."""
+    recs = landing_stamps(messages.to_bronze_records(stream))
+    line = bronze_line(
+        F.col("op"), F.col("after"), F.col("before"), F.col("source_ts_ms"), F.col("ingested_at"),
+        seq=F.col("offset"), partition=F.col("partition"),
     )
+    return recs.select(line.alias("value"), F.col("table_name").alias("table"), "dt")
 
 
 def quarantined(stream: DataFrame) -> DataFrame:
@@ -74,8 +69,7 @@ def land_changes(
 
     bronze_q = trig(
         bronze_records(stream)
-        .writeStream.format("json")
-        .option("ignoreNullFields", "false")
+        .writeStream.format("text")
         .option("maxRecordsPerFile", RECORD_CAP)
         .option("checkpointLocation", f"{paths.checkpoints}/bronze")
         .partitionBy("table", "dt")
@@ -100,12 +94,12 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
     partition, seq, op, after, before (JSON text), source_ts_ms."""
     lines = spark.read.text(bronze_root).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/table=([^/]+)/dt=", 1).alias("table"),
+        "value",
         F.try_parse_json("value").alias("_r"),
     )
 
     def text(name: str):
-        v = F.try_variant_get("_r", f"$.{name}", "variant")
-        return F.when(v.isNull() | F.is_variant_null(v), None).otherwise(F.to_json(v))
+        return F.get_json_object("value", f"$.{name}")
 
     return lines.select(
         "table",

@@ -17,7 +17,7 @@ CASES = [
     (ld.drop_tombstones_job, ld.DROP_TOMBSTONES_SQL, ()),
     (ld.unwrap_envelope_job, ld.UNWRAP_ENVELOPE_SQL, ()),
     (ld.route_by_topic_job, ld.ROUTE_BY_TOPIC_SQL, ()),
-    (ld.to_bronze_records_job, ld.TO_BRONZE_RECORDS_SQL, ("after", "before")),
+    (ld.to_bronze_records_job, ld.TO_BRONZE_RECORDS_SQL, ()),
     (ld.quarantine_report_job, ld.QUARANTINE_REPORT_SQL, ()),
     (ld.split_malformed_job, ld.SPLIT_MALFORMED_SQL, ()),
     (ld.load_report_job, ld.LOAD_REPORT_SQL, ()),

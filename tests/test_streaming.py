@@ -26,7 +26,7 @@ def test_change_counts_per_hour(spark, sf):
 
 
 def test_land_changes(spark, sf):
-    assert_matches(jobs.land_changes_job(spark, sf), sf, jobs.LAND_CHANGES_SQL, ("after", "before"))
+    assert_matches(jobs.land_changes_job(spark, sf), sf, jobs.LAND_CHANGES_SQL)
 
 
 def _split_table(src: str, dest: str, name: str, parts: int) -> None:
