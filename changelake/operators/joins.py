@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.sources.tables import BUCKET, key_range_bucket, touched_partitions, write_partitions
+
 
 def enrich_left(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
     """Left equi-join adding ``columns`` of ``dim`` to every fact row; facts
@@ -60,3 +62,26 @@ def merge_upsert(
     )
     w = Window.partitionBy(*keys).orderBy(*version, F.col("_side").desc())
     return both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_side")
+
+
+def upsert_partitioned(
+    spark: SparkSession,
+    name: str,
+    source: DataFrame,
+    key: str,
+    width: int,
+    folder: str,
+    version: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Upsert ``source`` (one row per key) into the key-range partitioned
+    table ``name``: only the partitions the batch touches are read, merged
+    and rewritten, so the cost follows the batch, not the table."""
+    src = source.withColumn(BUCKET, key_range_bucket(key, width))
+    if not spark.catalog.tableExists(name):
+        return write_partitions(spark, name, src, folder)
+    touched = touched_partitions(src)
+    if not touched:
+        return spark.table(name)
+    target = spark.table(name).where(F.col(BUCKET).isin(touched))
+    merged = merge_upsert(target.select(*src.columns), src.select(*src.columns), key, version)
+    return write_partitions(spark, name, merged, folder)

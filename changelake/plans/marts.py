@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import full_name
-from changelake.operators.joins import enrich_left, filter_after_mark, high_water_mark, merge_upsert
-from changelake.operators.latest import change_order, latest_per_key
+from changelake.operators.joins import enrich_left, filter_after_mark, high_water_mark
+from changelake.operators.latest import latest_per_key
 from changelake.plans.entities import ACCOUNT_COLUMNS, FACT_COLUMNS
 
 
@@ -54,20 +54,6 @@ def fact_increment(
 
 
 
-def upsert_fact(
-    target: DataFrame | None,
-    increment: DataFrame,
-    by_version: bool = False,
-) -> DataFrame:
-    """Merge an increment into the fact table, keeping the change-log columns
-    seq and source_ts_ms so a later merge can compare versions."""
-    cols = [*FACT_COLUMNS, "seq", "source_ts_ms"]
-    inc = increment.select(*cols)
-    if target is None:
-        return inc
-    return merge_upsert(target.select(*cols), inc, "transaction_id", change_order() if by_version else None)
-
-
 def repair_customer_ids(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fill null customer ids from current accounts; rows whose account is
     still unknown stay null, rows with a customer are untouched."""
@@ -81,3 +67,13 @@ def repair_customer_ids(fact: DataFrame, accounts: DataFrame) -> DataFrame:
         .select(*fact.columns)
     )
     return have.unionByName(fixed)
+
+
+def stale_customer_rows(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fact rows whose customer_id differs from their account's current
+    customer (null-safe), re-enriched.  Only the key columns are compared, so
+    the full rows are read just for the rows that change."""
+    current = accounts.select("account_id", F.col("customer_id").alias("_now"))
+    joined = fact.join(current, "account_id", "left")
+    stale = joined.where(~F.col("customer_id").eqNullSafe(F.col("_now")))
+    return stale.withColumn("customer_id", F.col("_now")).drop("_now").select(*fact.columns)

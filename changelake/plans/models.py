@@ -23,8 +23,14 @@ from changelake.functions import (
     parse_image,
     parse_wire_timestamp,
 )
-from changelake.operators.joins import enrich_left, filter_after_mark, high_water_mark, merge_upsert
-from changelake.operators.latest import latest_per_key
+from changelake.operators.joins import (
+    enrich_left,
+    filter_after_mark,
+    high_water_mark,
+    merge_upsert,
+    upsert_partitioned,
+)
+from changelake.operators.latest import change_order, latest_per_key
 from changelake.plans import sqlparts as q
 from changelake.plans.entities import ACCOUNT_COLUMNS, ACCOUNTS, FACT_COLUMNS
 from changelake.plans.marts import (
@@ -33,7 +39,6 @@ from changelake.plans.marts import (
     fact_increment,
     fct_transactions,
     repair_customer_ids,
-    upsert_fact,
 )
 from changelake.plans.staging import (
     current_state,
@@ -132,6 +137,10 @@ def fct_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(spark, full_fact(spark, root), "fct_transactions", run_folder(spark, "marts"))
 
 
+# Width of the key ranges the incremental fact is partitioned by.
+FACT_BUCKET_WIDTH = 1 << 24
+
+
 def _incremental_fact(
     spark: SparkSession,
     root: str,
@@ -139,7 +148,8 @@ def _incremental_fact(
     by_version: bool = False,
     repair: bool = False,
 ) -> DataFrame:
-    """Two incremental runs of the fact, each written as a new version.
+    """Two incremental runs of the fact, each written to a table partitioned
+    by transaction-id range; a run rewrites only the ranges it touches.
 
     Run 1 is the first build over events landed by the cut, enriched with
     accounts landed by the same instant.  Run 2 takes events newer than the
@@ -148,20 +158,24 @@ def _incremental_fact(
     traw = read_table(spark, root, "transactions_raw")
     araw = read_table(spark, root, "accounts_raw")
     folder = run_folder(spark, "fact")
+    name = f"fct_incremental_{folder.rsplit('/', 1)[-1][:16]}"
     events = transaction_events(traw)
+    cols = [*FACT_COLUMNS, "seq", "source_ts_ms"]
 
     acc1 = stg_accounts(araw.where(_landed_us() <= F.lit(FIRST_RUN_CUT_US)))
-    run1 = upsert_fact(None, fact_increment(events.where(F.col("landed_us") <= FIRST_RUN_CUT_US), acc1, None))
-    path1 = write_version(run1, folder, "fct_transactions_incremental")
-    target = spark.read.parquet(path1)
+    run1 = fact_increment(events.where(F.col("landed_us") <= FIRST_RUN_CUT_US), acc1, None).select(*cols)
+    target = upsert_partitioned(spark, name, run1, "transaction_id", FACT_BUCKET_WIDTH, folder)
 
     acc2 = stg_accounts(araw)
-    inc = fact_increment(events, acc2, target, lookback_ms)
+    inc = fact_increment(events, acc2, target, lookback_ms).select(*cols)
     if repair:
-        target = repair_customer_ids(target, acc2)
-    run2 = upsert_fact(target, inc, by_version=by_version)
-    path2 = write_version(run2, folder, "fct_transactions_incremental")
-    return spark.read.parquet(path2).select(*FACT_COLUMNS)
+        fixed = repair_customer_ids(
+            target.where(F.col("customer_id").isNull()).select(*cols), acc2
+        ).where(F.col("customer_id").isNotNull())
+        inc = inc.unionByName(fixed.join(inc.select("transaction_id"), "transaction_id", "left_anti"))
+    version = change_order() if by_version else None
+    result = upsert_partitioned(spark, name, inc, "transaction_id", FACT_BUCKET_WIDTH, folder, version)
+    return result.select(*FACT_COLUMNS)
 
 
 def _incremental_sql(lookback: str = "", by_version: bool = False, repair: bool = False) -> str:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -56,3 +57,44 @@ def materialize_table(
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- key-range partitioned tables
+
+BUCKET = "_bucket"
+
+
+def key_range_bucket(key: str, width: int) -> Column:
+    """Partition of a row: its key divided by ``width`` (ids that grow land in
+    the newest partitions, so inserts touch few of them); null keys -1."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(width)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
+def write_partitions(spark: SparkSession, name: str, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` (which has a ``_bucket`` column) into a new version folder
+    and point each written partition of table ``name`` at it; other
+    partitions are untouched.  Each repoint is one catalog change, so a reader
+    sees either the old or the new rows of a partition."""
+    version = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+    buckets = [r[0] for r in spark.read.parquet(version).select(BUCKET).distinct().collect()]
+    if not spark.catalog.tableExists(name):
+        (
+            df.limit(0).write.format("parquet").partitionBy(BUCKET)
+            .option("path", f"{folder.rstrip('/')}/{name}/empty-{uuid.uuid4().hex}")
+            .saveAsTable(name)
+        )
+    if buckets:
+        adds = " ".join(
+            f"PARTITION ({BUCKET}={b}) LOCATION '{version}/{BUCKET}={b}'" for b in buckets
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
+        for b in buckets:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET}={b}) SET LOCATION '{version}/{BUCKET}={b}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
+
+
+def touched_partitions(source: DataFrame) -> list[int]:
+    """The partitions a batch touches: at most one value per partition."""
+    return [r[0] for r in source.select(BUCKET).distinct().collect()]

@@ -4,7 +4,10 @@ refresh_marts loads unseen bronze files, rebuilds both dimensions from all
 loaded records, upserts the fact with the newest version of each
 transaction from the new files, publishes the marts and then runs the
 eight mart checks.  Ties in change time go to the later file and line, so
-the result does not depend on how files were split into runs.
+the result does not depend on how files were split into runs.  The fact is
+partitioned by transaction-id range and a refresh rewrites only the ranges
+it touches: those of new versions, and those of rows whose account now has
+a different customer (re-enriched so the fact matches a single full load).
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators.joins import enrich_left, merge_upsert
+from changelake.operators.joins import enrich_left, upsert_partitioned
 from changelake.operators.latest import latest_per_key
-from changelake.plans.entities import ACCOUNTS, CUSTOMER_COLUMNS, CUSTOMERS, FACT_COLUMNS, TRANSACTION_COLUMNS
-from changelake.plans.marts import dim_accounts, dim_customers
+from changelake.plans.entities import ACCOUNTS, CUSTOMER_COLUMNS, CUSTOMERS, FACT_COLUMNS
+from changelake.plans.marts import dim_accounts, dim_customers, stale_customer_rows
+from changelake.plans.models import FACT_BUCKET_WIDTH
 from changelake.plans.quality import mart_checks
 from changelake.plans.staging import current_state, transaction_events
 from changelake.sources.tables import publish, write_version
@@ -47,23 +51,16 @@ def refresh_marts(
     dim_c = _publish(spark, dim_customers(customers.select(*CUSTOMER_COLUMNS)), warehouse, f"{prefix}dim_customers")
     dim_a = _publish(spark, dim_accounts(accounts), warehouse, f"{prefix}dim_accounts")
 
-    core_name = f"{prefix}fct_transactions_core"
-    core_cols = [*TRANSACTION_COLUMNS, "source_ts_ms", "path", "line_no"]
-    if new_batches or not spark.catalog.tableExists(core_name):
-        fresh = raw_rows(spark, paths.raw, new_batches).where(F.col("table") == "transactions")
-        events = transaction_events(fresh)
-        latest = latest_per_key(events, "_key", load_order()).select(*core_cols)
-        if spark.catalog.tableExists(core_name):
-            merged = merge_upsert(spark.table(core_name).select(*core_cols), latest, "transaction_id", load_order())
-        else:
-            merged = latest
-        core = _publish(spark, merged, warehouse, core_name)
-    else:
-        core = spark.table(core_name)
-    fact = _publish(
-        spark, enrich_left(core.select(*TRANSACTION_COLUMNS), dim_a, "account_id", ["customer_id"]).select(*FACT_COLUMNS),
-        warehouse, f"{prefix}fct_transactions",
-    )
+    fact_name = f"{prefix}fct_transactions"
+    cols = [*FACT_COLUMNS, "source_ts_ms", "path", "line_no"]
+    fresh = raw_rows(spark, paths.raw, new_batches).where(F.col("table") == "transactions")
+    latest = latest_per_key(transaction_events(fresh), "_key", load_order())
+    incoming = enrich_left(latest, dim_a, "account_id", ["customer_id"]).select(*cols)
+    if spark.catalog.tableExists(fact_name):
+        stale = stale_customer_rows(spark.table(fact_name).select(*cols), dim_a)
+        incoming = latest_per_key(incoming.unionByName(stale), "transaction_id", load_order())
+    upsert_partitioned(spark, fact_name, incoming, "transaction_id", FACT_BUCKET_WIDTH, warehouse, load_order())
+    fact = spark.table(fact_name).select(*FACT_COLUMNS)
     report = mart_checks(spark, dim_c, dim_a, fact)
     return fact, report
 

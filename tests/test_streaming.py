@@ -56,6 +56,6 @@ def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     name = "accounts_state_batched"
     for _ in range(2):
         upsert_state(spark, stream(1), jobs._account_state, "key", name, folder, os.path.join(folder, "ck"))
-    got = spark.table(name).where("op <> 'd'").drop("seq", "op", "key", "source_ts_ms")
+    got = spark.table(name).where("op <> 'd'").drop("seq", "op", "key", "source_ts_ms", "_bucket")
     one = jobs.stream_current_accounts_job(spark, sf).drop("last_updated_at")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
