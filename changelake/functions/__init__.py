@@ -15,6 +15,7 @@ from changelake.functions.time import (
     epoch_us_to_timestamp,
     instant_ms,
     landing_day,
+    landing_stamp,
     landing_time,
     parse_wire_timestamp,
     timestamp_to_epoch_ms,
@@ -31,6 +32,7 @@ __all__ = [
     "image_key",
     "instant_ms",
     "landing_day",
+    "landing_stamp",
     "landing_time",
     "parse_image",
     "parse_wire_timestamp",

@@ -78,3 +78,9 @@ def landing_time(c: Column | str) -> Column:
 def landing_day(c: Column | str) -> Column:
     """UTC day (yyyy-MM-dd text) of ISO-8601 landing text: the bronze partition."""
     return landing_time(c).cast("date").cast("string")
+
+
+def landing_stamp(c: Column | str) -> Column:
+    """Both landing fields of ISO-8601 landing text: a struct of
+    ``landed_at`` (UTC wall clock, zoneless) and ``dt`` (its day as text)."""
+    return F.struct(landing_time(c).alias("landed_at"), landing_day(c).alias("dt"))

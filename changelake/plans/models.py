@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions import (
     epoch_ms_to_timestamp,
-    epoch_us_to_timestamp,
     full_name,
     image_field,
     image_key,
@@ -30,9 +29,10 @@ from changelake.operators.joins import (
     merge_upsert,
     upsert_partitioned,
 )
+from changelake.operators.images import flatten_image
 from changelake.operators.latest import change_order, latest_per_key
 from changelake.plans import sqlparts as q
-from changelake.plans.entities import ACCOUNT_COLUMNS, ACCOUNTS, FACT_COLUMNS
+from changelake.plans.entities import ACCOUNTS, FACT_COLUMNS
 from changelake.plans.marts import (
     dim_accounts,
     dim_customers,
@@ -41,7 +41,6 @@ from changelake.plans.marts import (
     repair_customer_ids,
 )
 from changelake.plans.staging import (
-    current_state,
     drop_delete_events,
     stg_accounts,
     stg_customers,
@@ -310,19 +309,6 @@ FROM accounts_raw WHERE before IS NOT NULL
 """
 
 
-def flatten_image(raw: DataFrame, fields: list[tuple[str, str]], image: str = "after") -> DataFrame:
-    """Typed columns from a JSON row image by a fixed (name, type) list.
-    Type 'epoch_us' reads epoch microseconds as a zoneless timestamp."""
-    img = parse_image(image)
-    cols = []
-    for name, dtype in fields:
-        if dtype == "epoch_us":
-            cols.append(epoch_us_to_timestamp(image_field("_img", name, "bigint")).alias(name))
-        else:
-            cols.append(image_field("_img", name, dtype).alias(name))
-    return raw.withColumn("_img", img).select("seq", *cols)
-
-
 def flatten_image_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed columns of the before image of every account change that has one."""
     raw = read_table(spark, root, "accounts_raw").where(F.col("before").isNotNull())

@@ -163,6 +163,18 @@ def write_lines(lines: DataFrame, root: str, max_records: int | None = RECORD_CA
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def write_bronze(records: DataFrame, root: str) -> None:
+    """Append bronze records (``line`` JSON text with ``table`` and ``dt``)
+    as JSON lines under ``table=<table>/dt=<day>/``; nothing is written for
+    an empty batch."""
+    write_lines(records, root, max_records=None)
+
+
+def write_bounded_files(records: DataFrame, root: str, max_records: int = RECORD_CAP) -> None:
+    """As write_bronze, with at most ``max_records`` records per file."""
+    write_lines(records, root, max_records=max_records)
+
+
 def written_files(spark: SparkSession, root: str) -> DataFrame:
     """Per written file: table, dt (null for records without a landing
     time), path and record count."""

@@ -35,6 +35,21 @@ def scan_source_table(
     return spark.read.parquet(path).repartitionByRange(num_partitions, F.col(key))
 
 
+def scan_source_tables(
+    spark: SparkSession,
+    url: str,
+    tables: dict[str, str],
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Initial load: every allow-listed table (name -> numeric key) read in
+    full in ``num_partitions`` parallel key ranges."""
+    return {
+        name: scan_source_table(spark, name, key, num_partitions, url=url, properties=properties)
+        for name, key in tables.items()
+    }
+
+
 def write_source_table(
     df: DataFrame,
     table: str,
