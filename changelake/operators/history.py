@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.sources.tables import BUCKET, key_range_bucket, touched_partitions, write_partitions
+
 
 def scd2_init(current: DataFrame, updated_at: str) -> DataFrame:
     """First run: one open version per row, valid from its update time."""
@@ -170,3 +172,35 @@ def versions_from_log(events: DataFrame, key: str, time_ms: str, value_cols: Seq
     """
     with_next = next_change_time(events, key, time_ms)
     return with_next.where(~F.col("is_delete")).select(key, time_ms, "next_ms", *value_cols)
+
+
+def scd2_apply_partitioned(
+    spark: SparkSession,
+    name: str,
+    current: DataFrame,
+    key: str,
+    updated_at: str,
+    width: int,
+    folder: str,
+) -> DataFrame:
+    """scd2_init / scd2_apply on the key-range partitioned history table
+    ``name``.  Keys that open or close a version are found by comparing
+    ``current`` with the open versions (key and valid_from only); only their
+    key ranges are re-read, re-applied and rewritten."""
+    cur = current.withColumn(BUCKET, key_range_bucket(key, width))
+    if not spark.catalog.tableExists(name):
+        return write_partitions(spark, name, scd2_init(cur, updated_at), folder)
+    history = spark.table(name)
+    open_from = history.where(F.col("valid_to").isNull()).select(
+        F.col(key).alias("_k"), F.col("valid_from").alias("_open_from")
+    )
+    changing = cur.join(open_from, cur[key].eqNullSafe(open_from["_k"]), "left").where(
+        F.col(updated_at).isNotNull()
+        & (F.col("_open_from").isNull() | (F.col(updated_at) > F.col("_open_from")))
+    )
+    touched = touched_partitions(changing)
+    if not touched:
+        return history
+    part = history.where(F.col(BUCKET).isin(touched))
+    applied = scd2_apply(part.select(*history.columns), cur.where(F.col(BUCKET).isin(touched)), key, updated_at)
+    return write_partitions(spark, name, applied.select(*history.columns), folder)
