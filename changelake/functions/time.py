@@ -52,7 +52,7 @@ def parse_wire_timestamp(c: Column | str) -> Column:
     the form ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (space or ``T``) is that local
     date-time.  Anything else is null.
     """
-    s = F.trim(_col(c))
+    s = _col(c)
     digits = s.rlike(r"^[0-9]+$")
     iso = s.rlike(_ISO_LOCAL)
     return (
