@@ -520,3 +520,84 @@ def approx_top_merchants_job(spark: SparkSession, root: str) -> DataFrame:
     txns = current_transactions(read_table(spark, root, "transactions_raw")).where(F.col("merchant").isNotNull())
     counts = txns.groupBy("merchant").agg(F.count(F.lit(1)).cast("double").alias("transactions"))
     return counts.orderBy(F.col("transactions").desc(), F.col("merchant").asc()).limit(10)
+
+
+# ---------------------------------------------------------------- lifecycle reports
+
+SETTLEMENT_LATENCY_BY_DAY_SQL = f"""
+WITH ins AS (SELECT {q.field('after', 'transaction_id', 'BIGINT')} AS transaction_id, min(source_ts_ms) AS inserted_ms
+             FROM transactions_raw WHERE op = 'c' AND source_ts_ms IS NOT NULL GROUP BY 1),
+done AS (SELECT {q.field('after', 'transaction_id', 'BIGINT')} AS transaction_id, min(source_ts_ms) AS settled_ms
+         FROM transactions_raw
+         WHERE op = 'u' AND source_ts_ms IS NOT NULL AND before->>'status' = 'PENDING' AND after->>'status' = 'COMPLETED'
+         GROUP BY 1),
+j AS (SELECT CAST(epoch_ms(ins.inserted_ms) AS DATE) AS day, done.settled_ms - ins.inserted_ms AS latency_ms
+      FROM ins JOIN done ON ins.transaction_id = done.transaction_id WHERE done.settled_ms >= ins.inserted_ms)
+SELECT day, count(*) AS settled, CAST(floor(avg(latency_ms)) AS BIGINT) AS avg_latency_ms, max(latency_ms) AS max_latency_ms
+FROM j GROUP BY day
+"""
+
+
+def settlement_latency_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long pending transactions take to complete: per UTC day of the
+    insert, the number settled and the average and worst time from the
+    insert event to the first update from PENDING to COMPLETED."""
+    raw = read_table(spark, root, "transactions_raw").where(F.col("source_ts_ms").isNotNull())
+    after = parse_image("after")
+    before = parse_image("before")
+    tid = image_field(after, "transaction_id", "bigint")
+    inserted = raw.where(F.col("op") == "c").groupBy(tid.alias("transaction_id")).agg(
+        F.min("source_ts_ms").alias("inserted_ms")
+    )
+    settled = (
+        raw.where(
+            (F.col("op") == "u")
+            & (image_field(before, "status", "string") == "PENDING")
+            & (image_field(after, "status", "string") == "COMPLETED")
+        )
+        .groupBy(tid.alias("transaction_id"))
+        .agg(F.min("source_ts_ms").alias("settled_ms"))
+    )
+    j = inserted.join(settled, "transaction_id").where(F.col("settled_ms") >= F.col("inserted_ms"))
+    return j.groupBy(F.to_date(epoch_ms_to_timestamp("inserted_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("settled"),
+        F.floor(F.avg(F.col("settled_ms") - F.col("inserted_ms"))).cast("bigint").alias("avg_latency_ms"),
+        F.max(F.col("settled_ms") - F.col("inserted_ms")).alias("max_latency_ms"),
+    )
+
+
+def _deleted_but_current_sql() -> str:
+    parts = []
+    for e in ENTITIES:
+        key = (
+            f"CASE WHEN after IS NULL THEN {q.field('before', e.key, 'BIGINT')} "
+            f"ELSE {q.field('after', e.key, 'BIGINT')} END"
+        )
+        parts.append(f"""SELECT '{e.name}' AS table_name, entity_id, source_ts_ms AS deleted_ms FROM (
+  SELECT {key} AS entity_id, op, source_ts_ms,
+         row_number() OVER (PARTITION BY {key} ORDER BY {q.CHANGE_ORDER}) AS rn
+  FROM {e.raw_table} WHERE op IS NOT NULL) d
+WHERE rn = 1 AND op = 'd' AND entity_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM {e.raw_table} r WHERE r.op <> 'd' AND {q.field('r.after', e.key, 'BIGINT')} = d.entity_id)""")
+    return " UNION ALL ".join(parts)
+
+
+DELETED_BUT_CURRENT_SQL = _deleted_but_current_sql()
+
+
+def deleted_but_current_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that staging keeps as current although their newest change is a
+    delete (deletes are dropped before ranking), with the delete's time:
+    rows a consumer of the dimensions should know are gone at the source."""
+    parts = []
+    for e in ENTITIES:
+        raw = read_table(spark, root, e.raw_table)
+        newest = current_state(raw, e, deletes="apply_keep")
+        kept = current_state(raw, e).select(F.col("_key").alias("entity_id"))
+        gone = newest.where(F.col("op") == "d").select(F.col("_key").alias("entity_id"), "source_ts_ms")
+        parts.append(
+            gone.join(kept, "entity_id", "left_semi").select(
+                F.lit(e.name).alias("table_name"), "entity_id", F.col("source_ts_ms").alias("deleted_ms")
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -79,15 +79,16 @@ def current_state(
     deletes='ignore' (the model default) drops delete events and null ops
     before ranking, so a deleted key keeps its last image.  deletes='apply'
     ranks every event with an op, keying deletes by their before image, and
-    then drops keys whose newest event is a delete.  ``order`` replaces the
+    then drops keys whose newest event is a delete ('apply_keep' keeps those
+    delete winners, for callers that need them).  ``order`` replaces the
     default ranking (change time, then load position).
     """
     if deletes == "ignore":
         events = typed_events(drop_delete_events(raw), entity)
-    elif deletes == "apply":
+    elif deletes in ("apply", "apply_keep"):
         events = typed_events(raw.where(F.col("op").isNotNull()), entity, key_fallback=True)
     else:
-        raise ValueError("deletes must be 'ignore' or 'apply'")
+        raise ValueError("deletes must be 'ignore', 'apply' or 'apply_keep'")
     latest = latest_per_key(events, "_key", order)
     if deletes == "apply":
         latest = latest.where(F.col("op") != "d")

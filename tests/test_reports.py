@@ -25,6 +25,8 @@ CASES = [
     (r.pending_transaction_aging_job, r.PENDING_TRANSACTION_AGING_SQL),
     (r.reconcile_log_with_source_job, r.RECONCILE_LOG_WITH_SOURCE_SQL),
     (r.top_accounts_by_volume_job, r.TOP_ACCOUNTS_BY_VOLUME_SQL),
+    (r.settlement_latency_by_day_job, r.SETTLEMENT_LATENCY_BY_DAY_SQL),
+    (r.deleted_but_current_job, r.DELETED_BUT_CURRENT_SQL),
 ]
 
 
