@@ -61,3 +61,31 @@ def test_diff_events_replay_to_the_new_table(spark, sf):
             table[e.account_id] = {"balance": after["balance"], "updated_at": after["updated_at"]}
     want = {r.account_id: r.balance for r in new.collect()}
     assert {k: Decimal(str(v["balance"])) for k, v in table.items()} == want
+
+
+def test_latest_per_key_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from changelake.operators.latest import latest_per_key
+
+    events = st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.one_of(st.none(), st.integers(0, 5))),
+        min_size=1, max_size=40,
+    )
+
+    @settings(max_examples=12, deadline=None)
+    @given(events, st.integers(0, 3))
+    def check(rows, copies):
+        data = [(k, ts, seq) for seq, (k, ts) in enumerate(rows)]
+        data += data[:copies]
+        df = spark.createDataFrame(data, "k bigint, source_ts_ms bigint, seq bigint")
+        got = {(r.k, r.seq) for r in latest_per_key(df, "k").collect()}
+        want = set()
+        for key in {d[0] for d in data}:
+            mine = [d for d in data if d[0] == key]
+            best = max(mine, key=lambda d: (d[1] is None, d[1] if d[1] is not None else 0, d[2]))
+            want.add((key, best[2]))
+        assert got == want
+
+    check()

@@ -59,3 +59,11 @@ def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     got = spark.table(name).where("op <> 'd'").drop("seq", "op", "key", "source_ts_ms", "_bucket")
     one = jobs.stream_current_accounts_job(spark, sf).drop("last_updated_at")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
+
+
+def test_streaming_jobs_on_odd_tables(spark, data_dir):
+    root = f"{data_dir}/odd"
+    assert_matches(jobs.stream_current_accounts_job(spark, root), root, jobs.STREAM_CURRENT_ACCOUNTS_SQL)
+    assert_matches(jobs.stream_fact_upsert_job(spark, root), root, jobs.STREAM_FACT_UPSERT_SQL)
+    assert_matches(jobs.change_counts_per_hour_job(spark, root), root, jobs.CHANGE_COUNTS_PER_HOUR_SQL)
+    assert_matches(jobs.land_changes_job(spark, root), root, jobs.LAND_CHANGES_SQL)
