@@ -178,7 +178,7 @@ def split_malformed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 LOAD_REPORT_SQL = f"""
-SELECT path, regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS table,
+SELECT path, regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS "table",
        count(*) AS lines, count(*) FILTER (WHERE {_LINE_OK}) AS loaded,
        count(*) - count(*) FILTER (WHERE {_LINE_OK}) AS rejected
 FROM landed_lines GROUP BY path
@@ -201,7 +201,7 @@ def _bronze_records(lines: DataFrame) -> DataFrame:
 
 
 WRITE_BRONZE_SQL = f"""
-SELECT regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS table,
+SELECT regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS "table",
        strftime(timezone('UTC', TRY_CAST(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')->>'ingested_at' AS TIMESTAMPTZ)), '%Y-%m-%d') AS dt,
        count(*) AS records
 FROM landed_lines WHERE {_LINE_OK} GROUP BY 1, 2
@@ -217,12 +217,6 @@ def write_bronze_job(spark: SparkSession, root: str) -> DataFrame:
     return files.groupBy("table", "dt").agg(F.sum("records").cast("bigint").alias("records"))
 
 
-WRITE_BOUNDED_FILES_SQL = f"""
-SELECT table, dt, records, CAST(least(records, {bronze.RECORD_CAP}) AS BIGINT) AS max_file_records
-FROM ({WRITE_BRONZE_SQL})
-"""
-
-
 def write_bounded_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the valid records with at most 500 records per file."""
     out = run_folder(spark, "bronze")
