@@ -11,10 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -225,29 +223,20 @@ def assign_ids(
     """Number ``new_rows`` in ``order_by`` order with ids above the largest
     ``key`` of ``existing``: dense, unique and increasing.
 
-    The rows are range-partitioned on the ordering (which must be unique), so
-    partitions hold consecutive runs; each task numbers its own rows, the
-    per-partition counts (one row per partition) give the offsets, and no
-    task ever sees all rows.
+    The rows are range-partitioned on the ordering (which must be unique) and
+    sorted within partitions, so partitions hold consecutive runs.
+    ``monotonically_increasing_id`` then encodes (partition, position); the
+    per-partition counts (one row per partition, broadcast) give the
+    offsets.  No task ever sees all rows.
     """
     start = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
     n = partitions or new_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (
+    numbered = (
         new_rows.repartitionByRange(int(n), *order_by)
         .sortWithinPartitions(*order_by)
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_part", F.spark_partition_id().cast("bigint"))
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33) + 1)
     )
-    schema = T.StructType([*ranged.schema.fields, T.StructField("_pos", T.LongType())])
-
-    def number(batches):
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_pos"] = pd.RangeIndex(seen + 1, seen + 1 + len(pdf)).to_numpy(dtype="int64")
-            seen += len(pdf)
-            yield pdf
-
-    numbered = ranged.mapInPandas(number, schema)
     counts = numbered.groupBy("_part").agg(F.max("_pos").alias("_count"))
     offsets = counts.withColumn(
         "_offset",

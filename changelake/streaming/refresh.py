@@ -1,7 +1,8 @@
 """One scheduled refresh of the marts, and one history pass.
 
-refresh_marts loads unseen bronze files, rebuilds both dimensions from all
-loaded records, upserts the fact with the newest version of each
+refresh_marts loads unseen bronze files, brings both dimensions up to date
+(the newest record per key of the new files is merged by version into a
+keyed state, which equals re-ranking all loaded records), upserts the fact with the newest version of each
 transaction from the new files, publishes the marts and then runs the
 eight mart checks.  Ties in change time go to the later file and line, so
 the result does not depend on how files were split into runs.  The fact is
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators.joins import enrich_left, upsert_partitioned
 from changelake.operators.latest import latest_per_key
-from changelake.plans.entities import ACCOUNTS, CUSTOMER_COLUMNS, CUSTOMERS, FACT_COLUMNS
+from changelake.plans.entities import ACCOUNT_COLUMNS, ACCOUNTS, CUSTOMER_COLUMNS, CUSTOMERS, FACT_COLUMNS
 from changelake.plans.marts import dim_accounts, dim_customers, stale_customer_rows
 from changelake.plans.models import FACT_BUCKET_WIDTH
 from changelake.plans.quality import mart_checks
@@ -26,6 +27,10 @@ from changelake.sources.tables import publish, write_version
 from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
 
 
+# Keys per partition of the dimension state tables.
+DIM_BUCKET_WIDTH = 1 << 20
+
+
 def load_order() -> list[Column]:
     """Newest first for loaded records: change time (null largest), then the
     later file, then the later line."""
@@ -41,20 +46,29 @@ def refresh_marts(
 ) -> tuple[DataFrame, DataFrame]:
     """One refresh; returns (published fact, check report)."""
     new_batches = load_raw(spark, paths, max_files_per_trigger)
-    raw = raw_rows(spark, paths.raw)
+    fresh = raw_rows(spark, paths.raw, new_batches)
 
-    def log(table: str) -> DataFrame:
-        return raw.where(F.col("table") == table)
+    def current(entity, columns) -> DataFrame:
+        """Merge this refresh's newest rows per key into the entity's state
+        (key ranges touched only) and return its current rows."""
+        rows = current_state(fresh.where(F.col("table") == entity.name), entity, order=load_order())
+        state_cols = ["_key", "source_ts_ms", "path", "line_no", *columns]
+        state = upsert_partitioned(
+            spark, f"{prefix}{entity.name}_state", rows.select(*state_cols), "_key", DIM_BUCKET_WIDTH,
+            warehouse, load_order(),
+        )
+        return state.select(*columns)
 
-    customers = current_state(log(CUSTOMERS.name), CUSTOMERS, order=load_order())
-    accounts = current_state(log(ACCOUNTS.name), ACCOUNTS, order=load_order())
-    dim_c = _publish(spark, dim_customers(customers.select(*CUSTOMER_COLUMNS)), warehouse, f"{prefix}dim_customers")
+    customers = current(CUSTOMERS, CUSTOMER_COLUMNS)
+    accounts = current(ACCOUNTS, ACCOUNT_COLUMNS)
+    dim_c = _publish(spark, dim_customers(customers), warehouse, f"{prefix}dim_customers")
     dim_a = _publish(spark, dim_accounts(accounts), warehouse, f"{prefix}dim_accounts")
 
     fact_name = f"{prefix}fct_transactions"
     cols = [*FACT_COLUMNS, "source_ts_ms", "path", "line_no"]
-    fresh = raw_rows(spark, paths.raw, new_batches).where(F.col("table") == "transactions")
-    latest = latest_per_key(transaction_events(fresh), "_key", load_order())
+    latest = latest_per_key(
+        transaction_events(fresh.where(F.col("table") == "transactions")), "_key", load_order()
+    )
     incoming = enrich_left(latest, dim_a, "account_id", ["customer_id"]).select(*cols)
     if spark.catalog.tableExists(fact_name):
         stale = stale_customer_rows(spark.table(fact_name).select(*cols), dim_a)
