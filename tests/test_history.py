@@ -66,3 +66,13 @@ def test_as_of_join_matches_brute_force(spark):
         cands = [x for x in rr if x[0] == r.k and r.t is not None and x[1] <= r.t]
         want = max(cands, key=lambda x: x[1])[2] if cands else None
         assert got[r.id] == want, (r, got[r.id], want)
+
+
+def test_history_pass_twice_changes_nothing(spark, sf, scratch):
+    first = h.refresh_history(spark, sf, f"{scratch}/h", "cli_")
+    counts = {k: v.count() for k, v in first.items()}
+    second = h.refresh_history(spark, sf, f"{scratch}/h", "cli_")
+    assert {k: v.count() for k, v in second.items()} == counts
+    assert counts["accounts_snapshot"] == spark.read.parquet(f"{sf}/accounts_raw.parquet").where(
+        "op <> 'd' AND source_ts_ms IS NOT NULL"
+    ).selectExpr("try_variant_get(try_parse_json(after), '$.account_id', 'bigint') AS k").distinct().count()
