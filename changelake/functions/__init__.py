@@ -14,6 +14,8 @@ from changelake.functions.time import (
     epoch_ms_to_timestamp,
     epoch_us_to_timestamp,
     instant_ms,
+    landed_after,
+    landed_by,
     landing_day,
     landing_stamp,
     landing_time,
@@ -31,6 +33,8 @@ __all__ = [
     "image_field",
     "image_key",
     "instant_ms",
+    "landed_after",
+    "landed_by",
     "landing_day",
     "landing_stamp",
     "landing_time",

@@ -9,6 +9,8 @@ epoch instead.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,3 +86,21 @@ def landing_stamp(c: Column | str) -> Column:
     """Both landing fields of ISO-8601 landing text: a struct of
     ``landed_at`` (UTC wall clock, zoneless) and ``dt`` (its day as text)."""
     return F.struct(landing_time(c).alias("landed_at"), landing_day(c).alias("dt"))
+
+
+def landed_by(c: Column | str, cut_us: int) -> Column:
+    """Landing text at or before the instant ``cut_us`` (epoch microseconds).
+    A coarse text bound two days past the cut, which no offset can cross, is
+    added so the Parquet scan can skip row groups by their statistics; the
+    exact comparison decides."""
+    bound = (_dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=cut_us, days=2)).strftime("%Y-%m-%d")
+    col = _col(c)
+    return (col < F.lit(bound)) & (F.unix_micros(col.try_cast("timestamp")) <= F.lit(cut_us))
+
+
+def landed_after(c: Column | str, cut_us: int) -> Column:
+    """Landing text strictly after the instant ``cut_us``, with a coarse
+    text bound two days before the cut for row-group skipping."""
+    bound = (_dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=cut_us, days=-2)).strftime("%Y-%m-%d")
+    col = _col(c)
+    return (col > F.lit(bound)) & (F.unix_micros(col.try_cast("timestamp")) > F.lit(cut_us))

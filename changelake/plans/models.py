@@ -17,6 +17,7 @@ from changelake.functions import (
     full_name,
     image_field,
     image_key,
+    landed_by,
     landing_day,
     landing_time,
     parse_image,
@@ -55,8 +56,8 @@ FIRST_RUN_CUT_US = 1771200000000000
 FIRST_RUN_CUT_SQL = "TIMESTAMPTZ '2026-02-16 00:00:00+00'"
 
 
-def _landed_us() -> F.Column:
-    return F.unix_micros(F.col("ingested_at").try_cast("timestamp"))
+def _landed_by_cut() -> F.Column:
+    return landed_by("ingested_at", FIRST_RUN_CUT_US)
 
 
 # ---------------------------------------------------------------- staging
@@ -161,8 +162,8 @@ def _incremental_fact(
     events = transaction_events(traw)
     cols = [*FACT_COLUMNS, "seq", "source_ts_ms"]
 
-    acc1 = stg_accounts(araw.where(_landed_us() <= F.lit(FIRST_RUN_CUT_US)))
-    run1 = fact_increment(events.where(F.col("landed_us") <= FIRST_RUN_CUT_US), acc1, None).select(*cols)
+    acc1 = stg_accounts(araw.where(_landed_by_cut()))
+    run1 = fact_increment(transaction_events(traw.where(_landed_by_cut())), acc1, None).select(*cols)
     target = upsert_partitioned(spark, name, run1, "transaction_id", FACT_BUCKET_WIDTH, folder)
 
     acc2 = stg_accounts(araw)
@@ -237,8 +238,8 @@ def fct_incremental_lookback_job(spark: SparkSession, root: str) -> DataFrame:
 def _run1_fact(spark: SparkSession, root: str) -> DataFrame:
     traw = read_table(spark, root, "transactions_raw")
     araw = read_table(spark, root, "accounts_raw")
-    events = transaction_events(traw).where(F.col("landed_us") <= FIRST_RUN_CUT_US)
-    acc1 = stg_accounts(araw.where(_landed_us() <= F.lit(FIRST_RUN_CUT_US)))
+    events = transaction_events(traw.where(_landed_by_cut()))
+    acc1 = stg_accounts(araw.where(_landed_by_cut()))
     return fact_increment(events, acc1, None)
 
 

@@ -17,6 +17,8 @@ from changelake.functions import (
     image_field,
     image_key,
     instant_ms,
+    landed_after,
+    landed_by,
     landing_time,
     parse_image,
 )
@@ -183,9 +185,10 @@ def mark_miss_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Transaction events a strict high-water mark loses because they landed
     after the first run although their change time is not after the mark."""
     raw = read_table(spark, root, "transactions_raw").where(F.col("op") != "d")
-    landed = F.unix_micros(F.col("ingested_at").try_cast("timestamp"))
-    mark = raw.where(landed <= FIRST_RUN_CUT_US).agg(F.max("source_ts_ms")).scalar()
-    missed = raw.where((landed > FIRST_RUN_CUT_US) & (F.col("source_ts_ms") <= mark)).dropDuplicates(["seq"])
+    mark = raw.where(landed_by("ingested_at", FIRST_RUN_CUT_US)).agg(F.max("source_ts_ms")).scalar()
+    missed = raw.where(
+        landed_after("ingested_at", FIRST_RUN_CUT_US) & (F.col("source_ts_ms") <= mark)
+    ).dropDuplicates(["seq"])
     return missed.select(
         "seq", image_field(parse_image("after"), "transaction_id", "bigint").alias("transaction_id"), "source_ts_ms"
     )
