@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,11 @@ def write_partitions(spark: SparkSession, name: str, df: DataFrame, folder: str)
     sees either the old or the new rows of a partition."""
     version = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
-    buckets = [r[0] for r in spark.read.parquet(version).select(BUCKET).distinct().collect()]
+    try:
+        written = spark.read.schema(df.schema).parquet(version)
+        buckets = [r[0] for r in written.select(BUCKET).distinct().collect()]
+    except AnalysisException:
+        buckets = []
     if not spark.catalog.tableExists(name):
         (
             df.limit(0).write.format("parquet").partitionBy(BUCKET)

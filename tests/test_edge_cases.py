@@ -129,3 +129,16 @@ def test_incremental_fact_two_batches(spark):
     full = fct_transactions(stg_transactions(whole), stg_accounts(accounts2))
     assert full.count() == 7
     assert sorted(r.transaction_id for r in check_unique(full, "transaction_id").collect()) == [10, 14]
+
+
+def test_partitioned_table_from_an_empty_batch(spark):
+    folder = run_folder(spark, "edge")
+    name = f"edge_empty_{folder.rsplit('/', 1)[-1][:12]}"
+    schema = "k bigint, v string, source_ts_ms bigint, seq bigint"
+    empty = spark.createDataFrame([], schema)
+    assert upsert_partitioned(spark, name, empty, "k", 10, folder).count() == 0
+    one = spark.createDataFrame([(1, "a", 1, 1), (None, "n", 1, 2)], schema)
+    assert upsert_partitioned(spark, name, one, "k", 10, folder, change_order()).count() == 2
+    newer = spark.createDataFrame([(1, "b", 2, 3)], schema)
+    rows = {r.k: r.v for r in upsert_partitioned(spark, name, newer, "k", 10, folder, change_order()).collect()}
+    assert rows == {1: "b", None: "n"}
