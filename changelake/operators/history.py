@@ -108,7 +108,8 @@ def as_of_join(
 ) -> DataFrame:
     """For each left row, the ``right_value`` of the right row of the same key
     with the greatest ``right_us`` at or before ``left_us`` (null when there is
-    none or ``left_us`` is null).  Times are epoch microseconds.
+    none, or when the key or ``left_us`` is null: null keys match nothing, as
+    in an equi-join).  Times are epoch microseconds.
 
     Left and right rows are merged into one time-ordered stream per (key,
     bucket) and the match is the last right value seen.  A right row from an
@@ -118,10 +119,11 @@ def as_of_join(
     def bucket(c: str) -> Column:
         return F.floor(F.col(c) / F.lit(bucket_us)).cast("bigint")
 
-    lt = left.where(F.col(left_us).isNotNull()).withColumn("_b", bucket(left_us))
-    no_time = left.where(F.col(left_us).isNull()).withColumn("_match", F.lit(None).cast(right.schema[right_value].dataType))
+    matchable = F.col(left_us).isNotNull() & F.col(key).isNotNull()
+    lt = left.where(matchable).withColumn("_b", bucket(left_us))
+    no_time = left.where(~matchable).withColumn("_match", F.lit(None).cast(right.schema[right_value].dataType))
 
-    r = right.where(F.col(right_us).isNotNull()).withColumn("_b", bucket(right_us))
+    r = right.where(F.col(right_us).isNotNull() & F.col(key).isNotNull()).withColumn("_b", bucket(right_us))
     need = lt.select(key, "_b").distinct()
 
     # Last right value per (key, bucket), then the carry-in for each needed bucket.

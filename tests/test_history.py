@@ -55,15 +55,16 @@ def test_scd2_rerun_changes_nothing(spark):
 
 def test_as_of_join_matches_brute_force(spark):
     left = spark.createDataFrame(
-        [(i, i % 3, (i * 37) % 500 if i % 11 else None) for i in range(200)], "id bigint, k bigint, t bigint"
+        [(i, i % 3 if i % 17 else None, (i * 37) % 500 if i % 11 else None) for i in range(200)],
+        "id bigint, k bigint, t bigint",
     )
     right = spark.createDataFrame(
-        [(j % 3, (j * 53) % 480, f"v{j}") for j in range(60)], "k bigint, rt bigint, val string"
+        [(j % 3 if j % 13 else None, (j * 53) % 480, f"v{j}") for j in range(60)], "k bigint, rt bigint, val string"
     ).dropDuplicates(["k", "rt"])
     got = {r.id: r._match for r in as_of_join(left, right, "k", "t", "rt", "val", bucket_us=40).collect()}
     rr = [(r.k, r.rt, r.val) for r in right.collect()]
     for r in left.collect():
-        cands = [x for x in rr if x[0] == r.k and r.t is not None and x[1] <= r.t]
+        cands = [x for x in rr if r.k is not None and x[0] == r.k and r.t is not None and x[1] <= r.t]
         want = max(cands, key=lambda x: x[1])[2] if cands else None
         assert got[r.id] == want, (r, got[r.id], want)
 
