@@ -143,10 +143,17 @@ def diff_to_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_change_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot events of the account table as broker messages."""
+    """Snapshot events of the account table encoded as broker messages and
+    published to the accounts topic; returns the published messages."""
     rows = read_table(spark, root, "account_rows")
     events = capture.snapshot_to_changes(rows, "account_id", SNAPSHOT_TS_MS)
-    return messages.encode_change_messages(events, "accounts", "account_id").select("topic", "key", "value")
+    encoded = messages.encode_change_messages(events, "accounts", "account_id")
+    folder = f"{run_folder(spark, 'topics')}/messages"
+    messages.publish_messages(encoded, folder=folder)
+    published = spark.read.parquet(folder)
+    return published.select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
 
 
 # ---------------------------------------------------------------- bronze lines

@@ -138,3 +138,22 @@ def encode_change_messages(changes: DataFrame, table: str, key: str, prefix: str
         F.to_json(F.struct(F.col(key).alias(key))).alias("key"),
         value.alias("value"),
     )
+
+
+def publish_messages(
+    encoded: DataFrame,
+    bootstrap_servers: str | None = None,
+    folder: str | None = None,
+) -> None:
+    """Publish encoded messages (topic, key, value) to their topics: the Kafka
+    sink when ``bootstrap_servers`` is given, else Parquet files below
+    ``folder`` partitioned by topic, with the broker's binary key and value."""
+    out = encoded.select(
+        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    if bootstrap_servers is not None:
+        out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+        return
+    if folder is None:
+        raise ValueError("give bootstrap_servers or folder")
+    out.write.mode("append").partitionBy("topic").parquet(folder)
