@@ -147,13 +147,15 @@ def _incremental_fact(
     lookback_ms: int | None = None,
     by_version: bool = False,
     repair: bool = False,
+    rerun: bool = True,
 ) -> DataFrame:
     """Two incremental runs of the fact, each written to a table partitioned
     by transaction-id range; a run rewrites only the ranges it touches.
 
     Run 1 is the first build over events landed by the cut, enriched with
     accounts landed by the same instant.  Run 2 takes events newer than the
-    run-1 high-water mark, enriched with all accounts, and upserts them.
+    run-1 high-water mark, enriched with all accounts, and upserts them; with
+    ``rerun`` it runs a second time, which finds nothing newer than the mark.
     """
     traw = read_table(spark, root, "transactions_raw")
     araw = read_table(spark, root, "accounts_raw")
@@ -167,14 +169,20 @@ def _incremental_fact(
     target = upsert_partitioned(spark, name, run1, "transaction_id", FACT_BUCKET_WIDTH, folder)
 
     acc2 = stg_accounts(araw)
-    inc = fact_increment(events, acc2, target, lookback_ms).select(*cols)
-    if repair:
-        fixed = repair_customer_ids(
-            target.where(F.col("customer_id").isNull()).select(*cols), acc2
-        ).where(F.col("customer_id").isNotNull())
-        inc = inc.unionByName(fixed.join(inc.select("transaction_id"), "transaction_id", "left_anti"))
     version = change_order() if by_version else None
-    result = upsert_partitioned(spark, name, inc, "transaction_id", FACT_BUCKET_WIDTH, folder, version)
+
+    def later_run(target: DataFrame) -> DataFrame:
+        inc = fact_increment(events, acc2, target, lookback_ms).select(*cols)
+        if repair:
+            fixed = repair_customer_ids(
+                target.where(F.col("customer_id").isNull()).select(*cols), acc2
+            ).where(F.col("customer_id").isNotNull())
+            inc = inc.unionByName(fixed.join(inc.select("transaction_id"), "transaction_id", "left_anti"))
+        return upsert_partitioned(spark, name, inc, "transaction_id", FACT_BUCKET_WIDTH, folder, version)
+
+    result = later_run(target)
+    if rerun:
+        result = later_run(result)
     return result.select(*FACT_COLUMNS)
 
 

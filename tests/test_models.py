@@ -42,3 +42,9 @@ def test_matches_reference_sql(spark, sf, job, sql):
 def test_odd_tables(spark, data_dir, job, sql):
     root = f"{data_dir}/odd"
     assert_matches(job(spark, root), root, sql)
+
+
+def test_rerun_of_the_second_run_changes_nothing(spark, sf):
+    once = m._incremental_fact(spark, sf, rerun=False)
+    twice = m._incremental_fact(spark, sf, rerun=True)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
