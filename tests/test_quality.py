@@ -76,3 +76,36 @@ def test_assign_ids_dense_across_partitions(spark):
     by_old = {r.old_id: r.new_id for r in got}
     assert sorted(by_old.values()) == list(range(42, 1042))
     assert by_old[999] == 42 and by_old[0] == 1041
+
+
+def test_enforce_contract_brute_force(spark, data_dir):
+    root = f"{data_dir}/odd"
+    accounts = spark.read.parquet(f"{root}/account_rows.parquet").collect()
+    customers = {r.customer_id for r in spark.read.parquet(f"{root}/customer_rows.parquet").collect()}
+    counts: dict[int, int] = {}
+    for a in accounts:
+        counts[a.account_id] = counts.get(a.account_id, 0) + 1
+    want = []
+    for a in accounts:
+        reasons = []
+        if counts[a.account_id] > 1:
+            reasons.append("account_id_duplicate")
+        for col in ("customer_id", "account_type", "account_status", "balance", "currency", "opened_at", "updated_at"):
+            if getattr(a, col) is None:
+                reasons.append(f"{col}_null")
+        if a.customer_id is not None and a.customer_id not in customers:
+            reasons.append("customer_id_missing_parent")
+        if a.account_type is not None and a.account_type not in ("CHECKING", "SAVINGS", "CREDIT"):
+            reasons.append("account_type_invalid")
+        if a.account_status is not None and a.account_status not in ("ACTIVE", "CLOSED", "FROZEN"):
+            reasons.append("account_status_invalid")
+        if a.balance is not None and abs(a.balance) >= 10**12:
+            reasons.append("balance_out_of_range")
+        if a.currency is not None and len(a.currency) > 3:
+            reasons.append("currency_too_long")
+        for col, limit in (("account_type", 20), ("account_status", 20)):
+            if getattr(a, col) is not None and len(getattr(a, col)) > limit:
+                reasons.append(f"{col}_too_long")
+        want.append((a.account_id, not reasons, tuple(sorted(reasons))))
+    got = [(r.account_id, r.valid, tuple(r.reasons)) for r in qj.enforce_contract_job(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
