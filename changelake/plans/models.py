@@ -371,7 +371,8 @@ def materialize_table_job(spark: SparkSession, root: str) -> DataFrame:
     dim = dim_accounts(stg_accounts(read_table(spark, root, "accounts_raw")))
     materialize_table(spark, dim, "dim_accounts_published", folder)
     path = write_version(dim, folder, "dim_accounts_published")
-    return publish(spark, "dim_accounts_published", path)
+    publish(spark, "dim_accounts_published", path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- scalar functions

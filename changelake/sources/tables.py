@@ -50,10 +50,12 @@ def materialize_table(
     folder: str,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Replace table ``name`` by a full rebuild from ``df``.  If the write
-    fails the name still points at the previous version."""
+    """Replace table ``name`` by a full rebuild from ``df`` and return the
+    version written.  If the write fails the name still points at the
+    previous version."""
     path = write_version(df, folder, name, partition_by)
-    return publish(spark, name, path)
+    publish(spark, name, path)
+    return spark.read.parquet(path)
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
