@@ -252,9 +252,8 @@ def _run1_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 HIGH_WATER_MARK_SQL = f"""
-WITH ev AS (SELECT {q.ms_ts('source_ts_ms')} AS ingested_at FROM transactions_raw
-            WHERE op <> 'd' AND {q.landed()} <= {FIRST_RUN_CUT_SQL})
-SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS mark FROM ev
+WITH f AS ({q.current_transactions_sql(f"{q.landed()} <= {FIRST_RUN_CUT_SQL}")})
+SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS mark FROM f
 """
 
 
