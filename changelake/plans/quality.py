@@ -14,7 +14,6 @@ from changelake.operators.quality import (
     check_type_bounds,
     check_unique,
     contract_reasons,
-    count_orphans,
 )
 from changelake.plans import sqlparts as q
 from changelake.plans.contracts import (
@@ -30,7 +29,7 @@ from changelake.plans.marts import dim_accounts, dim_customers, fct_transactions
 from changelake.plans.models import FCT_TRANSACTIONS_SQL
 from changelake.plans.staging import stg_accounts, stg_customers, stg_transactions
 from changelake.sources.tables import materialize_table, write_version
-from changelake.workspace import read_table, run_folder
+from changelake.workspace import read_table, run_concurrently, run_folder
 
 CHECK_UNIQUE_SQL = f"""
 SELECT transaction_id, count(*) AS rows FROM ({FCT_TRANSACTIONS_SQL})
@@ -192,35 +191,51 @@ CHECK_NAMES = (
 )
 
 
+def _key_figures(df: DataFrame, column: str, unique_name: str, not_null_name: str) -> DataFrame:
+    """Both key checks of one column from a single aggregation: distinct
+    non-null values occurring more than once, and null rows."""
+    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    figures = per_key.agg(
+        F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1)).alias("_dup"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).alias("_null"),
+    )
+    return figures.select(
+        F.inline(F.array(
+            F.struct(F.lit(unique_name).alias("check_name"), F.col("_dup").cast("bigint").alias("failures")),
+            F.struct(F.lit(not_null_name).alias("check_name"), F.col("_null").cast("bigint").alias("failures")),
+        ))
+    )
+
+
+def _orphan_figure(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    orphans = per_key.join(keys, per_key[column] == keys["_parent_key"], "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(name).alias("check_name"), "failures"
+    )
+
+
 def mart_checks(spark: SparkSession, customers: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """The eight mart checks with failure counts and pass/fail status.
 
     unique: distinct non-null values occurring more than once; not_null:
     null rows; relationships: child rows with a non-null key absent from the
-    parent.  Each figure is a scalar aggregate; the report is eight rows.
+    parent.  Each key column is aggregated once for both of its checks, child
+    keys are counted before the anti join, and the report is one lazy query
+    of eight rows.
     """
-
-    def dup(df: DataFrame, c: str):
-        return check_unique(df, c).agg(F.count(F.lit(1))).scalar()
-
-    def nulls(df: DataFrame, c: str):
-        return df.agg(F.count_if(F.col(c).isNull())).scalar()
-
-    figures = [
-        dup(customers, "customer_id"),
-        nulls(customers, "customer_id"),
-        dup(accounts, "account_id"),
-        nulls(accounts, "account_id"),
-        count_orphans(accounts, "customer_id", customers, "customer_id"),
-        dup(fact, "transaction_id"),
-        nulls(fact, "transaction_id"),
-        count_orphans(fact, "account_id", accounts, "account_id"),
-    ]
-    rows = [
-        F.struct(F.lit(name).alias("check_name"), fig.cast("bigint").alias("failures"))
-        for name, fig in zip(CHECK_NAMES, figures)
+    n = CHECK_NAMES
+    parts = [
+        _key_figures(customers, "customer_id", n[0], n[1]),
+        _key_figures(accounts, "account_id", n[2], n[3]),
+        _orphan_figure(accounts, "customer_id", customers, "customer_id", n[4]),
+        _key_figures(fact, "transaction_id", n[5], n[6]),
+        _orphan_figure(fact, "account_id", accounts, "account_id", n[7]),
     ]
-    report = spark.range(1).select(F.inline(F.array(*rows)))
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -257,14 +272,16 @@ RUN_CHECKS_SQL = _check_sql()
 
 
 def publish_marts(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rebuild and publish dim_customers, dim_accounts and fct_transactions;
-    the fact is enriched from the published account dimension so staging of
-    accounts is computed once."""
-    customers = materialize_table(
-        spark, dim_customers(stg_customers(read_table(spark, root, "customers_raw"))), "dim_customers", folder
-    )
-    accounts = materialize_table(
-        spark, dim_accounts(stg_accounts(read_table(spark, root, "accounts_raw"))), "dim_accounts", folder
+    """Rebuild and publish dim_customers, dim_accounts and fct_transactions.
+    The two dimensions are built concurrently; the fact is enriched from the
+    published account dimension so staging of accounts is computed once."""
+    customers, accounts = run_concurrently(
+        lambda: materialize_table(
+            spark, dim_customers(stg_customers(read_table(spark, root, "customers_raw"))), "dim_customers", folder
+        ),
+        lambda: materialize_table(
+            spark, dim_accounts(stg_accounts(read_table(spark, root, "accounts_raw"))), "dim_accounts", folder
+        ),
     )
     txns = stg_transactions(read_table(spark, root, "transactions_raw"))
     fact = materialize_table(spark, fct_transactions(txns, accounts), "fct_transactions", folder)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.sources import bronze
+from changelake.workspace import run_concurrently
 
 
 @dataclass
@@ -48,12 +49,14 @@ def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths) -> None:
     lines = lines.persist()
     try:
         rows = bronze.records_from_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").partitionBy("table").parquet(f"{paths.raw}/batch={batch_id}")
         _, rejected = bronze.split_malformed(lines)
-        rejected.select("path", "line_no", "reason", "line").write.mode("overwrite").parquet(
-            f"{paths.quarantine}/batch={batch_id}"
+        run_concurrently(
+            lambda: rows.write.mode("overwrite").partitionBy("table").parquet(f"{paths.raw}/batch={batch_id}"),
+            lambda: rejected.select("path", "line_no", "reason", "line").write.mode("overwrite").parquet(
+                f"{paths.quarantine}/batch={batch_id}"
+            ),
+            lambda: bronze.load_report(lines).write.mode("overwrite").parquet(f"{paths.reports}/batch={batch_id}"),
         )
-        bronze.load_report(lines).write.mode("overwrite").parquet(f"{paths.reports}/batch={batch_id}")
     finally:
         lines.unpersist()
 

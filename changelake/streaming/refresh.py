@@ -25,6 +25,7 @@ from changelake.plans.quality import mart_checks
 from changelake.plans.staging import current_state, transaction_events
 from changelake.sources.tables import publish, write_version
 from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
+from changelake.workspace import run_concurrently
 
 
 # Keys per partition of the dimension state tables.
@@ -59,10 +60,10 @@ def refresh_marts(
         )
         return state.select(*columns)
 
-    customers = current(CUSTOMERS, CUSTOMER_COLUMNS)
-    accounts = current(ACCOUNTS, ACCOUNT_COLUMNS)
-    dim_c = _publish(spark, dim_customers(customers), warehouse, f"{prefix}dim_customers")
-    dim_a = _publish(spark, dim_accounts(accounts), warehouse, f"{prefix}dim_accounts")
+    dim_c, dim_a = run_concurrently(
+        lambda: _publish(spark, dim_customers(current(CUSTOMERS, CUSTOMER_COLUMNS)), warehouse, f"{prefix}dim_customers"),
+        lambda: _publish(spark, dim_accounts(current(ACCOUNTS, ACCOUNT_COLUMNS)), warehouse, f"{prefix}dim_accounts"),
+    )
 
     fact_name = f"{prefix}fct_transactions"
     cols = [*FACT_COLUMNS, "source_ts_ms", "path", "line_no"]

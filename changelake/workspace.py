@@ -54,3 +54,16 @@ RECOMMENDED_CONF = {
 }
 """Session settings the jobs are designed for: AQE re-plans joins at runtime
 (broadcast when the measured side is small, split skewed partitions)."""
+
+
+def run_concurrently(*jobs):
+    """Run independent Spark jobs from separate threads so the cluster works
+    on all of them at once; returns their results in order.  An exception in
+    any job is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
