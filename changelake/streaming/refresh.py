@@ -1,10 +1,10 @@
-"""One scheduled refresh of the marts, and one history pass.
+"""One scheduled refresh of the marts.
 
 refresh_marts loads unseen bronze files, brings both dimensions up to date
 (the newest record per key of the new files is merged by version into a
-keyed state, which equals re-ranking all loaded records), upserts the fact with the newest version of each
-transaction from the new files, publishes the marts and then runs the
-eight mart checks.  Ties in change time go to the later file and line, so
+keyed state, which equals re-ranking all loaded records), upserts the fact
+with the newest version of each transaction from the new files, publishes
+the marts and then runs the eight mart checks.  Ties in change time go to the later file and line, so
 the result does not depend on how files were split into runs.  The fact is
 partitioned by transaction-id range and a refresh rewrites only the ranges
 it touches: those of new versions, and those of rows whose account now has
