@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.functions import epoch_us_to_timestamp
 from changelake.operators.ledger import apply_balance_deltas
 from changelake.plans.entities import ACCOUNTS
 from changelake.plans.staging import stg_accounts
@@ -264,3 +265,35 @@ def bronze_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
     raw = bronze.records_from_lines(bronze.read_landed_lines(spark, out))
     staged = stg_accounts(raw)
     return staged.select("account_id", "customer_id", "account_type", "account_status", "balance", "currency")
+
+
+BRONZE_FILE_LAG_SQL = f"""
+WITH r AS (SELECT path, TRY_CAST(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')->>'ingested_at' AS TIMESTAMPTZ) AS t
+           FROM landed_lines WHERE {_LINE_OK})
+SELECT path, regexp_extract(path, '(?:^|/)(?:table=)?([^/]+)/dt=[^/]*/[^/]*$', 1) AS "table", count(*) AS records,
+       CAST(timezone('UTC', min(t)) AS TIMESTAMP) AS first_landed, CAST(timezone('UTC', max(t)) AS TIMESTAMP) AS last_landed,
+       CAST((epoch_us(max(t)) - epoch_us(min(t))) // 1000 AS BIGINT) AS span_ms
+FROM r GROUP BY path
+"""
+
+
+def bronze_file_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: its table, records, the landing times of its first and
+    last record (UTC) and the span between them in whole milliseconds, which
+    shows how long records wait in the landing buffer before a file is
+    flushed."""
+    good, _ = bronze.split_malformed(_landed(spark, root))
+    recs = good.select(
+        "path", F.try_variant_get("_rec", "$.ingested_at", "string").alias("_at")
+    ).withColumn("_us", F.unix_micros(F.col("_at").try_cast("timestamp")))
+    per_file = recs.groupBy("path").agg(
+        F.count(F.lit(1)).alias("records"), F.min("_us").alias("_first"), F.max("_us").alias("_last")
+    )
+    return per_file.select(
+        "path",
+        bronze.table_from_path("path").alias("table"),
+        "records",
+        epoch_us_to_timestamp("_first").alias("first_landed"),
+        epoch_us_to_timestamp("_last").alias("last_landed"),
+        F.floor((F.col("_last") - F.col("_first")) / 1000).cast("bigint").alias("span_ms"),
+    )

@@ -23,6 +23,7 @@ CASES = [
     (ld.load_report_job, ld.LOAD_REPORT_SQL, ()),
     (ld.write_bronze_job, ld.WRITE_BRONZE_SQL, ()),
     (ld.bronze_round_trip_job, ld.BRONZE_ROUND_TRIP_SQL, ()),
+    (ld.bronze_file_lag_job, ld.BRONZE_FILE_LAG_SQL, ()),
     (lg.apply_balance_deltas_job, lg.APPLY_BALANCE_DELTAS_SQL, ()),
     (lg.post_ledger_job, lg.POST_LEDGER_SQL, ()),
     (lg.scan_source_tables_job, lg.SCAN_SOURCE_TABLES_SQL, ()),
