@@ -104,7 +104,7 @@ def as_of_join(
     left_us: str,
     right_us: str,
     right_value: str,
-    bucket_us: int = 86_400_000_000,
+    bucket_us: int = 3_600_000_000,
 ) -> DataFrame:
     """For each left row, the ``right_value`` of the right row of the same key
     with the greatest ``right_us`` at or before ``left_us`` (null when there is

@@ -2,9 +2,9 @@
 change events with running balances, in exact decimals.
 
 Per-account sums pre-aggregate on the map side.  Running balances are
-computed per (account, day) and offset by the totals of the account's
-earlier days, so a busy account is spread over its days rather than
-sorted whole in one task.
+computed per (account, hour) and offset by the totals of the account's
+earlier hours, so a busy account is spread over many tasks rather than
+sorted whole in one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.functions import timestamp_to_epoch_us
+
 BALANCE = "decimal(18,2)"
 
 
@@ -41,16 +43,18 @@ def apply_balance_deltas(accounts: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def running_balances(
-    accounts: DataFrame, postings: DataFrame, bucket_col: str = "_day"
+    accounts: DataFrame, postings: DataFrame, bucket_us: int = 3_600_000_000
 ) -> DataFrame:
     """Postings with a time whose account exists, once per seq, each with
     ``running_balance``: the opening balance plus the deltas of the account
-    up to and including this posting in (ts, seq) order."""
+    up to and including this posting in (ts, seq) order.  Sums run within
+    (account, hour) and add the totals of the account's earlier hours."""
+    bucket_col = "_bucket"
     p = (
         unique_postings(postings)
         .where(F.col("ts").isNotNull())
         .join(accounts.select("account_id", F.col("balance").alias("_opening")), "account_id")
-        .withColumn(bucket_col, F.to_date("ts"))
+        .withColumn(bucket_col, F.floor(timestamp_to_epoch_us("ts") / F.lit(bucket_us)).cast("bigint"))
     )
     within = p.withColumn(
         "_within",
