@@ -116,3 +116,14 @@ def test_encoded_messages_decode_back(spark, sf):
         src = rows[key["account_id"]]
         assert value["after"]["currency"] == src.currency
         assert value["after"]["balance"] == float(src.balance)
+
+
+def test_source_table_written_in_batches_of_1000(spark, data_dir, scratch):
+    from changelake.sources.jdbc import write_source_table
+
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/transaction_rows.parquet")
+    target = f"{scratch}/transactions"
+    write_source_table(rows.repartition(3), "transactions", 1000, path=target)
+    files = spark.read.parquet(target).groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == rows.count()
+    assert max(f["count"] for f in files) <= 1000
