@@ -191,7 +191,7 @@ def scd2_apply_partitioned(
     key ranges are re-read, re-applied and rewritten."""
     cur = current.withColumn(BUCKET, key_range_bucket(key, width))
     if not spark.catalog.tableExists(name):
-        return write_partitions(spark, name, scd2_init(cur, updated_at), folder)
+        return write_partitions(spark, name, scd2_init(cur, updated_at), folder, sort_by=key)
     history = spark.table(name)
     open_from = history.where(F.col("valid_to").isNull()).select(
         F.col(key).alias("_k"), F.col("valid_from").alias("_open_from")
@@ -205,4 +205,4 @@ def scd2_apply_partitioned(
         return history
     part = history.where(F.col(BUCKET).isin(touched))
     applied = scd2_apply(part.select(*history.columns), cur.where(F.col(BUCKET).isin(touched)), key, updated_at)
-    return write_partitions(spark, name, applied.select(*history.columns), folder)
+    return write_partitions(spark, name, applied.select(*history.columns), folder, sort_by=key)

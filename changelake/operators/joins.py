@@ -78,10 +78,10 @@ def upsert_partitioned(
     and rewritten, so the cost follows the batch, not the table."""
     src = source.withColumn(BUCKET, key_range_bucket(key, width))
     if not spark.catalog.tableExists(name):
-        return write_partitions(spark, name, src, folder)
+        return write_partitions(spark, name, src, folder, sort_by=key)
     touched = touched_partitions(src)
     if not touched:
         return spark.table(name)
     target = spark.table(name).where(F.col(BUCKET).isin(touched))
     merged = merge_upsert(target.select(*src.columns), src.select(*src.columns), key, version)
-    return write_partitions(spark, name, merged, folder)
+    return write_partitions(spark, name, merged, folder, sort_by=key)

@@ -73,13 +73,18 @@ def key_range_bucket(key: str, width: int) -> Column:
     return F.coalesce(F.floor(F.col(key) / F.lit(width)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
-def write_partitions(spark: SparkSession, name: str, df: DataFrame, folder: str) -> DataFrame:
+def write_partitions(
+    spark: SparkSession, name: str, df: DataFrame, folder: str, sort_by: str | None = None
+) -> DataFrame:
     """Write ``df`` (which has a ``_bucket`` column) into a new version folder
     and point each written partition of table ``name`` at it; other
     partitions are untouched.  Each repoint is one catalog change, so a reader
-    sees either the old or the new rows of a partition."""
+    sees either the old or the new rows of a partition.  With ``sort_by`` the
+    rows of each file are sorted by that column, so Parquet statistics let key
+    lookups skip row groups."""
     version = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+    out = df.sortWithinPartitions(BUCKET, sort_by) if sort_by else df
+    out.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
     try:
         written = spark.read.schema(df.schema).parquet(version)
         buckets = [r[0] for r in written.select(BUCKET).distinct().collect()]
