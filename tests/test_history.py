@@ -18,6 +18,7 @@ CASES = [
     (h.facts_with_account_version_job, h.FACTS_WITH_ACCOUNT_VERSION_SQL),
     (h.accounts_as_of_job, h.ACCOUNTS_AS_OF_SQL),
     (h.daily_closing_balance_job, h.DAILY_CLOSING_BALANCE_SQL),
+    (h.fact_history_join_job, h.FACT_HISTORY_JOIN_SQL),
 ]
 
 
