@@ -22,6 +22,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="changelake")
     sub = parser.add_subparsers(dest="command", required=True)
 

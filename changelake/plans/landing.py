@@ -40,6 +40,7 @@ FROM change_messages
 
 
 def decode_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Status (empty, malformed, json) and JSON type of every broker message."""
     return messages.decode_messages(_messages(spark, root)).select(*messages.MESSAGE_COLUMNS, "status", "json_type")
 
 
@@ -50,6 +51,7 @@ WHERE value IS NOT NULL AND octet_length(value) > 0 AND regexp_replace({_TXT}, '
 
 
 def drop_tombstones_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages left after dropping tombstones; deletes and malformed values stay."""
     return messages.drop_tombstones(_messages(spark, root)).select(*messages.MESSAGE_COLUMNS)
 
 
@@ -64,6 +66,7 @@ SELECT {_MSG}, wrapped, env->>'op' AS op, TRY_CAST(env->>'ts_ms' AS BIGINT) AS t
 
 
 def unwrap_envelope_job(spark: SparkSession, root: str) -> DataFrame:
+    """Op and change time from each message's envelope, bare or wrapped in payload."""
     env = messages.unwrap_envelope(messages.decode_messages(_messages(spark, root))).where(F.col("_env").isNotNull())
     return env.select(
         *messages.MESSAGE_COLUMNS, "wrapped",
@@ -80,6 +83,7 @@ FROM change_messages GROUP BY 1
 
 
 def route_by_topic_job(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per table, the table being the last part of the topic."""
     routed = messages.route_by_topic(_messages(spark, root))
     return routed.groupBy("table_name").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -104,6 +108,7 @@ FROM e WHERE env IS NOT NULL
 
 
 def to_bronze_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landable message projected to its bronze fields."""
     return messages.to_bronze_records(_messages(spark, root))
 
 
@@ -124,6 +129,7 @@ FROM c GROUP BY topic
 
 
 def quarantine_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: messages, tombstones, malformed values, empty objects and landed."""
     return messages.quarantine_report(_messages(spark, root))
 
 
@@ -194,6 +200,7 @@ FROM landed_lines GROUP BY path
 
 
 def load_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines seen, records loaded and lines rejected."""
     return bronze.load_report(_landed(spark, root))
 
 

@@ -21,6 +21,7 @@ FROM account_rows a LEFT JOIN s ON a.account_id = s.account_id
 
 
 def apply_balance_deltas_job(spark: SparkSession, root: str) -> DataFrame:
+    """Account balances and update times after applying every posting once."""
     accounts = read_table(spark, root, "account_rows")
     postings = read_table(spark, root, "postings")
     return apply_balance_deltas(accounts, postings).select("account_id", "balance", "updated_at")

@@ -68,14 +68,17 @@ STG_TRANSACTIONS_SQL = q.STG_TRANSACTIONS
 
 
 def stg_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every customer from the customer change log."""
     return stg_customers(read_table(spark, root, "customers_raw"))
 
 
 def stg_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every account from the account change log."""
     return stg_accounts(read_table(spark, root, "accounts_raw"))
 
 
 def stg_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-delete transaction event, typed and not deduplicated."""
     return stg_transactions(read_table(spark, root, "transactions_raw"))
 
 
@@ -304,6 +307,7 @@ DROP_DELETE_EVENTS_SQL = "SELECT seq, op FROM transactions_raw WHERE op <> 'd'"
 
 
 def drop_delete_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction events left after removing deletes and null ops."""
     return drop_delete_events(read_table(spark, root, "transactions_raw")).select("seq", "op")
 
 
@@ -331,6 +335,7 @@ FROM transaction_rows t LEFT JOIN account_rows a ON t.account_id = a.account_id
 
 
 def enrich_left_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each source transaction with the customer of its account, or null."""
     txns = read_table(spark, root, "transaction_rows").select("transaction_id", "account_id")
     accounts = read_table(spark, root, "account_rows")
     return enrich_left(txns, accounts, "account_id", ["customer_id"])
@@ -380,6 +385,7 @@ EPOCH_MS_TO_TIMESTAMP_SQL = f"SELECT DISTINCT seq, source_ts_ms, {q.ms_ts('sourc
 
 
 def epoch_ms_to_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Change time of every transaction event as a zoneless timestamp."""
     raw = read_table(spark, root, "transactions_raw").select("seq", "source_ts_ms").dropDuplicates(["seq"])
     return raw.withColumn("changed_at", epoch_ms_to_timestamp("source_ts_ms"))
 
@@ -391,6 +397,7 @@ FROM transactions_raw WHERE after IS NOT NULL
 
 
 def parse_wire_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Business time of every transaction image, parsed from its wire form."""
     raw = read_table(spark, root, "transactions_raw").where(F.col("after").isNotNull())
     text = image_field(parse_image("after"), "transaction_ts", "string")
     return (
@@ -404,6 +411,7 @@ FULL_NAME_SQL = "SELECT customer_id, first_name || ' ' || last_name AS full_name
 
 
 def full_name_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full name of every source customer."""
     rows = read_table(spark, root, "customer_rows")
     return rows.select("customer_id", full_name("first_name", "last_name").alias("full_name"))
 
@@ -416,5 +424,6 @@ FROM transactions_raw
 
 
 def landing_stamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """UTC landing time and landing day of every transaction event."""
     raw = read_table(spark, root, "transactions_raw").select("seq", "ingested_at").dropDuplicates(["seq"])
     return raw.select("seq", landing_time("ingested_at").alias("landed_at"), landing_day("ingested_at").alias("dt"))

@@ -48,6 +48,7 @@ CHECK_NOT_NULL_SQL = "SELECT account_id FROM account_rows WHERE customer_id IS N
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Source accounts without a customer."""
     return check_not_null(read_table(spark, root, "account_rows"), "customer_id", ["account_id"])
 
 
@@ -58,6 +59,7 @@ WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_rows c WHER
 
 
 def check_relationships_job(spark: SparkSession, root: str) -> DataFrame:
+    """Source accounts whose customer does not exist."""
     accounts = read_table(spark, root, "account_rows")
     customers = read_table(spark, root, "customer_rows")
     return check_relationships(accounts, "customer_id", customers, "customer_id", ["account_id"])
@@ -80,6 +82,7 @@ CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join([
 
 
 def check_accepted_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Source values outside the declared account and transaction enumerations."""
     accounts = read_table(spark, root, "account_rows")
     txns = read_table(spark, root, "transaction_rows")
     return check_accepted_values(accounts, "account_rows", "account_id", ACCOUNT_CONTRACT.enums).unionByName(
@@ -114,6 +117,7 @@ def _named(contract, table: str):
 
 
 def check_type_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Source values over their declared length or money bounds."""
     parts = [
         check_type_bounds(read_table(spark, root, "customer_rows"), _named(CUSTOMER_CONTRACT, "customer_rows")),
         check_type_bounds(read_table(spark, root, "account_rows"), _named(ACCOUNT_CONTRACT, "account_rows")),
@@ -153,6 +157,7 @@ DEFAULTS_NOW = "2026-03-03 00:00:00"
 
 
 def apply_defaults_job(spark: SparkSession, root: str) -> DataFrame:
+    """Source transactions inserted without status and time, defaults filled."""
     rows = read_table(spark, root, "transaction_rows").drop("status", "transaction_ts")
     return apply_defaults(rows, TRANSACTION_CONTRACT, DEFAULTS_NOW)
 

@@ -59,6 +59,7 @@ def materialize_table(
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one written version folder."""
     return spark.read.parquet(path)
 
 

@@ -85,6 +85,7 @@ def land_changes(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every landing query has stopped."""
     for q in queries:
         q.awaitTermination()
 
@@ -113,4 +114,5 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def quarantine_counts(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Quarantined messages per topic and reason."""
     return spark.read.parquet(quarantine_root).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
