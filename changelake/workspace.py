@@ -46,16 +46,6 @@ def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, table)
 
 
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
-}
-"""Session settings the jobs are designed for: AQE re-plans joins at runtime
-(broadcast when the measured side is small, split skewed partitions)."""
-
-
 def run_concurrently(*jobs):
     """Run independent Spark jobs from separate threads so the cluster works
     on all of them at once; returns their results in order.  An exception in
