@@ -17,9 +17,22 @@ from changelake.functions import epoch_ms_to_timestamp
 HOUR_MS = 3_600_000
 
 
-def hourly_change_counts(events: DataFrame) -> DataFrame:
-    """``events`` has table_name, seq, op and source_ts_ms."""
+def hourly_change_counts(events: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """``events`` has table_name, seq, op and source_ts_ms.
+
+    By default copies are recognised however far apart they arrive and no
+    event is dropped, so the de-duplication state keeps every seq.
+    ``copies_within`` (e.g. "1 hour") bounds that state with a watermark on
+    change time: copies are recognised within that delay, and events whose
+    change time is older than the watermark are dropped as late, so use it
+    only where the log arrives in change-time order within the delay."""
     kept = events.where(F.col("op").isNotNull() & F.col("source_ts_ms").isNotNull())
-    unique = kept.dropDuplicates(["table_name", "seq"])
+    if copies_within:
+        kept = kept.withColumn("_changed_at", epoch_ms_to_timestamp("source_ts_ms").cast("timestamp"))
+        unique = kept.withWatermark("_changed_at", copies_within).dropDuplicatesWithinWatermark(
+            ["table_name", "seq"]
+        ).drop("_changed_at")
+    else:
+        unique = kept.dropDuplicates(["table_name", "seq"])
     hour = epoch_ms_to_timestamp(F.floor(F.col("source_ts_ms") / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
     return unique.groupBy("table_name", hour.alias("window_start"), "op").agg(F.count(F.lit(1)).alias("events"))
