@@ -28,6 +28,11 @@ from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
 from changelake.workspace import run_concurrently
 
 
+# Catalog name of the refreshed fact: one row per transaction, kept by
+# key-range merges (the full-build fact, with repeated events, is a separate
+# table named fct_transactions).
+FACT_TABLE = "fct_transactions_current"
+
 # Keys per partition of the dimension state tables.
 DIM_BUCKET_WIDTH = 1 << 20
 
@@ -65,7 +70,7 @@ def refresh_marts(
         lambda: _publish(spark, dim_accounts(current(ACCOUNTS, ACCOUNT_COLUMNS)), warehouse, f"{prefix}dim_accounts"),
     )
 
-    fact_name = f"{prefix}fct_transactions"
+    fact_name = f"{prefix}{FACT_TABLE}"
     cols = [*FACT_COLUMNS, "source_ts_ms", "path", "line_no"]
     latest = latest_per_key(
         transaction_events(fresh.where(F.col("table") == "transactions")), "_key", load_order()
