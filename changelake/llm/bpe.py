@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 #: Chunks of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: White space as Unicode defines it; ``str.split`` also splits at the
 #: information separators U+001C to U+001F, which are ordinary characters here.
 WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -66,8 +66,6 @@ class WordEncoder:
         self.letters = byte_letters()
         self.beginnings = {t[:k] for t in (t.removesuffix(WORD_END) for t in self.vocab) for k in range(len(t) + 1)}
         self.moves: dict[tuple[str, str], tuple[str, list, list]] = {}
-        pieces = {i: t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
-        self.pieces = [pieces.get(i, "") for i in range(max(pieces) + 1)]
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -174,11 +172,6 @@ class WordEncoder:
             result.append(b"".join(encoded))
         return result
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' text with a space between tokens, as the vocabulary
-        names no decoder that would join them."""
-        return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
@@ -186,6 +179,21 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> list[str]:
+    """The text of each token id of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [texts.get(i, "") for i in range(max(texts) + 1)]
+
+
+def decode_ids(ids: bytes, vocabulary: str) -> str:
+    """The tokens' text with a space between tokens, as the vocabulary names
+    no decoder that would join them."""
+    return " ".join(map(token_texts(vocabulary).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", rows: int = 500) -> DataFrame:
     """Add ``ids``: the text's token ids, packed as little-endian unsigned
     32-bit integers (the layout of training shards).
@@ -197,18 +205,20 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             texts = batch.fillna("").tolist()
-            yield pd.Series([x for k in range(0, len(texts), rows) for x in encoder(vocabulary).encode_batch(texts[k : k + rows])], dtype=object)
+            for k in range(0, len(texts), rows):  # part by part, as tokens take more room than texts
+                yield pd.Series(encoder(vocabulary).encode_batch(texts[k : k + rows]), dtype=object)
 
     return docs.withColumn(ids, packed.asNondeterministic()(F.col(text)))
 
 
-def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded", rows: int = 500) -> DataFrame:
     """Add ``decoded``: the text that packed token ids stand for; null ids
     give an empty text."""
 
     @F.pandas_udf("string")
     def unpacked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda x: encoder(vocabulary).decode(x or b""))
+            for k in range(0, len(batch), rows):
+                yield pd.Series([decode_ids(x or b"", vocabulary) for x in batch.iloc[k : k + rows]], dtype=object)
 
     return docs.withColumn(decoded, unpacked(F.col(ids)))
