@@ -126,7 +126,8 @@ def test_secrets_and_mask(spark, docs, nothing):
     mixed, lower = "abcdefghijkXYZKLMQR0123456789", "0123456789abcdef"
     loose = key(36, mixed)
     texts = [f'é API-key: no. Password = "{key(14, mixed)}" and AKIA{key(16, "ABCDEF234567")}', f"({key(40, lower)})", f"see {loose} here", "an extraordinarilylongbutordinaryword stays", None, "token=short"]
-    texts += [f"ordinary identifiers like configuration and implementation {key(32, lower)} secret={key(30, mixed)}" for _ in range(60)]
+    word = lambda: "".join(chance.choice(["con", "fi", "gu", "ra", "tion", "im", "ple", "men", "ta", "ly", "or", "di", "na", "ry"]) for _ in range(4))
+    texts += [f"{' '.join(word() for _ in range(40))} {key(32, lower)} secret={key(30, mixed)}" for _ in range(60)]
     held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secret_scan.find_secrets(held, secret_scan.SecretModel.fit(held))
     rows = {r.doc_id: r for r in secret_scan.mask_secrets(found.withColumn("whole", F.col("text"))).collect()}
