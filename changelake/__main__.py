@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--out", required=True)
     land.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
 
+    land.add_argument("--max-records", type=int, default=500, help="most records of a bronze file")
+
     refresh = sub.add_parser("refresh", help="load new bronze files, rebuild marts, run checks")
     refresh.add_argument("--bronze", required=True)
     refresh.add_argument("--out", required=True)
@@ -53,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
         stream = read_change_stream(spark, bootstrap_servers=args.bootstrap_servers, recorded_root=args.messages)
         paths = landing.LandingPaths(f"{args.out}/bronze", f"{args.out}/quarantine", f"{args.out}/checkpoints")
-        landing.await_all(landing.land_changes(stream, paths, available_now=not args.continuous))
+        landing.await_all(landing.land_changes(stream, paths, available_now=not args.continuous, max_records=args.max_records))
+        landing.quarantine_counts(spark, paths.quarantine).show(truncate=False)
     elif args.command == "refresh":
         from changelake.streaming.loading import LoadPaths
         from changelake.streaming.refresh import refresh_marts

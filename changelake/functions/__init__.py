@@ -6,7 +6,7 @@ from changelake.functions.json import (
     image_field,
     image_key,
     parse_image,
-    top_level_type,
+    parse_json_text,
 )
 from changelake.functions.text import full_name, strip_whitespace
 from changelake.functions.time import (
@@ -20,6 +20,7 @@ from changelake.functions.time import (
     landing_stamp,
     landing_time,
     parse_wire_timestamp,
+    wire_timestamp,
     timestamp_to_epoch_ms,
     timestamp_to_epoch_us,
 )
@@ -39,9 +40,10 @@ __all__ = [
     "landing_stamp",
     "landing_time",
     "parse_image",
+    "parse_json_text",
     "parse_wire_timestamp",
+    "wire_timestamp",
     "strip_whitespace",
     "timestamp_to_epoch_ms",
     "timestamp_to_epoch_us",
-    "top_level_type",
 ]

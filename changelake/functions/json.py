@@ -7,7 +7,7 @@ arrive as text, and is case-sensitive on field names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Stands after a text to show that the text was one whole JSON value.
+_END = "end-of-value-7c1f"
+
+
+def parse_json_text(c: Column | str) -> Column:
+    """JSON text to a VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of a list: whatever else it holds then stands before the mark.
+    An object may repeat a key, as JSON allows; the last value counts."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_image(c: Column | str) -> Column:
     """JSON text to a VARIANT; null or unparseable text gives null."""
     return F.try_parse_json(_col(c))
@@ -36,16 +54,3 @@ def canonical_json(c: Column | str) -> Column:
     """Canonical text of a JSON value (object keys sorted, numbers normalised),
     so images can be compared and grouped as JSON values rather than as text."""
     return F.to_json(F.try_parse_json(_col(c)))
-
-
-def top_level_type(v: Column | str) -> Column:
-    """JSON type of a parsed value: object, array, string, number, boolean or null."""
-    s = F.schema_of_variant(_col(v))
-    return (
-        F.when(F.is_variant_null(_col(v)), F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )

@@ -63,6 +63,16 @@ def parse_wire_timestamp(c: Column | str) -> Column:
     )
 
 
+def wire_timestamp(value: Column | str) -> Column:
+    """A transaction time in a parsed image: any JSON number is epoch
+    microseconds (fractions cut off), text is parsed as above."""
+    v = _col(value)
+    kind = F.schema_of_variant(v)
+    number = F.try_variant_get(v, "$", "decimal(38,6)").try_cast("bigint")
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(kind == "STRING", parse_wire_timestamp(text)).when(kind != "BOOLEAN", epoch_us_to_timestamp(number))
+
+
 def _instant(c: Column | str) -> Column:
     return _col(c).try_cast("timestamp")
 

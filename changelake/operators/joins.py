@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,22 +37,42 @@ def filter_after_mark(df: DataFrame, column: str, mark: Column, lookback_ms: int
     return df.where(F.col(column) > bound)
 
 
+class RepeatedKeys(ValueError):
+    """A merge source holds more than one row for a key."""
+
+
+def repeated_keys(source: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Non-null keys that ``source`` holds more than once, with their count."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return source.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("source_rows")).where("source_rows > 1")
+
+
+def require_unique_keys(source: DataFrame, key: str | Sequence[str]) -> None:
+    """Raise :class:`RepeatedKeys` unless ``source`` has one row per key."""
+    found = repeated_keys(source, key).limit(5).collect()
+    if found:
+        raise RepeatedKeys(f"the merge source repeats keys, among them {[tuple(r)[:-1] for r in found]}; nothing was merged")
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
     key: str | Sequence[str],
     version: Sequence[Column] | None = None,
+    equal_replaces: bool = False,
 ) -> DataFrame:
     """Upsert by key: source rows replace matched target rows, new keys are
     inserted, nothing is deleted.
 
     Without ``version`` every matched row is replaced.  With ``version`` (sort
     expressions, newest first) the newer of the stored and incoming row wins,
-    so applying the same batch twice changes nothing.  ``source`` must hold
-    one row per key.
+    so applying the same batch twice changes nothing; of equal versions the
+    stored row stays unless ``equal_replaces``.  A ``source`` that repeats a
+    key is refused with :class:`RepeatedKeys`.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = target.columns
+    require_unique_keys(source, keys)
     if version is None:
         src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         cond = [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys]
@@ -60,7 +81,7 @@ def merge_upsert(
     both = target.withColumn("_side", F.lit(0)).unionByName(
         source.select(*cols).withColumn("_side", F.lit(1))
     )
-    w = Window.partitionBy(*keys).orderBy(*version, F.col("_side").desc())
+    w = Window.partitionBy(*keys).orderBy(*version, F.col("_side").desc() if equal_replaces else F.col("_side"))
     return both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_side")
 
 
@@ -72,16 +93,21 @@ def upsert_partitioned(
     width: int,
     folder: str,
     version: Sequence[Column] | None = None,
+    equal_replaces: bool = False,
 ) -> DataFrame:
     """Upsert ``source`` (one row per key) into the key-range partitioned
     table ``name``: only the partitions the batch touches are read, merged
-    and rewritten, so the cost follows the batch, not the table."""
-    src = source.withColumn(BUCKET, key_range_bucket(key, width))
+    and rewritten, so the cost follows the batch, not the table.  The batch is
+    computed once, into a folder of its own."""
+    batch = f"{folder.rstrip('/')}/{name}/batch-{uuid.uuid4().hex}"
+    source.withColumn(BUCKET, key_range_bucket(key, width)).write.parquet(batch)
+    src = spark.read.parquet(batch)
     if not spark.catalog.tableExists(name):
+        require_unique_keys(src, key)
         return write_partitions(spark, name, src, folder, sort_by=key)
     touched = touched_partitions(src)
     if not touched:
         return spark.table(name)
     target = spark.table(name).where(F.col(BUCKET).isin(touched))
-    merged = merge_upsert(target.select(*src.columns), src.select(*src.columns), key, version)
+    merged = merge_upsert(target.select(*src.columns), src.select(*src.columns), key, version, equal_replaces)
     return write_partitions(spark, name, merged, folder, sort_by=key)

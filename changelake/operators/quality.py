@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.workspace import run_folder
+
 
 @dataclass(frozen=True)
 class TableContract:
@@ -227,7 +229,9 @@ def assign_ids(
     sorted within partitions, so partitions hold consecutive runs.
     ``monotonically_increasing_id`` then encodes (partition, position); the
     per-partition counts (one row per partition, broadcast) give the
-    offsets.  No task ever sees all rows.
+    offsets.  The numbered rows are written once and counts and ids are both
+    taken from that copy, as sorting anew could draw other ranges.  No task
+    ever sees all rows.
     """
     start = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
     n = partitions or new_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -237,6 +241,9 @@ def assign_ids(
         .withColumn("_part", F.spark_partition_id().cast("bigint"))
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33) + 1)
     )
+    folder = run_folder(new_rows.sparkSession, "numbered")
+    numbered.write.parquet(folder)
+    numbered = new_rows.sparkSession.read.schema(numbered.schema).parquet(folder)
     counts = numbered.groupBy("_part").agg(F.max("_pos").alias("_count"))
     offsets = counts.withColumn(
         "_offset",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import (
+    canonical_json,
     epoch_ms_to_timestamp,
     full_name,
     image_field,
@@ -21,13 +22,15 @@ from changelake.functions import (
     landing_day,
     landing_time,
     parse_image,
-    parse_wire_timestamp,
+    wire_timestamp,
 )
 from changelake.operators.joins import (
+    RepeatedKeys,
     enrich_left,
     filter_after_mark,
     high_water_mark,
     merge_upsert,
+    repeated_keys,
     upsert_partitioned,
 )
 from changelake.operators.images import flatten_image
@@ -198,7 +201,7 @@ def _incremental_sql(lookback: str = "", by_version: bool = False, repair: bool
     if by_version:
         winner = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
-   ORDER BY source_ts_ms DESC NULLS FIRST, seq DESC, side DESC) AS rk
+   ORDER BY source_ts_ms DESC NULLS FIRST, seq DESC, side) AS rk
    FROM (SELECT *, 0 AS side FROM run1k UNION ALL SELECT *, 1 AS side FROM run2)) WHERE rk = 1"""
         final = f"SELECT {q.FACT_COLS} FROM ({winner})"
     else:
@@ -246,6 +249,35 @@ def fct_incremental_lookback_job(spark: SparkSession, root: str) -> DataFrame:
     return _incremental_fact(spark, root, lookback_ms=1000, by_version=True)
 
 
+MERGE_CONFLICTS_SQL = f"""
+WITH f AS ({q.current_transactions_sql(f"{q.landed()} <= {FIRST_RUN_CUT_SQL}")}),
+mark AS (SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS m FROM f)
+SELECT transaction_id, count(*) AS source_rows, count(DISTINCT CAST(after AS JSON)) AS images
+FROM (SELECT after, source_ts_ms, {q.TRANSACTION_FIELDS} FROM transactions_raw WHERE op <> 'd')
+WHERE ingested_at > (SELECT m FROM mark) AND transaction_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def merge_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all events after the mark into the fact without reducing them to
+    one per key: the merge is refused as a whole if a key repeats, and the
+    keys that block it are returned."""
+    folder = run_folder(spark, "conflicts")
+    name = f"fct_conflicts_{folder.rsplit('/', 1)[-1][:16]}"
+    target = upsert_partitioned(spark, name, _run1_fact(spark, root).select(*FACT_COLUMNS), "transaction_id", FACT_BUCKET_WIDTH, folder)
+    raw = read_table(spark, root, "transactions_raw")
+    events = transaction_events(raw.withColumn("image", canonical_json("after")))
+    source = filter_after_mark(events, "ingested_at", high_water_mark(target, "ingested_at"))
+    rows = source.withColumn("customer_id", F.lit(None).cast("bigint")).select(*FACT_COLUMNS)
+    try:
+        upsert_partitioned(spark, name, rows, "transaction_id", FACT_BUCKET_WIDTH, folder)
+    except RepeatedKeys:
+        images = source.groupBy("transaction_id").agg(F.count_distinct("image").alias("images"))
+        return repeated_keys(source, "transaction_id").join(images, "transaction_id")
+    return repeated_keys(source, "transaction_id").withColumn("images", F.lit(0).cast("bigint"))
+
+
 def _run1_fact(spark: SparkSession, root: str) -> DataFrame:
     traw = read_table(spark, root, "transactions_raw")
     araw = read_table(spark, root, "accounts_raw")
@@ -399,12 +431,9 @@ FROM transactions_raw WHERE after IS NOT NULL
 def parse_wire_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
     """Business time of every transaction image, parsed from its wire form."""
     raw = read_table(spark, root, "transactions_raw").where(F.col("after").isNotNull())
-    text = image_field(parse_image("after"), "transaction_ts", "string")
-    return (
-        raw.select("seq", text.alias("raw"))
-        .dropDuplicates(["seq"])
-        .withColumn("parsed", parse_wire_timestamp("raw"))
-    )
+    image = parse_image("after")
+    text, value = (image_field(image, "transaction_ts", kind) for kind in ("string", "variant"))
+    return raw.select("seq", text.alias("raw"), wire_timestamp(value).alias("parsed")).dropDuplicates(["seq"])
 
 
 FULL_NAME_SQL = "SELECT customer_id, first_name || ' ' || last_name AS full_name FROM customer_rows"

@@ -327,7 +327,7 @@ def _current_txn_sql() -> str:
     base = q.current_transactions_sql()
     return base.replace(
         f"{q.field('after', 'amount', 'DOUBLE')} AS amount, ",
-        f"{q.field('after', 'amount', 'DOUBLE')} AS amount, TRY_CAST(after->>'amount' AS DECIMAL(18,2)) AS amount_exact, ",
+        f"{q.field('after', 'amount', 'DOUBLE')} AS amount, TRY_CAST(after->>'amount' AS DECIMAL(38,2)) AS amount_exact, ",
     )
 
 
@@ -477,7 +477,7 @@ def reconcile_log_with_source_job(spark: SparkSession, root: str) -> DataFrame:
 TOP_ACCOUNTS_BY_VOLUME_SQL = f"""
 SELECT account_id, volume, CAST(row_number() OVER (ORDER BY volume DESC, account_id) AS INTEGER) AS rank FROM (
   SELECT account_id, CAST(sum(abs(amount_exact)) AS DECIMAL(22,2)) AS volume FROM ({CURRENT_TXN_EXACT_SQL})
-  WHERE account_id IS NOT NULL AND amount_exact IS NOT NULL GROUP BY 1)
+  WHERE account_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1)
 ORDER BY volume DESC, account_id LIMIT 10
 """
 
@@ -485,7 +485,7 @@ ORDER BY volume DESC, account_id LIMIT 10
 def top_accounts_by_volume_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten accounts moving the most money over current transactions."""
     txns = current_transactions(read_table(spark, root, "transactions_raw")).where(
-        F.col("account_id").isNotNull() & F.col("amount_exact").isNotNull()
+        F.col("account_id").isNotNull() & F.col("amount").isNotNull()
     )
     volume = txns.groupBy("account_id").agg(F.sum(F.abs("amount_exact")).cast("decimal(22,2)").alias("volume"))
     return _top(volume, 10, [F.col("volume").desc(), F.col("account_id").asc()])

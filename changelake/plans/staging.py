@@ -16,7 +16,7 @@ from changelake.functions import (
     epoch_ms_to_timestamp,
     image_field,
     parse_image,
-    parse_wire_timestamp,
+    wire_timestamp,
 )
 from changelake.operators.latest import latest_per_key
 from changelake.plans.entities import (
@@ -31,8 +31,8 @@ from changelake.plans.entities import (
 
 
 # Exact type of money taken from row images (the source declares 14 digits
-# at scale 2; 18 leaves room for out-of-range values to be seen and counted).
-MONEY = "decimal(18,2)"
+# at scale 2; the widest type keeps out-of-range values in every sum).
+MONEY = "decimal(38,2)"
 
 
 def drop_delete_events(raw: DataFrame) -> DataFrame:
@@ -64,9 +64,7 @@ def typed_events(
         cols.append(image_field("_img", name, MONEY).alias(f"{name}_exact"))
     if entity is TRANSACTIONS:
         cols.append(
-            parse_wire_timestamp(image_field("_img", "transaction_ts", "string")).alias(
-                "transaction_ts"
-            )
+            wire_timestamp(image_field("_img", "transaction_ts", "variant")).alias("transaction_ts")
         )
     return parsed.select(*cols)
 

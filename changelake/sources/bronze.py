@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions import landing_day, strip_whitespace
+from changelake.functions import landing_day, parse_json_text, strip_whitespace
 
 BRONZE_FIELDS = ("op", "after", "before", "source_ts_ms", "ingested_at")
 RECORD_CAP = 500
@@ -43,7 +43,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ignored, else 'rejected'), ``reason`` ('empty', 'not_object' or
     'invalid_json'; null when good) and ``_rec`` (the parsed record)."""
     t = strip_whitespace(F.col("line"))
-    parsed = F.try_parse_json(t)
+    parsed = parse_json_text(t)
     rec = lines.withColumn("_rec", parsed)
     empty = t == ""
     invalid = F.col("_rec").isNull()
@@ -123,7 +123,9 @@ def read_bronze_partition(spark: SparkSession, root: str, table: str, day: str)
     pattern = f"{base}/{{{table},table={table}}}/dt={day}"
     try:
         return read_landed_lines(spark, root, [pattern])
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "path string, line_no int, line string")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions import strip_whitespace
+from changelake.functions import parse_json_text, strip_whitespace
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset")
 
@@ -24,7 +24,7 @@ def _text() -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` (empty, malformed or json), ``json_type`` (top-level type
     of json values) and ``_json`` (the parsed value)."""
-    parsed = messages.withColumn("_json", F.try_parse_json(_text()))
+    parsed = messages.withColumn("_json", parse_json_text(_text()))
     empty = F.col("value").isNull() | (F.length("value") == 0)
     status = F.when(empty, "empty").when(F.col("_json").isNull(), "malformed").otherwise("json")
     first = F.substring(strip_whitespace(_text()), 1, 1)

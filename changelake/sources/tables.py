@@ -32,10 +32,31 @@ def write_version(df: DataFrame, folder: str, name: str, partition_by: list[str]
     return path
 
 
+def _provider(spark: SparkSession, name: str) -> str:
+    """File format of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").collect()
+    return rows[0]["data_type"].lower() if rows else "parquet"
+
+
+def _add_new_columns(spark: SparkSession, name: str, path: str) -> None:
+    """Declare the columns of a new version that the table lacks; earlier
+    versions show them as null.  A column cannot change its type."""
+    known = {f.name.lower(): f.dataType for f in spark.table(name).schema}
+    fields = spark.read.parquet(path).schema
+    changed = [f.name for f in fields if known.get(f.name.lower(), f.dataType) != f.dataType]
+    if changed:
+        raise ValueError(f"table {name}: the new version changes the type of {', '.join(changed)}")
+    added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields if f.name.lower() not in known)
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+
+
 def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point catalog table ``name`` at the version folder ``path``."""
     quoted = path.replace("'", "\\'")
     if spark.catalog.tableExists(name):
+        if _provider(spark, name) == "parquet":  # text tables have one column for ever
+            _add_new_columns(spark, name, path)
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
@@ -58,11 +79,6 @@ def materialize_table(
     return spark.read.parquet(path)
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """Read one written version folder."""
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------- key-range partitioned tables
 
 BUCKET = "_bucket"
@@ -84,12 +100,16 @@ def write_partitions(
     rows of each file are sorted by that column, so Parquet statistics let key
     lookups skip row groups."""
     version = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    out = df.sortWithinPartitions(BUCKET, sort_by) if sort_by else df
+    # One file per key range; adaptive execution splits only large ranges.
+    gathered = df.hint("rebalance", F.col(BUCKET))
+    out = gathered.sortWithinPartitions(BUCKET, sort_by) if sort_by else gathered
     out.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
     try:
         written = spark.read.schema(df.schema).parquet(version)
         buckets = [r[0] for r in written.select(BUCKET).distinct().collect()]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         buckets = []
     if not spark.catalog.tableExists(name):
         (

@@ -1,10 +1,8 @@
 """Streaming count of change events per table, hour of change time and op.
 
-Copies (equal table and seq) are dropped with a streaming de-duplication,
-then events are counted per group with partial aggregation; the complete
-count table is written after each micro-batch.  No watermark is set, so no
-event is dropped for lateness; the state holds one entry per seen seq and
-per group.
+Copies (equal table and seq) count once however far apart they arrive: each
+group keeps the load positions it has seen as bits, 32,768 to a bitmap, so the
+state takes about a bit for each event.  No event is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -17,22 +15,16 @@ from changelake.functions import epoch_ms_to_timestamp
 HOUR_MS = 3_600_000
 
 
-def hourly_change_counts(events: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """``events`` has table_name, seq, op and source_ts_ms.
-
-    By default copies are recognised however far apart they arrive and no
-    event is dropped, so the de-duplication state keeps every seq.
-    ``copies_within`` (e.g. "1 hour") bounds that state with a watermark on
-    change time: copies are recognised within that delay, and events whose
-    change time is older than the watermark are dropped as late, so use it
-    only where the log arrives in change-time order within the delay."""
+def seen_positions(events: DataFrame) -> DataFrame:
+    """The streaming part: ``events`` (table_name, seq, op, source_ts_ms) as
+    bitmaps of seq per table, hour and op."""
     kept = events.where(F.col("op").isNotNull() & F.col("source_ts_ms").isNotNull())
-    if copies_within:
-        kept = kept.withColumn("_changed_at", epoch_ms_to_timestamp("source_ts_ms").cast("timestamp"))
-        unique = kept.withWatermark("_changed_at", copies_within).dropDuplicatesWithinWatermark(
-            ["table_name", "seq"]
-        ).drop("_changed_at")
-    else:
-        unique = kept.dropDuplicates(["table_name", "seq"])
     hour = epoch_ms_to_timestamp(F.floor(F.col("source_ts_ms") / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
-    return unique.groupBy("table_name", hour.alias("window_start"), "op").agg(F.count(F.lit(1)).alias("events"))
+    return kept.groupBy("table_name", hour.alias("window_start"), "op", F.bitmap_bucket_number("seq").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seen")
+    )
+
+
+def hourly_change_counts(seen: DataFrame) -> DataFrame:
+    """Events per table, hour and op from the bitmaps."""
+    return seen.groupBy("table_name", "window_start", "op").agg(F.sum(F.bitmap_count("seen")).alias("events"))

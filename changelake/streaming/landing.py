@@ -2,7 +2,7 @@
 
 One source feeds two file sinks, each with its own checkpoint and commit
 log, so both are exactly-once: bronze records partitioned by table and UTC
-landing day (at most 500 records per file), and a quarantine of values that
+landing day (with a cap on the records of a file), and a quarantine of values that
 cannot become records.  Tombstones are dropped.  The whole path is narrow:
 no shuffle, one task per source partition.
 """
@@ -62,15 +62,17 @@ def land_changes(
     paths: LandingPaths,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_records: int = RECORD_CAP,
 ) -> list[StreamingQuery]:
-    """Start the landing queries; they resume from ``paths.checkpoints``."""
+    """Start the landing queries; they resume from ``paths.checkpoints``.  A
+    bronze file holds at most ``max_records`` records."""
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
 
     bronze_q = trig(
         bronze_records(stream)
         .writeStream.format("text")
-        .option("maxRecordsPerFile", RECORD_CAP)
+        .option("maxRecordsPerFile", max_records)
         .option("checkpointLocation", f"{paths.checkpoints}/bronze")
         .partitionBy("table", "dt")
         .outputMode("append")
@@ -115,4 +117,5 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 def quarantine_counts(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Quarantined messages per topic and reason."""
-    return spark.read.parquet(quarantine_root).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    schema = "topic string, partition int, offset bigint, reason string, value string"
+    return spark.read.schema(schema).parquet(quarantine_root).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))

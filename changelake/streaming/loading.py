@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths) -> None:
     lines = bronze.split_file_text(files)
     lines = lines.persist()
     try:
-        rows = bronze.records_from_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = bronze.records_from_lines(lines)
         _, rejected = bronze.split_malformed(lines)
         run_concurrently(
             lambda: rows.write.mode("overwrite").partitionBy("table").parquet(f"{paths.raw}/batch={batch_id}"),
@@ -86,18 +87,21 @@ def load_raw(
 
 
 RAW_SCHEMA = (
-    "table string, path string, line_no int, op string, after string, before string, "
-    "source_ts_ms bigint, ingested_at string, seq bigint, batch_id bigint"
+    "path string, line_no int, op string, after string, before string, "
+    "source_ts_ms bigint, ingested_at string, seq bigint, batch bigint, table string"
 )
 
 
-def raw_rows(spark: SparkSession, raw_root: str, batch_ids: list[int] | None = None) -> DataFrame:
-    """Loaded raw rows, all batches or the given ones."""
+def raw_rows(spark: SparkSession, raw_root: str, after_batch: int | None = None) -> DataFrame:
+    """Loaded raw rows with their ``batch_id``; with ``after_batch`` only those
+    of later batches, whose folders alone are read.  Nothing loaded yet gives
+    no rows; any other failure to read is an error."""
     try:
-        df = spark.read.option("basePath", raw_root).parquet(raw_root)
-    except Exception:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    df = df.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")])
-    if batch_ids is not None:
-        df = df.where(F.col("batch_id").isin(batch_ids))
-    return df
+        df = spark.read.option("basePath", raw_root).schema(RAW_SCHEMA).parquet(raw_root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], RAW_SCHEMA)
+    if after_batch is not None:
+        df = df.where(F.col("batch") > after_batch)
+    return df.withColumnRenamed("batch", "batch_id")

@@ -13,6 +13,7 @@ a different customer (re-enriched so the fact matches a single full load).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def load_order() -> list[Column]:
     return [F.col("source_ts_ms").desc_nulls_first(), F.col("path").desc(), F.col("line_no").desc()]
 
 
+def merged_batch(spark: SparkSession, progress: str) -> int:
+    """The last loaded batch that all marts hold; -1 before the first."""
+    try:
+        return spark.read.schema("batch long").parquet(progress).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+
+
 def refresh_marts(
     spark: SparkSession,
     paths: LoadPaths,
@@ -50,9 +61,15 @@ def refresh_marts(
     prefix: str = "",
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """One refresh; returns (published fact, check report)."""
-    new_batches = load_raw(spark, paths, max_files_per_trigger)
-    fresh = raw_rows(spark, paths.raw, new_batches)
+    """One refresh; returns (published fact, check report).
+
+    The last merged batch is noted after all marts are written.  A refresh
+    merges every loaded batch after it, so one that follows a crash takes up
+    what was loaded but not merged; merging a batch again changes nothing."""
+    load_raw(spark, paths, max_files_per_trigger)
+    progress = f"{warehouse}/{prefix}merged_batches"
+    fresh = raw_rows(spark, paths.raw, merged_batch(spark, progress))
+    newest = fresh.agg(F.max("batch_id")).first()[0]
 
     def current(entity, columns) -> DataFrame:
         """Merge this refresh's newest rows per key into the entity's state
@@ -61,7 +78,7 @@ def refresh_marts(
         state_cols = ["_key", "source_ts_ms", "path", "line_no", *columns]
         state = upsert_partitioned(
             spark, f"{prefix}{entity.name}_state", rows.select(*state_cols), "_key", DIM_BUCKET_WIDTH,
-            warehouse, load_order(),
+            warehouse, load_order(), equal_replaces=True,
         )
         return state.select(*columns)
 
@@ -76,10 +93,13 @@ def refresh_marts(
         transaction_events(fresh.where(F.col("table") == "transactions")), "_key", load_order()
     )
     incoming = enrich_left(latest, dim_a, "account_id", ["customer_id"]).select(*cols)
-    if spark.catalog.tableExists(fact_name):
+    moved = fresh.where((F.col("table") == "accounts") & (F.col("op") != "d"))
+    if spark.catalog.tableExists(fact_name) and not moved.isEmpty():  # only then can a stored row's customer change
         stale = stale_customer_rows(spark.table(fact_name).select(*cols), dim_a)
         incoming = latest_per_key(incoming.unionByName(stale), "transaction_id", load_order())
-    upsert_partitioned(spark, fact_name, incoming, "transaction_id", FACT_BUCKET_WIDTH, warehouse, load_order())
+    upsert_partitioned(spark, fact_name, incoming, "transaction_id", FACT_BUCKET_WIDTH, warehouse, load_order(), equal_replaces=True)
+    if newest is not None:
+        spark.createDataFrame([(newest,)], "batch long").coalesce(1).write.mode("append").parquet(progress)
     fact = spark.table(fact_name).select(*FACT_COLUMNS)
     report = mart_checks(spark, dim_c, dim_a, fact)
     return fact, report
