@@ -72,7 +72,10 @@ class SecretModel:
         share = min(1.0, sample_rows / max(1, docs.count()))
         sample = docs.where(F.pmod(F.xxhash64(text), F.lit(HASH_RANGE)) < int(share * HASH_RANGE)).select(F.col(text).alias("text"))
         secrets = F.concat(*(F.filter(matches(F.col("text"), p, g), lambda s, n=n: F.length(s) >= n) for _, p, g, n in BASE))
-        words = F.filter(matches(F.col("text"), "[A-Za-z0-9_-]{8,}"), lambda w: ~w.rlike("[0-9a-f]{16}|AKIA"))
+        rest = F.col("text")
+        for _, pattern, _, _ in BASE:
+            rest = F.regexp_replace(rest, pattern, " ")
+        words = matches(rest, "[A-Za-z0-9_-]{8,}")
         strings = sample.select(F.lit(1).alias("secret"), F.explode(secrets).alias("s")).union(sample.select(F.lit(0), F.explode(words))).distinct()
         pair = lambda c, i: F.struct(F.when(i == 0, 0).otherwise(F.ascii(F.get("letters", i - 1))).alias("a"), F.ascii(c).alias("b"))
         steps = strings.withColumn("letters", F.split("s", "")).select("secret", F.explode(F.transform("letters", pair)).alias("step"))
