@@ -25,6 +25,7 @@ CASES = [
     (m.flatten_image_job, m.FLATTEN_IMAGE_SQL),
     (m.enrich_left_job, m.ENRICH_LEFT_SQL),
     (m.merge_upsert_job, m.MERGE_UPSERT_SQL),
+    (m.merge_conflicts_job, m.MERGE_CONFLICTS_SQL),
     (m.materialize_table_job, m.MATERIALIZE_TABLE_SQL),
     (m.epoch_ms_to_timestamp_job, m.EPOCH_MS_TO_TIMESTAMP_SQL),
     (m.parse_wire_timestamp_job, m.PARSE_WIRE_TIMESTAMP_SQL),
