@@ -45,6 +45,7 @@ from changelake.plans.marts import (
     repair_customer_ids,
 )
 from changelake.plans.staging import (
+    current_transactions,
     drop_delete_events,
     stg_accounts,
     stg_customers,
@@ -249,6 +250,45 @@ def fct_incremental_lookback_job(spark: SparkSession, root: str) -> DataFrame:
     return _incremental_fact(spark, root, lookback_ms=1000, by_version=True)
 
 
+AUDIT_INCREMENTAL_FACT_SQL = f"""
+WITH stored AS (SELECT * FROM ({FCT_TRANSACTIONS_INCREMENTAL_SQL})),
+acc AS ({q.stg_accounts_sql()}),
+whole AS (SELECT t.transaction_id, t.account_id, acc.customer_id, t.transaction_type, t.amount, t.merchant, t.status,
+                 t.transaction_ts, t.ingested_at
+          FROM ({q.current_transactions_sql("true")}) t LEFT JOIN acc ON t.account_id = acc.account_id
+          WHERE t.transaction_id IS NOT NULL)
+SELECT w.transaction_id,
+       CASE WHEN s.transaction_id IS NULL THEN 'missing'
+            WHEN (s.account_id, s.transaction_type, s.amount, s.merchant, s.status, s.transaction_ts, s.ingested_at)
+                 IS DISTINCT FROM (w.account_id, w.transaction_type, w.amount, w.merchant, w.status, w.transaction_ts, w.ingested_at)
+            THEN 'stale' ELSE 'customer' END AS problem,
+       s.customer_id AS stored_customer_id, w.customer_id AS full_customer_id
+FROM whole w LEFT JOIN stored s ON s.transaction_id = w.transaction_id
+WHERE s IS DISTINCT FROM w
+"""
+
+
+def audit_incremental_fact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which transactions the incremental fact lacks, holds in an old version
+    or with an old customer, compared with a full build."""
+    stored = _incremental_fact(spark, root)
+    events = current_transactions(read_table(spark, root, "transactions_raw"))
+    accounts = stg_accounts(read_table(spark, root, "accounts_raw"))
+    whole = enrich_left(events, accounts, "account_id", ["customer_id"]).where(F.col("transaction_id").isNotNull())
+    values = [c for c in FACT_COLUMNS if c not in ("transaction_id", "customer_id")]
+    sides = [
+        df.select("transaction_id", F.col("customer_id").alias(f"{side}_customer_id"), F.struct(*values).alias(side))
+        for side, df in (("stored", stored), ("full", whole))
+    ]
+    both = sides[1].join(sides[0], "transaction_id", "left")
+    problem = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(~F.col("stored").eqNullSafe(F.col("full")), "stale")
+        .when(~F.col("stored_customer_id").eqNullSafe(F.col("full_customer_id")), "customer")
+    )
+    return both.select("transaction_id", problem.alias("problem"), "stored_customer_id", "full_customer_id").where("problem is not null")
+
+
 MERGE_CONFLICTS_SQL = f"""
 WITH f AS ({q.current_transactions_sql(f"{q.landed()} <= {FIRST_RUN_CUT_SQL}")}),
 mark AS (SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01 00:00:00') AS m FROM f)

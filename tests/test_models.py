@@ -26,6 +26,7 @@ CASES = [
     (m.enrich_left_job, m.ENRICH_LEFT_SQL),
     (m.merge_upsert_job, m.MERGE_UPSERT_SQL),
     (m.merge_conflicts_job, m.MERGE_CONFLICTS_SQL),
+    (m.audit_incremental_fact_job, m.AUDIT_INCREMENTAL_FACT_SQL),
     (m.materialize_table_job, m.MATERIALIZE_TABLE_SQL),
     (m.epoch_ms_to_timestamp_job, m.EPOCH_MS_TO_TIMESTAMP_SQL),
     (m.parse_wire_timestamp_job, m.PARSE_WIRE_TIMESTAMP_SQL),
