@@ -39,7 +39,7 @@ def shard_of(key: str, shards: int) -> Column:
     return of(F.xxhash64(key))
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id", text: str = "text", part_rows: int = 50_000) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id", text: str = "text", part_rows: int = 10_000) -> DataFrame:
     """Write ``docs`` to ``folder``, one sub-folder for each shard, and return
     the written rows with ``shard``, ``slot`` (0, 1, 2 ... within the shard)
     and ``grown_shard``, the shard after one more is added.
@@ -47,17 +47,17 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id",
     Slots are dealt out in parts of about ``part_rows`` rows, each numbered on
     its own from the sum of the parts before it, so no task sees a whole shard.
     Repeated rows each get a slot; no rows give no shard."""
-    placed = docs.withColumns({"shard": shard_of(key, shards), "grown_shard": shard_of(key, shards + 1)})
     parts = docs.count() // (part_rows * shards) + 1
     part = F.pmod(F.xxhash64(key, text, F.lit("part")), F.lit(parts)).cast("int")
-    dealt = placed.withColumn("slot", part)
-    before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.select("shard", part.alias("slot")).groupBy("shard", "slot").count()
-    first = sizes.select("shard", "slot", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    # The offset travels in a struct, so it cannot clash with a column of the input.
-    numbered = dealt.withColumn("slot", F.struct("slot", F.row_number().over(Window.partitionBy("shard", "slot").orderBy(key)).alias("n")))
-    offsets = first.select(F.col("shard").alias("of_shard"), F.col("slot").alias("of_part"), "first")
-    joined = numbered.join(offsets, (numbered["shard"] == offsets["of_shard"]) & (numbered["slot.slot"] == offsets["of_part"]))
-    out = joined.select(*(numbered[c] for c in numbered.columns if c != "slot"), (F.col("first") + numbered["slot"]["n"] - 1).cast("long").alias("slot"))
+    # The input row travels as one struct, so its columns cannot clash.
+    placed = docs.select(F.struct("*").alias("row"), shard_of(key, shards).alias("shard"), shard_of(key, shards + 1).alias("grown_shard"), part.alias("part"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("shard", "part").count()
+    first = sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # Joined before they are numbered, the rows are shuffled once for both.
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy(F.col("row")[key]))
+    slot = (F.col("first") + within - 1).cast("long").alias("slot")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "grown_shard", "slot")]
+    out = placed.join(first, ["shard", "part"]).select(*kept, "shard", "grown_shard", slot)
     out.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(out.schema).parquet(folder)
