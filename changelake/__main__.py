@@ -1,7 +1,7 @@
 """Command line for the scheduled jobs (run under spark-submit or locally).
 
     python -m changelake land     --messages ROOT | --bootstrap-servers HOSTS  --out DIR [--continuous]
-    python -m changelake refresh  --bronze DIR --out DIR
+    python -m changelake refresh  --bronze DIR --out DIR [--history]
     python -m changelake history  --raw ROOT --out DIR
     python -m changelake checks   --raw ROOT
 
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="load new bronze files, rebuild marts, run checks")
     refresh.add_argument("--bronze", required=True)
     refresh.add_argument("--out", required=True)
+    refresh.add_argument("--history", action="store_true", help="also update the Type-2 history from the loaded rows")
 
     hist = sub.add_parser("history", help="apply current state to the Type-2 history tables")
     hist.add_argument("--raw", required=True)
@@ -59,11 +60,11 @@ def main(argv: list[str] | None = None) -> int:
         landing.quarantine_counts(spark, paths.quarantine).show(truncate=False)
     elif args.command == "refresh":
         from changelake.streaming.loading import LoadPaths
-        from changelake.streaming.refresh import refresh_marts
+        from changelake.streaming.refresh import refresh_marts, run_cycle
 
         paths = LoadPaths(args.bronze, f"{args.out}/raw", f"{args.out}/quarantine", f"{args.out}/reports",
                           f"{args.out}/checkpoint")
-        _, report = refresh_marts(spark, paths, f"{args.out}/warehouse")
+        *_, report = (run_cycle if args.history else refresh_marts)(spark, paths, f"{args.out}/warehouse")
         report.show(truncate=False)
         if report.where("status = 'fail'").count():
             return 1

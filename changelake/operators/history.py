@@ -10,6 +10,7 @@ other row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -188,8 +189,11 @@ def scd2_apply_partitioned(
     """scd2_init / scd2_apply on the key-range partitioned history table
     ``name``.  Keys that open or close a version are found by comparing
     ``current`` with the open versions (key and valid_from only); only their
-    key ranges are re-read, re-applied and rewritten."""
-    cur = current.withColumn(BUCKET, key_range_bucket(key, width))
+    key ranges are re-read, re-applied and rewritten.  ``current`` may leave out
+    keys without a change, and is computed once, into a folder of its own."""
+    batch = f"{folder.rstrip('/')}/{name}/batch-{uuid.uuid4().hex}"
+    current.withColumn(BUCKET, key_range_bucket(key, width)).write.parquet(batch)
+    cur = spark.read.parquet(batch)
     if not spark.catalog.tableExists(name):
         return write_partitions(spark, name, scd2_init(cur, updated_at), folder, sort_by=key)
     history = spark.table(name)

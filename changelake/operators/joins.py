@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.functions.time import timestamp_to_epoch_ms
 from changelake.sources.tables import BUCKET, key_range_bucket, touched_partitions, write_partitions
 
 
@@ -21,7 +22,11 @@ def enrich_left(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str
     return facts.join(right, on, "left").select(*facts.columns, *columns)
 
 
-def high_water_mark(target: DataFrame, column: str, floor: str = "1900-01-01 00:00:00") -> Column:
+# The mark of a table without any time.
+EARLIEST = "1900-01-01 00:00:00"
+
+
+def high_water_mark(target: DataFrame, column: str, floor: str = EARLIEST) -> Column:
     """Scalar subquery: the largest non-null ``column`` of ``target``, or
     ``floor`` when there is none.  Evaluated once, with partial aggregation."""
     mark = target.agg(
@@ -30,11 +35,17 @@ def high_water_mark(target: DataFrame, column: str, floor: str = "1900-01-01 00:
     return mark.scalar()
 
 
-def filter_after_mark(df: DataFrame, column: str, mark: Column, lookback_ms: int | None = None) -> DataFrame:
-    """Rows whose ``column`` is strictly later than ``mark`` (minus an optional
-    lookback); null times never pass."""
-    bound = mark if not lookback_ms else F.timestamp_add("MILLISECOND", F.lit(-lookback_ms), mark)
-    return df.where(F.col(column) > bound)
+def high_water_mark_ms(target: DataFrame, column: str, lookback_ms: int | None = None) -> Column:
+    """:func:`high_water_mark` less ``lookback_ms`` in epoch milliseconds: one
+    value, so that a filter of stored change times by it reaches the scan."""
+    mark = F.coalesce(F.max(column), F.lit(EARLIEST).cast("timestamp_ntz"))
+    return target.agg((timestamp_to_epoch_ms(mark) - F.lit(lookback_ms or 0)).alias("mark")).scalar()
+
+
+def filter_after_mark(df: DataFrame, column: str, mark: Column) -> DataFrame:
+    """Rows whose ``column`` is strictly later than ``mark``; null times never
+    pass."""
+    return df.where(F.col(column) > mark)
 
 
 class RepeatedKeys(ValueError):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import full_name
-from changelake.operators.joins import enrich_left, filter_after_mark, high_water_mark
+from changelake.operators.joins import enrich_left, filter_after_mark, high_water_mark_ms
 from changelake.operators.latest import latest_per_key
 from changelake.plans.entities import ACCOUNT_COLUMNS, FACT_COLUMNS
 
@@ -46,8 +46,7 @@ def fact_increment(
     adds the customer from current accounts.
     """
     if target is not None:
-        mark = high_water_mark(target, "ingested_at")
-        events = filter_after_mark(events, "ingested_at", mark, lookback_ms)
+        events = filter_after_mark(events, "source_ts_ms", high_water_mark_ms(target, "ingested_at", lookback_ms))
     latest = latest_per_key(events, "transaction_id")
     return enrich_left(latest, accounts, "account_id", ["customer_id"])
 

@@ -29,6 +29,7 @@ from changelake.operators.joins import (
     enrich_left,
     filter_after_mark,
     high_water_mark,
+    high_water_mark_ms,
     merge_upsert,
     repeated_keys,
     upsert_partitioned,
@@ -308,7 +309,7 @@ def merge_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     target = upsert_partitioned(spark, name, _run1_fact(spark, root).select(*FACT_COLUMNS), "transaction_id", FACT_BUCKET_WIDTH, folder)
     raw = read_table(spark, root, "transactions_raw")
     events = transaction_events(raw.withColumn("image", canonical_json("after")))
-    source = filter_after_mark(events, "ingested_at", high_water_mark(target, "ingested_at"))
+    source = filter_after_mark(events, "source_ts_ms", high_water_mark_ms(target, "ingested_at"))
     rows = source.withColumn("customer_id", F.lit(None).cast("bigint")).select(*FACT_COLUMNS)
     try:
         upsert_partitioned(spark, name, rows, "transaction_id", FACT_BUCKET_WIDTH, folder)
@@ -349,7 +350,7 @@ def filter_after_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged events strictly newer than the run-1 fact's mark."""
     target = _run1_fact(spark, root)
     events = transaction_events(read_table(spark, root, "transactions_raw"))
-    kept = filter_after_mark(events, "ingested_at", high_water_mark(target, "ingested_at"))
+    kept = filter_after_mark(events, "source_ts_ms", high_water_mark_ms(target, "ingested_at"))
     return kept.select("seq", "transaction_id", "ingested_at")
 
 

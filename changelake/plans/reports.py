@@ -53,6 +53,12 @@ def once_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["table_name", "seq"])
 
 
+def image_digest(image: str):
+    """SHA-256 of an image as a JSON value: equal for equal images, and all
+    that a shuffle has to carry of them."""
+    return F.unhex(F.sha2(canonical_json(image), 256))
+
+
 def _sql_log() -> str:
     parts = []
     for e in ENTITIES:
@@ -136,7 +142,7 @@ def replayed_events_job(spark: SparkSession, root: str) -> DataFrame:
     )
     keyed = raw.select(
         image_field(parse_image("after"), "transaction_id", "bigint").alias("transaction_id"),
-        "source_ts_ms", canonical_json("after").alias("_image"), "seq",
+        "source_ts_ms", image_digest("after").alias("_image"), "seq",
     )
     return (
         keyed.groupBy("transaction_id", "source_ts_ms", "_image")
@@ -162,10 +168,11 @@ def _top(df: DataFrame, n: int, order: list) -> DataFrame:
 
 def key_churn_top_job(spark: SparkSession, root: str) -> DataFrame:
     """The twenty accounts with the most update events."""
-    raw = read_table(spark, root, "accounts_raw").where(F.col("op") == "u").dropDuplicates(["seq"])
+    raw = read_table(spark, root, "accounts_raw").where(F.col("op") == "u")
     counts = (
-        raw.select(image_field(parse_image("after"), "account_id", "bigint").alias("account_id"))
+        raw.select("seq", image_field(parse_image("after"), "account_id", "bigint").alias("account_id"))
         .where(F.col("account_id").isNotNull())
+        .distinct()
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("updates"))
     )
@@ -186,12 +193,10 @@ def mark_miss_report_job(spark: SparkSession, root: str) -> DataFrame:
     after the first run although their change time is not after the mark."""
     raw = read_table(spark, root, "transactions_raw").where(F.col("op") != "d")
     mark = raw.where(landed_by("ingested_at", FIRST_RUN_CUT_US)).agg(F.max("source_ts_ms")).scalar()
-    missed = raw.where(
-        landed_after("ingested_at", FIRST_RUN_CUT_US) & (F.col("source_ts_ms") <= mark)
-    ).dropDuplicates(["seq"])
+    missed = raw.where(landed_after("ingested_at", FIRST_RUN_CUT_US) & (F.col("source_ts_ms") <= mark))
     return missed.select(
         "seq", image_field(parse_image("after"), "transaction_id", "bigint").alias("transaction_id"), "source_ts_ms"
-    )
+    ).distinct()
 
 
 TIE_REPORT_SQL = " UNION ALL ".join(
@@ -217,7 +222,7 @@ def tie_report_job(spark: SparkSession, root: str) -> DataFrame:
         per_time = (
             raw.select(
                 image_field(parse_image("after"), e.key, "bigint").alias("entity_id"),
-                "source_ts_ms", "seq", canonical_json("after").alias("_image"),
+                "source_ts_ms", "seq", image_digest("after").alias("_image"),
             )
             .where(F.col("entity_id").isNotNull())
             .groupBy("entity_id", "source_ts_ms")
@@ -287,15 +292,12 @@ def field_change_counts_job(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         read_table(spark, root, "customers_raw")
         .where((F.col("op") == "u") & F.col("after").isNotNull() & F.col("before").isNotNull())
-        .dropDuplicates(["seq"])
-        .select(parse_image("after").alias("a"), parse_image("before").alias("b"))
-    )
-    counts = raw.agg(
-        *[
-            F.count_if(~_json_value(F.col("b"), c).eqNullSafe(_json_value(F.col("a"), c))).alias(c)
-            for c in CUSTOMERS.declared
-        ]
+        .select("seq", parse_image("after").alias("a"), parse_image("before").alias("b"))
     )
+    changed = raw.select(
+        "seq", *[(~_json_value(F.col("b"), c).eqNullSafe(_json_value(F.col("a"), c))).alias(c) for c in CUSTOMERS.declared]
+    ).distinct()
+    counts = changed.agg(*[F.count_if(c).alias(c) for c in CUSTOMERS.declared])
     pairs = ", ".join(f"'{c}', `{c}`" for c in CUSTOMERS.declared)
     return counts.selectExpr(f"stack({len(CUSTOMERS.declared)}, {pairs}) AS (column_name, changes)")
 
@@ -310,11 +312,12 @@ WHERE from_status IS NOT NULL AND to_status IS NOT NULL GROUP BY 1, 2
 
 def status_transition_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Transaction status transitions seen in update events."""
-    raw = read_table(spark, root, "transactions_raw").where(F.col("op") == "u").dropDuplicates(["seq"])
+    raw = read_table(spark, root, "transactions_raw").where(F.col("op") == "u")
     pairs = raw.select(
+        "seq",
         image_field(parse_image("before"), "status", "string").alias("from_status"),
         image_field(parse_image("after"), "status", "string").alias("to_status"),
-    ).where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
+    ).where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull()).distinct()
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
@@ -604,3 +607,54 @@ def deleted_but_current_job(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH t AS (
+  SELECT account_id, CAST(date_trunc('month', transaction_ts) AS DATE) AS month, count(*) AS transactions,
+         CAST(coalesce(sum(amount_exact) FILTER (WHERE amount_exact > 0), 0) AS DECIMAL(22,2)) AS money_in,
+         CAST(coalesce(-sum(amount_exact) FILTER (WHERE amount_exact < 0), 0) AS DECIMAL(22,2)) AS money_out
+  FROM ({CURRENT_TXN_EXACT_SQL})
+  WHERE status = 'COMPLETED' AND account_id IS NOT NULL AND transaction_ts IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT {q.field('after', 'account_id', 'BIGINT')} AS account_id, {q.field('after', 'balance', 'DOUBLE')} AS balance, source_ts_ms, seq
+      FROM accounts_raw WHERE op <> 'd' AND source_ts_ms IS NOT NULL)
+SELECT *,
+  (SELECT balance FROM b WHERE b.account_id = t.account_id AND epoch_ms(source_ts_ms) < t.month
+   ORDER BY source_ts_ms DESC, seq DESC LIMIT 1) AS opening_balance,
+  (SELECT balance FROM b WHERE b.account_id = t.account_id AND epoch_ms(source_ts_ms) < t.month + INTERVAL 1 MONTH
+   ORDER BY source_ts_ms DESC, seq DESC LIMIT 1) AS closing_balance
+FROM t
+"""
+
+
+def account_statements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement of every account with completed transactions: their
+    number, money in and out, and the balance before and after the month.
+
+    Transactions and balances are reduced to a row per account and month
+    before they meet, so a busy account's history is never in one task."""
+    txns = current_transactions(read_table(spark, root, "transactions_raw")).where(
+        (F.col("status") == "COMPLETED") & F.col("account_id").isNotNull() & F.col("transaction_ts").isNotNull()
+    )
+    amount = F.col("amount_exact")
+    total = lambda part: F.coalesce(F.sum(part), F.lit(0)).cast("decimal(22,2)")
+    moved = txns.groupBy("account_id", F.trunc("transaction_ts", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        total(F.when(amount > 0, amount)).alias("money_in"),
+        total(F.when(amount < 0, -amount)).alias("money_out"),
+    )
+    log = read_table(spark, root, "accounts_raw").where((F.col("op") != "d") & F.col("source_ts_ms").isNotNull())
+    balances = log.select(
+        image_field(parse_image("after"), "account_id", "bigint").alias("account_id"),
+        F.trunc(epoch_ms_to_timestamp("source_ts_ms"), "month").alias("month"),
+        F.struct("source_ts_ms", "seq", image_field(parse_image("after"), "balance", "double").alias("balance")).alias("state"),
+    ).where(F.col("account_id").isNotNull())
+    last = balances.groupBy("account_id", "month").agg(F.max("state").alias("state"))
+    months = Window.partitionBy("account_id").orderBy("month")
+    upto = lambda end: F.last("state", ignorenulls=True).over(months.rowsBetween(Window.unboundedPreceding, end))["balance"]
+    return (
+        moved.join(last, ["account_id", "month"], "full")
+        .withColumns({"opening_balance": upto(-1), "closing_balance": upto(0)})
+        .where(F.col("transactions").isNotNull())
+        .select("account_id", "month", "transactions", "money_in", "money_out", "opening_balance", "closing_balance")
+    )

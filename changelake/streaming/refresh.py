@@ -9,6 +9,9 @@ the result does not depend on how files were split into runs.  The fact is
 partitioned by transaction-id range and a refresh rewrites only the ranges
 it touches: those of new versions, and those of rows whose account now has
 a different customer (re-enriched so the fact matches a single full load).
+
+run_cycle adds the Type-2 history of customers and accounts, taken from the
+same loaded rows, and keeps the check report.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.operators.history import scd2_apply_partitioned
 from changelake.operators.joins import enrich_left, upsert_partitioned
 from changelake.operators.latest import latest_per_key
 from changelake.plans.entities import ACCOUNT_COLUMNS, ACCOUNTS, CUSTOMER_COLUMNS, CUSTOMERS, FACT_COLUMNS
+from changelake.plans.history import HISTORY_BUCKET_WIDTH
 from changelake.plans.marts import dim_accounts, dim_customers, stale_customer_rows
 from changelake.plans.models import FACT_BUCKET_WIDTH
 from changelake.plans.quality import mart_checks
 from changelake.plans.staging import current_state, transaction_events
-from changelake.sources.tables import publish, write_version
+from changelake.sources.tables import BUCKET, publish, write_version
 from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
 from changelake.workspace import run_concurrently
 
@@ -45,7 +50,7 @@ def load_order() -> list[Column]:
 
 
 def merged_batch(spark: SparkSession, progress: str) -> int:
-    """The last loaded batch that all marts hold; -1 before the first."""
+    """The last loaded batch noted in ``progress``; -1 before the first."""
     try:
         return spark.read.schema("batch long").parquet(progress).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
     except AnalysisException as error:
@@ -54,6 +59,13 @@ def merged_batch(spark: SparkSession, progress: str) -> int:
         return -1
 
 
+def note_merged(spark: SparkSession, progress: str, fresh: DataFrame) -> None:
+    """Note in ``progress`` the last batch of ``fresh``, if it has any."""
+    newest = fresh.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        spark.createDataFrame([(newest,)], "batch long").coalesce(1).write.mode("append").parquet(progress)
+
+
 def refresh_marts(
     spark: SparkSession,
     paths: LoadPaths,
@@ -65,11 +77,13 @@ def refresh_marts(
 
     The last merged batch is noted after all marts are written.  A refresh
     merges every loaded batch after it, so one that follows a crash takes up
-    what was loaded but not merged; merging a batch again changes nothing."""
+    what was loaded but not merged; merging a batch again changes nothing.  If
+    the catalog does not know the fact, every loaded batch is merged."""
     load_raw(spark, paths, max_files_per_trigger)
+    fact_name = f"{prefix}{FACT_TABLE}"
     progress = f"{warehouse}/{prefix}merged_batches"
-    fresh = raw_rows(spark, paths.raw, merged_batch(spark, progress))
-    newest = fresh.agg(F.max("batch_id")).first()[0]
+    merged = merged_batch(spark, progress)
+    fresh = raw_rows(spark, paths.raw, merged if spark.catalog.tableExists(fact_name) else -1)
 
     def current(entity, columns) -> DataFrame:
         """Merge this refresh's newest rows per key into the entity's state
@@ -87,7 +101,6 @@ def refresh_marts(
         lambda: _publish(spark, dim_accounts(current(ACCOUNTS, ACCOUNT_COLUMNS)), warehouse, f"{prefix}dim_accounts"),
     )
 
-    fact_name = f"{prefix}{FACT_TABLE}"
     cols = [*FACT_COLUMNS, "source_ts_ms", "path", "line_no"]
     latest = latest_per_key(
         transaction_events(fresh.where(F.col("table") == "transactions")), "_key", load_order()
@@ -98,12 +111,48 @@ def refresh_marts(
         stale = stale_customer_rows(spark.table(fact_name).select(*cols), dim_a)
         incoming = latest_per_key(incoming.unionByName(stale), "transaction_id", load_order())
     upsert_partitioned(spark, fact_name, incoming, "transaction_id", FACT_BUCKET_WIDTH, warehouse, load_order(), equal_replaces=True)
-    if newest is not None:
-        spark.createDataFrame([(newest,)], "batch long").coalesce(1).write.mode("append").parquet(progress)
+    note_merged(spark, progress, fresh)
     fact = spark.table(fact_name).select(*FACT_COLUMNS)
     report = mart_checks(spark, dim_c, dim_a, fact)
     return fact, report
 
 
+def update_history(spark: SparkSession, raw_root: str, warehouse: str, prefix: str = "") -> dict[str, DataFrame]:
+    """Bring ``<prefix>customers_snapshot`` and ``<prefix>accounts_snapshot``
+    up to date with the raw rows that the loader wrote below ``raw_root``.
+
+    Only batches not applied before are read: a key's newest change among them
+    opens a version if it is later than the version that is open, which is what
+    the newest change of all loaded rows would do.  Changes without a time or a
+    key open none.  A run that follows a crash applies its batches again, which
+    changes nothing."""
+    tables = {f"{prefix}{e.name}_snapshot": (e, columns) for e, columns in ((CUSTOMERS, CUSTOMER_COLUMNS), (ACCOUNTS, ACCOUNT_COLUMNS))}
+    progress = f"{warehouse}/{prefix}history_batches"
+    applied = merged_batch(spark, progress)
+    fresh = raw_rows(spark, raw_root, applied if all(map(spark.catalog.tableExists, tables)) else -1)
+
+    def apply(name: str) -> DataFrame:
+        entity, columns = tables[name]
+        timed = fresh.where((F.col("table") == entity.name) & F.col("source_ts_ms").isNotNull())
+        newest = current_state(timed, entity, order=load_order()).where(F.col("_key").isNotNull()).select(*columns)
+        return scd2_apply_partitioned(spark, name, newest, entity.key, "last_updated_at", HISTORY_BUCKET_WIDTH, warehouse).drop(BUCKET)
+
+    done = run_concurrently(*[lambda name=name: apply(name) for name in tables])
+    note_merged(spark, progress, fresh)
+    return {entity.name: history for (entity, _), history in zip(tables.values(), done, strict=True)}
+
+
+def run_cycle(
+    spark: SparkSession, paths: LoadPaths, warehouse: str, prefix: str = ""
+) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """All scheduled work in one warehouse: load new files, refresh the marts,
+    update the history, run the checks.  Returns the fact, the history tables
+    by entity and the check report, which is also kept as
+    ``<prefix>check_report``.  A cycle that stops is taken up by the next."""
+    fact, checks = refresh_marts(spark, paths, warehouse, prefix)
+    history = update_history(spark, paths.raw, warehouse, prefix)
+    return fact, history, _publish(spark, checks, warehouse, f"{prefix}check_report")
+
+
 def _publish(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return publish(spark, name, write_version(df, warehouse, name))

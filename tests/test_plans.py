@@ -49,3 +49,24 @@ def test_relationship_count_aggregates_child_keys_first(spark, sf):
     parent = spark.read.parquet(f"{sf}/account_rows.parquet")
     df = spark.range(1).select(count_orphans(child, "account_id", parent, "account_id").alias("n"))
     assert df.collect()[0].n >= 0
+
+
+def exchanged_columns(df: DataFrame) -> str:
+    """What every exchange of the plan gets."""
+    return "\n".join(part.split("\n\n")[0] for part in plan_text(df).split(") Exchange\n")[1:])
+
+
+def test_reports_shuffle_no_row_images(spark, sf):
+    for job in (
+        reports.key_churn_top_job, reports.field_change_counts_job, reports.status_transition_counts_job,
+        reports.tie_report_job, reports.replayed_events_job, reports.mark_miss_report_job,
+    ):
+        text = exchanged_columns(job(spark, sf))
+        assert "Input [" in text
+        assert "after#" not in text and "before#" not in text, job.__name__
+
+
+def test_mark_is_compared_with_the_stored_change_time(spark, sf):
+    text = plan_text(models.filter_after_mark_job(spark, sf))
+    scan = text.split("DataFilters:")[0]
+    assert "source_ts_ms" in scan.split("PushedFilters:")[1].split("\n")[0]

@@ -27,6 +27,7 @@ CASES = [
     (r.top_accounts_by_volume_job, r.TOP_ACCOUNTS_BY_VOLUME_SQL),
     (r.settlement_latency_by_day_job, r.SETTLEMENT_LATENCY_BY_DAY_SQL),
     (r.deleted_but_current_job, r.DELETED_BUT_CURRENT_SQL),
+    (r.account_statements_job, r.ACCOUNT_STATEMENTS_SQL),
 ]
 
 
