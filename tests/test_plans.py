@@ -68,5 +68,5 @@ def test_reports_shuffle_no_row_images(spark, sf):
 
 def test_mark_is_compared_with_the_stored_change_time(spark, sf):
     text = plan_text(models.filter_after_mark_job(spark, sf))
-    scan = text.split("DataFilters:")[0]
-    assert "source_ts_ms" in scan.split("PushedFilters:")[1].split("\n")[0]
+    scan = "\n".join(line for line in text.split("\n") if line.startswith("PushedFilters:"))
+    assert "GreaterThan(source_ts_ms," in scan
