@@ -4,6 +4,7 @@ Parquet and read again by the next.
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage
 before it kept and ``sf_dir`` the folder of the tables, and returns the
 documents it keeps with the columns they came with; the last returns tokens.
+Stages that run Python set the session's Arrow batch size to ``BATCH_ROWS``.
 """
 
 from __future__ import annotations
@@ -17,11 +18,20 @@ from changelake.llm import bpe, decontamination, jobs, languages, secret_scan, s
 from changelake.llm.storage import stored
 from changelake.workspace import read_table
 
+#: Rows that go to Python at a time.  Whole texts are long, and Spark holds each
+#: batch outside its heap: its default of 10,000 rows takes many times the room.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: null texts and those without a
     letter.  If no document names its language, nothing can be learnt, and
     every document goes."""
+    use_small_batches(spark)
     found = languages.identify(docs.withColumnRenamed("lang", "stated"), jobs.language_model(docs))
     return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumnRenamed("stated", "lang").select(docs.columns)
 
@@ -29,12 +39,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near duplicates the document with the smallest
     id.  Documents without an id stay."""
+    use_small_batches(spark)
     found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.SIMHASH_BITS)
     return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    use_small_batches(spark)
     found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
@@ -47,6 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, packed as unsigned 32-bit integers."""
+    use_small_batches(spark)
     encoded = bpe.encode(docs, jobs.vocabulary_path())
     return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
