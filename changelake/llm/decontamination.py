@@ -1,10 +1,9 @@
 """Find training documents that hold passages of benchmark items.
 
-One scan of the documents looks up word n-grams in a block of items and keeps,
-for each place where an item may occur, the words around it.  Over all those
-places the document frequency of each n-gram is counted; places that share
-only an item's common n-grams are dropped, and the others are aligned with the
-item, so that edited copies are found too.
+One scan of the documents looks up word n-grams in a block of items.  Each
+place that shares one is aligned with the item, so that edited copies are found
+too, however many other copies there are.  Only places whose words could not
+reach the limit in any order are passed over.
 """
 
 from __future__ import annotations
@@ -15,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.storage import stored
 
 WORD = re.compile(r"\w+")
-#: Where an item may occur in a document.
-PLACE = ("item_row", "item_id", "item_words", "seeds", "passage")
-PLACES = "array<struct<item_row:long,item_id:long,item_words:string,seeds:array<int>,passage:string>>"
+#: A copy of an item in a document.
+COPY = ("item_id", "similarity", "passage")
+COPIES = "array<struct<item_id:long,similarity:double,passage:string>>"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -33,18 +32,18 @@ def words_of(text: str | None) -> list[str]:
 class SeedIndex:
     """The word n-grams of a block of items."""
 
-    def __init__(self, items: list[tuple[int, int, str]], seed: int):
-        self.items = [(row, key, words_of(text)) for row, key, text in items]
+    def __init__(self, items: list[tuple[int, str]], seed: int):
+        self.items = [(key, words_of(text)) for key, text in items]
         self.ids: dict[str, int] = {}
         at = defaultdict(list)
-        for k, (_, _, words) in enumerate(self.items):
+        for k, (_, words) in enumerate(self.items):
             codes = np.array([self.ids.setdefault(w, len(self.ids)) for w in words], np.int64)
             width = min(seed, len(words))  # a shorter item is one n-gram
             for p, h in enumerate(self.hashes(codes, np.arange(len(words) - width + 1 if words else 0), width).tolist()):
                 at[h].append((k, p))
         self.at = dict(at)
         self.seeds = np.array(sorted(at), np.uint64)
-        self.widths = sorted({min(seed, len(w)) for _, _, w in self.items if w})
+        self.widths = sorted({min(seed, len(w)) for _, w in self.items if w})
 
     @staticmethod
     def hashes(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -54,8 +53,9 @@ class SeedIndex:
             value = value * np.uint64(0x9E3779B97F4A7C15) + codes[starts + k].astype(np.uint64) + np.uint64(1)
         return value ^ (value >> np.uint64(29))
 
-    def places(self, text: str | None) -> list[tuple]:
-        """Where items may occur in a text: values of ``PLACE``."""
+    def places(self, text: str | None) -> Iterator[tuple[int, list[str], list[str]]]:
+        """Where items may occur in a text: the item's key and words, and the
+        words of the passage."""
         words = words_of(text)
         codes = np.fromiter(map(self.ids.get, words, [-1] * len(words)), np.int64, len(words))
         hits = defaultdict(list)
@@ -68,9 +68,8 @@ class SeedIndex:
             for k in np.flatnonzero(self.seeds[spot] == value).tolist():
                 for item, p in self.at[int(value[k])]:
                     hits[item].append((int(starts[k]), p))
-        found = []
         for item, pairs in hits.items():
-            row, key, own = self.items[item]
+            key, own = self.items[item]
             pairs.sort()
             run = [pairs[0]]
             for pair in [*pairs[1:], None]:
@@ -79,12 +78,29 @@ class SeedIndex:
                     first, last = run[0], run[-1]
                     slack = len(own) // 4 + 1
                     a, b = max(0, first[0] - first[1] - slack), last[0] + len(own) - last[1] + slack
-                    found.append((row, key, " ".join(own), sorted({p for _, p in run}), " ".join(words[a:b])))
+                    yield key, own, words[a:b]
                     run = []
                 run.append(pair)
+
+    def copies(self, text: str | None, least: float) -> list[tuple[int, float, str]]:
+        """The copies of items in a text: values of ``COPY``."""
+        found = []
+        for key, own, passage in self.places(text):
+            if most_similar(own, passage) >= least and (score := similarity(own, passage)) >= least:
+                found.append((key, score, " ".join(passage)))
         return found
 
 
+def most_similar(item: list[str], passage: list[str]) -> float:
+    """What :func:`similarity` can reach at most, whatever the order of the
+    passage's words."""
+    there, value, best = set(passage), 0.0, 0.0
+    for word in item:
+        value = value + 1 if word in there else max(0.0, value - 0.5)
+        best = max(best, value)
+    return best / max(1, len(item))
+
+
 def similarity(item: list[str], passage: list[str]) -> float:
     """Smith-Waterman score of the best local alignment, as a share of the
     score of an exact copy: 1 for an equal word, -0.5 for a changed, added or
@@ -101,13 +117,13 @@ def similarity(item: list[str], passage: list[str]) -> float:
     return best / max(1, len(item))
 
 
-def blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int, int, str]]]:
+def blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[list[tuple[int, str]]]:
     """The distinct items in blocks of about ``block_words`` words, one block
     at a time on the driver."""
     block, size = [], 0
     rows = items.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).where("t is not null").distinct()
-    for n, (k, t) in enumerate(rows.toLocalIterator()):
-        block.append((n, k, t))
+    for k, t in rows.toLocalIterator():
+        block.append((k, t))
         size += len(words_of(t))
         if size >= block_words:
             yield block
@@ -116,14 +132,14 @@ def blocks(items: DataFrame, key: str, text: str, block_words: int) -> Iterator[
         yield block
 
 
-def find_places(docs: DataFrame, index: SeedIndex) -> DataFrame:
-    """``PLACE`` rows for the documents (doc, text)."""
+def copies_in(text: Column, index: SeedIndex, least: float) -> Column:
+    """The copies of the index's items in a text, as ``COPIES``."""
 
-    @F.pandas_udf(PLACES)
-    def places(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(PLACE, place, strict=True)) for place in index.places(t)] for t in texts], dtype=object)
+    @F.pandas_udf(COPIES)
+    def copies(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(COPY, copy, strict=True)) for copy in index.copies(t, least)] for t in texts], dtype=object)
 
-    return docs.select("doc", places("text").alias("places")).select("doc", F.inline("places"))
+    return copies(text)
 
 
 def contaminated(
@@ -140,22 +156,12 @@ def contaminated(
     match nothing; repeated rows give one result; no items, no rows."""
     found = []
     for block in blocks(items, item_key, item_text, block_words):
-        found.append(stored(find_places(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), SeedIndex(block, seed)), "benchmark_places"))
+        copies = docs.select(F.col(key).alias("doc"), copies_in(F.col(text), SeedIndex(block, seed), least).alias("copies"))
+        found.append(stored(copies.select("doc", F.inline("copies")), "benchmark_copies"))
     if not found:
         return docs.select(F.col(key), F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("similarity"), F.lit("").alias("passage")).where("false")
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    # A seed is rare if no more places hold it than hold the item's median seed.
-    counts = every.select("item_row", F.explode("seeds").alias("seed")).groupBy("item_row", "seed").count()
-    median = counts.groupBy("item_row").agg(F.sort_array(F.collect_list(F.struct("count", "seed"))).alias("seeds"))
-    rare = median.select("item_row", F.expr("transform(filter(seeds, s -> s.count <= seeds[int((size(seeds) - 1) / 2)].count), s -> s.seed)").alias("rare"))
-
-    @F.pandas_udf("double")
-    def aligned(own: pd.Series, passage: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a.split(" "), b.split(" ")) for a, b in zip(own, passage, strict=True)], dtype="float64")
-
-    seeded = every.join(rare, "item_row").where(F.arrays_overlap("seeds", "rare"))
-    scored = seeded.withColumn("similarity", aligned("item_words", "passage")).where(F.col("similarity") >= least)
-    best = scored.groupBy("doc", "item_id").agg(F.max(F.struct("similarity", "passage")).alias("best"))
+    best = every.groupBy("doc", "item_id").agg(F.max(F.struct("similarity", "passage")).alias("best"))
     return best.select(F.col("doc").alias(key), "item_id", "best.similarity", "best.passage")

@@ -119,6 +119,16 @@ def test_benchmark_copies(spark, docs, nothing):
     assert decontamination.contaminated(docs, items.limit(0)).count() == decontamination.contaminated(nothing, items).count() == 0
 
 
+def test_edited_copies_beside_full_ones(spark):
+    # The texts and their changes are made up for the test.
+    words = [f"w{k}" for k in range(40)]
+    edited = [" ".join(w if k % n else "changed" for k, w in enumerate(words)) for n in (5, 6, 7)]
+    texts = [" ".join(words), *edited, *[edited[0]] * 30]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.contaminated(held, items).collect()} == set(range(len(texts)))
+
+
 def test_secrets_and_mask(spark, docs, nothing):
     # All of these secrets are made up for the test.
     chance = random.Random(1)
