@@ -24,6 +24,8 @@ BASE = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 RANDOM = ("random", r"[A-Za-z0-9+/_=-]{16,}")
+#: Signs that join words as well as parts of secrets, and so never speak for a secret.
+JOINTS = "+/_=-"
 KINDS = [kind for kind, *_ in BASE] + [RANDOM[0]]
 CODES = 128
 MASK = "[secret]"
@@ -90,17 +92,21 @@ class SecretModel:
         for a in range(CODES):
             ordinary, secret = (c[a * CODES : (a + 1) * CODES] for c in counts)
             ratios += [math.log(s / sum(secret)) - math.log(o / sum(ordinary)) for s, o in zip(secret, ordinary, strict=True)]
-        return cls([max(-3.0, min(3.0, r)) for r in ratios], least)
+        joint = [chr(k) in JOINTS for k in range(CODES)]
+        return cls([max(-3.0, min(0.0 if joint[k // CODES] or joint[k % CODES] else 3.0, r)) for k, r in enumerate(ratios)], least)
 
     def score(self, string: Column) -> Column:
-        """The log-likelihood ratio of an ASCII string."""
+        """The log-likelihood ratio of the stretch of an ASCII string where it is
+        highest, so that ordinary words joined to a secret do not outweigh it."""
         table = F.split(F.lit(",".join(f"{r:.3f}" for r in self.ratios)), ",").cast("array<double>")
 
         def step(done: Column, letter: Column) -> Column:
             ratio = F.when(letter == "", 0.0).otherwise(F.get(table, done["last"] * CODES + F.ascii(letter)))
-            return F.struct((done["sum"] + ratio).alias("sum"), F.ascii(letter).alias("last"))
+            value = F.greatest(done["sum"] + ratio, F.lit(0.0))
+            return F.struct(value.alias("sum"), F.greatest(done["best"], value).alias("best"), F.ascii(letter).alias("last"))
 
-        return F.aggregate(F.split(string, ""), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("last")), step, lambda done: done["sum"])
+        first = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"), F.lit(0).alias("last"))
+        return F.aggregate(F.split(string, ""), first, step, lambda done: done["best"])
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:

@@ -150,6 +150,20 @@ def test_secrets_and_mask(spark, docs, nothing):
     assert secret_scan.find_secrets(nothing, model).count() == 0 and secret_scan.find_secrets(docs, model).count() == len(ODD) + 2
 
 
+def test_secrets_joined_to_ordinary_words(spark):
+    # All of these secrets are made up for the test.
+    chance = random.Random(2)
+    key = lambda n: "".join(chance.choice("abcdefghijkXYZKLMQR0123456789") for _ in range(n))
+    syllables = ["con", "fi", "gu", "ra", "tion", "ser", "vi", "ce", "no", "ti", "da", "ta", "ba", "se", "cre", "den", "tial"]
+    word = lambda: "".join(chance.choice(syllables) for _ in range(4))
+    ordinary = [f"{' '.join(word() for _ in range(40))} secret={key(30)}" for _ in range(100)]
+    model = secret_scan.SecretModel.fit(spark.createDataFrame([(t,) for t in ordinary], "text string"))
+    names = ["configuration_credential=", "service/notification/", "database/configuration/credential/"]
+    texts = [f"{name}{key(24)}" for name in names] + [f"{name}data" for name in names] + ["-" * 60, "a/b/c/d/e/f/g/h/i/j/k"]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {r.doc_id for r in found if r.secrets} == {0, 1, 2}
+
+
 def test_vectors_equal_brute_force(spark):
     chance = np.random.default_rng(0)
     base = chance.normal(size=(400, 16))
