@@ -67,10 +67,11 @@ class SecretModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", sample_rows: int = 4000, least: float = 12.0) -> SecretModel:
-        """Learn from about ``sample_rows`` texts, chosen by their hash: the
-        secrets of the fixed patterns against the other words of eight
-        characters or more.  ``least`` is the log-likelihood ratio of a secret.
-        Without examples of either the model finds nothing."""
+        """Learn from up to ``sample_rows`` secrets of the fixed patterns, drawn
+        from all texts however rare they are, against the other words of eight
+        characters or more in about ``sample_rows`` texts; both are chosen by
+        their hash.  ``least`` is the log-likelihood ratio of a secret.  If no
+        text holds an example of either, the model finds nothing."""
         share = min(1.0, sample_rows / max(1, docs.count()))
         sample = docs.where(F.pmod(F.xxhash64(text), F.lit(HASH_RANGE)) < int(share * HASH_RANGE)).select(F.col(text).alias("text"))
         secrets = F.concat(*(F.filter(matches(F.col("text"), p, g), lambda s, n=n: F.length(s) >= n) for _, p, g, n in BASE))
@@ -78,7 +79,8 @@ class SecretModel:
         for _, pattern, _, _ in BASE:
             rest = F.regexp_replace(rest, pattern, " ")
         words = matches(rest, "[A-Za-z0-9_-]{8,}")
-        strings = sample.select(F.lit(1).alias("secret"), F.explode(secrets).alias("s")).union(sample.select(F.lit(0), F.explode(words))).distinct()
+        examples = docs.select(F.col(text).alias("text")).select(F.explode(secrets).alias("s")).distinct().orderBy(F.xxhash64("s"), "s").limit(sample_rows)
+        strings = examples.select(F.lit(1).alias("secret"), "s").union(sample.select(F.lit(0), F.explode(words)).distinct())
         pair = lambda c, i: F.struct(F.when(i == 0, 0).otherwise(F.ascii(F.get("letters", i - 1))).alias("a"), F.ascii(c).alias("b"))
         steps = strings.withColumn("letters", F.split("s", "")).select("secret", F.explode(F.transform("letters", pair)).alias("step"))
         counts = [[1.0] * CODES * CODES for _ in range(2)]

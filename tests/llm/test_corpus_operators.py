@@ -164,6 +164,18 @@ def test_secrets_joined_to_ordinary_words(spark):
     assert {r.doc_id for r in found if r.secrets} == {0, 1, 2}
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    # The secrets are made up for the test.
+    chance = random.Random(3)
+    key = lambda: "".join(chance.choice("abcdefghijkXYZKLMQR0123456789") for _ in range(30))
+    texts = [f"ordinary sentences numbered {k} without anything confidential" for k in range(20_000)]
+    texts[::200] = [f"password={key()}" for _ in range(100)]
+    held = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = secret_scan.SecretModel.fit(held, sample_rows=100)
+    few = spark.createDataFrame([(f"see {key()} here",), ("extraordinarysentences",)], "text string")
+    assert [len(r.secrets) for r in secret_scan.find_secrets(few, model).collect()] == [1, 0]
+
+
 def test_vectors_equal_brute_force(spark):
     chance = np.random.default_rng(0)
     base = chance.normal(size=(400, 16))
