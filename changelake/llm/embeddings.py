@@ -1,9 +1,9 @@
 """Near-duplicate vectors through an inverted multi-index.
 
 Two codebooks, one for each half of the vectors, span a grid of cells.  Each
-vector lives in the cell of its nearest codewords and visits the cells around
-it, nearest first, until the chance that a near duplicate lives further off is
-below a target; all that meet in a cell are compared exactly.
+vector lives in the cell of its nearest codewords and visits every cell that a
+near duplicate of it could live in; all that meet in a cell are compared
+exactly, so no pair is missed.
 """
 
 from __future__ import annotations
@@ -42,10 +42,9 @@ class MultiIndex:
     reach: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, codewords: int, least: float, recall: float, steps: int = 8) -> MultiIndex:
-        """K-means on unit vectors.  Vectors with cosine ``least`` are at most
-        ``far`` apart; in the direction from one codeword to another that is a
-        normal deviate of far / sqrt(dimensions), which gives the reach."""
+    def fit(cls, sample: np.ndarray, codewords: int, least: float, steps: int = 8) -> MultiIndex:
+        """K-means on unit vectors.  The reach is how far apart vectors with
+        cosine ``least`` are, with room for rounding."""
         chance, books = np.random.default_rng(0), []
         for half in np.array_split(sample, 2, axis=1):
             book = half[chance.choice(len(half), min(codewords, len(half)), replace=False)]
@@ -55,8 +54,7 @@ class MultiIndex:
                 np.add.at(sums, nearest, half)
                 book = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], book)
             books.append(book)
-        far = math.sqrt(max(0.0, 2 - 2 * least))
-        return cls((books[0], books[1]), min(far, far / math.sqrt(sample.shape[1]) * math.sqrt(-2 * math.log(1 - recall))))
+        return cls((books[0], books[1]), math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6)
 
     def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         """The home cell of each vector, and the cells it visits: those within
@@ -107,7 +105,7 @@ def links_within(rows: pd.DataFrame, least: float) -> pd.DataFrame:
 
 def near_vectors(
     vectors: DataFrame, least: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    recall: float = 0.9999, sample_rows: int = 20_000, cell_rows: int = 2000,
+    sample_rows: int = 20_000, cell_rows: int = 2000,
 ) -> DataFrame:
     """(``key``, n_links, component_id) for every row: how many other vectors
     of the same label and length have a cosine of ``least`` or more with it,
@@ -129,7 +127,7 @@ def near_vectors(
     sample = once.where(F.pmod(F.xxhash64("id"), F.lit(HASH_RANGE)) <= int(share * HASH_RANGE)).select("vector").toPandas()["vector"]
     found = None
     if len(sample):
-        index = MultiIndex.fit(unit(sample), min(256, max(8, math.ceil(math.sqrt(number / cell_rows)))), least, recall)
+        index = MultiIndex.fit(unit(sample), min(256, max(8, math.ceil(math.sqrt(number / cell_rows)))), least)
         size = sum(book.shape[1] for book in index.halves)
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -194,6 +194,19 @@ def test_vectors_equal_brute_force(spark):
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_uneven_vectors_meet_all_their_neighbours():
+    chance = np.random.default_rng(0)
+    spread = np.exp(-np.arange(384) / 4.0)
+    base = chance.normal(size=(4000, 384)) * spread
+    near = base + chance.normal(size=base.shape) * spread * 0.12
+    base, near = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (base, near))
+    linked = (base * near).sum(axis=1) >= 0.98
+    index = embeddings.MultiIndex.fit(base, 16, 0.98)
+    (home, visits), (other, back) = index.cells(base[linked]), index.cells(near[linked])
+    assert linked.sum() > 1000 and (home != other).sum() > 100
+    assert all(a == b or b in v or a in w for a, v, b, w in zip(home, visits, other, back, strict=True))
+
+
 def test_shards(spark, docs, nothing):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     written = sharding.write_shards(many, run_folder(spark, "shards"), 8, part_rows=50).toPandas()
