@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.llm.storage import weights_of
+
 #: Groups of bytes whose share in a text is a feature.
 GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#$%&*+=^~@", b"|<>{}[]\\/_", b" ", b"\n\t\r")
 GROUP_OF = np.array([[b in group for group in GROUPS] for b in range(256)], float)
@@ -49,7 +51,8 @@ class Ranking:
     def fit(cls, sample: pd.DataFrame, pairs: int = 20_000, steps: int = 400) -> Ranking:
         """Learn from rows of (text, label), 1 for good: ``pairs`` pairs of a
         good and a bad text.  The threshold is the quantile of the sample's
-        scores that leaves below it the share of texts that are bad."""
+        scores that leaves below it the share of texts that are bad, each text
+        counted by its ``weight`` if there is one."""
         size = len(features(""))
         if not len(sample):
             return cls(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
@@ -65,7 +68,13 @@ class Ranking:
                 doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
                 speed = 0.9 * speed + 0.1 * (doubt @ difference / pairs - 1e-3 * weights)
                 weights = weights + speed
-        return cls(mean, scale, weights, float(np.quantile(x @ weights, len(bad) / len(label), method="midpoint")) if len(bad) < len(label) else math.inf)
+        if not len(good):
+            return cls(mean, scale, weights, math.inf)
+        value, stands = x @ weights, weights_of(sample)
+        order = np.argsort(value, kind="stable")
+        value, below = value[order], np.cumsum(stands[order])
+        cut = int(np.searchsorted(below, stands[bad].sum() * (1 - 1e-9))) if len(bad) else 0
+        return cls(mean, scale, weights, float(value[cut] + value[min(cut + 1, len(value) - 1)]) / 2 if len(bad) else float(value[0]))
 
     def score(self, text: str) -> float:
         """0 to 1; ``GOOD`` at the threshold."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +22,44 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(rows: DataFrame, key: str, text: str, label: str, size: int, max_chars: int) -> pd.DataFrame:
-    """About ``size`` rows that have a text and a label, as (text, label) on
-    the driver, to fit a classifier on.
-
-    Rows are chosen by a hash of ``key``, so a rerun fits the same model.
-    Texts over ``max_chars`` characters are left to the rows that are scored:
-    the sample holds at most about ``size * max_chars`` characters whatever
-    the size of the corpus."""
-    usable = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    share = min(1.0, size / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < int(share * HASH_RANGE))
-    fitting = chosen.where(F.length(text) <= max_chars)
-    frame = fitting.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).toPandas()
+    """About ``size`` rows that have a text and a label, as (text, label,
+    weight) on the driver, to fit a classifier on.
+
+    Every label gets the same number of rows, or all it has if those are
+    fewer, so that rare labels are learnt from a corpus of any size; ``weight``
+    is the number of rows that each row stands for.  Rows are chosen by a hash
+    of ``key``, so a rerun fits the same model.  Texts over ``max_chars``
+    characters are left to the rows that are scored: the sample holds at most
+    about ``size * max_chars`` characters whatever the size of the corpus."""
+    usable = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull() & (F.length(text) <= max_chars))
+    counts = {row["label"]: row["count"] for row in usable.groupBy(F.col(label).alias("label")).count().collect()}
+    each = quota(list(counts.values()), size)
+    kind = usable.schema[label].dataType
+    limits = [x for name, n in counts.items() if n > each for x in (F.lit(name).cast(kind), F.lit(int(each / n * HASH_RANGE)))]
+    limit = F.coalesce(F.create_map(*limits)[F.col(label)], F.lit(HASH_RANGE)) if limits else F.lit(HASH_RANGE)
+    chosen = usable.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < limit)
+    frame = chosen.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).toPandas()
+    frame["weight"] = frame["label"].map(counts).astype("float64") / frame.groupby("label")["label"].transform("size")
     return frame.sort_values(["key", "text"]).drop(columns="key").reset_index(drop=True)
 
 
+def quota(counts: list[int], size: int) -> int:
+    """The most rows that each label can give for ``size`` rows in all, when
+    some have fewer; at least one."""
+    left = size
+    for k, n in enumerate(sorted(counts)):
+        each = left // (len(counts) - k)
+        if n > each:
+            return max(1, each)
+        left -= n
+    return max(counts, default=1)
+
+
+def weights_of(sample: pd.DataFrame) -> np.ndarray:
+    """How many rows each row of a sample stands for; one if it does not say."""
+    return sample["weight"].to_numpy() if "weight" in sample else np.ones(len(sample))
+
+
 def in_fold(key: str, folds: int, fold: int):
     """Whether a row belongs to one of ``folds`` parts, by its key alone."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.llm.storage import weights_of
+
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("авеикмнорстухіјѕԁɡαβεικνορτυχ", "abeukmhopctyxijsdgabeikvoptux", strict=True))
 #: Signs written for letters.
@@ -95,19 +97,20 @@ class Lexicon:
             if n >= 3 and not phrases[1][word, after] and any(f" {word[:k]}" in weights for k in range(SHORTEST, len(word) + 1)):
                 weights[f" {word} {after} "] = 0.0
         lexicon = cls(weights)
-        lexicon.calibrate(np.array([lexicon.density(t) for t in sample["text"]]), sample["label"].to_numpy())
+        lexicon.calibrate(np.array([lexicon.density(t) for t in sample["text"]]), sample["label"].to_numpy(), weights_of(sample))
         return lexicon
 
-    def calibrate(self, density: np.ndarray, label: np.ndarray) -> None:
-        """Put score 0.5 where fewest labelled texts are on the wrong side."""
+    def calibrate(self, density: np.ndarray, label: np.ndarray, weight: np.ndarray) -> None:
+        """Put score 0.5 where the labelled texts on the wrong side have the
+        least weight."""
         if not label.any() or label.all():
             self.slope, self.offset = 0.0, 30.0 if label.any() else -30.0
             return
         order = np.argsort(density, kind="stable")
-        value, toxic = density[order], label[order]
-        wrong = np.cumsum(toxic) + (1 - toxic).sum() - np.cumsum(1 - toxic)  # if the cut is after each
+        value, toxic, clean = density[order], (label * weight)[order], ((1 - label) * weight)[order]
+        wrong = np.cumsum(toxic) + clean.sum() - np.cumsum(clean)  # if the cut is after each
         between = np.append(value[1:] > value[:-1], False)
-        cut = int(np.where(between, wrong, len(label) + 1).argmin()) if between.any() else 0
+        cut = int(np.where(between, wrong, math.inf).argmin()) if between.any() else 0
         self.slope = 3.0
         self.offset = -self.slope * float(value[cut] + value[min(cut + 1, len(value) - 1)]) / 2
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from changelake.llm import bpe, decontamination, embeddings, languages, main_text, quality, secret_scan, sharding, simhash, toxicity
 from changelake.llm.components import connected_components
+from changelake.llm.storage import labelled_sample
 from changelake.workspace import run_folder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -106,6 +107,14 @@ def test_languages_and_mixtures(docs, nothing):
     assert languages.identify(nothing, languages.LanguageModel.fit(pd.DataFrame({"text": [], "label": []}))).count() == 0
 
 
+def test_rare_labels_are_sampled(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 4000 = 0, 'rare', if(id % 2 = 0, 'a', 'b')) as lang")
+    sample = labelled_sample(rows, "doc_id", "text", "lang", 200, 100)
+    assert (sample["label"] == "rare").sum() == 5 and 120 < len(sample) < 300
+    assert sample.groupby("label")["weight"].sum().round().to_dict() == {"a": 9995, "b": 10_000, "rare": 5}
+    assert labelled_sample(rows.limit(0), "doc_id", "text", "lang", 200, 100).empty
+
+
 def test_benchmark_copies(spark, docs, nothing):
     words = [f"w{k}" for k in range(400)]
     item, other = " ".join(words[:40]), " ".join(words[100:140])
