@@ -142,6 +142,20 @@ def copies_in(text: Column, index: SeedIndex, least: float) -> Column:
     return copies(text)
 
 
+def uncontaminated(
+    docs: DataFrame, items: DataFrame, seed: int = 4, least: float = 0.5, text: str = "text",
+    item_key: str = "item_id", item_text: str = "text", block_words: int = 500_000,
+) -> DataFrame:
+    """The rows of ``docs`` that hold no copy of a benchmark item, as
+    :func:`contaminated` finds them.  Each row is judged by its text alone, so
+    keys may be null or repeated."""
+    kept = docs
+    for n, block in enumerate(blocks(items, item_key, item_text, block_words)):
+        rows = stored(kept, "uncontaminated") if n else kept  # one block's index at a time on the workers
+        kept = rows.where(F.size(copies_in(F.col(text), SeedIndex(block, seed), least)) == 0)
+    return kept
+
+
 def contaminated(
     docs: DataFrame, items: DataFrame, seed: int = 4, least: float = 0.5, key: str = "doc_id", text: str = "text",
     item_key: str = "item_id", item_text: str = "text", block_words: int = 500_000,

@@ -37,18 +37,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest
-    id.  Documents without an id stay."""
+    """Keep one row of each group of near duplicates: the one with the smallest
+    id, or any if several have it or none has an id."""
     use_small_batches(spark)
-    found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.SIMHASH_BITS)
-    return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be null or repeated; row numbers must be written to stay the same.
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number").alias("row"), "text")
+    found = simhash.near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.SIMHASH_BITS, key="row")
+    repeated = found.where("row.row_number != component_id.row_number").select("row.row_number")
+    return rows.join(repeated, "row_number", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     use_small_batches(spark)
-    found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.uncontaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
