@@ -28,11 +28,13 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts and those without a
-    letter.  If no document names its language, nothing can be learnt, and
-    every document goes."""
+    """Drop documents in no language: null texts and those without a letter,
+    also if no document names its language and so none can be learnt."""
     use_small_batches(spark)
-    found = languages.identify(docs.withColumnRenamed("lang", "stated"), jobs.language_model(docs))
+    model = jobs.language_model(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs.withColumnRenamed("lang", "stated"), model)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumnRenamed("stated", "lang").select(docs.columns)
 
 

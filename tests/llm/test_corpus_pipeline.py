@@ -25,3 +25,8 @@ def test_contaminated_documents_with_missing_and_repeated_ids(spark, scratch):
     docs = table(spark, [(None, item), (None, other), (1, item), (1, other), (2, None)])
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, other), (1, other), (2, "")]
+
+
+def test_documents_stay_when_none_names_its_language(spark, scratch):
+    docs = table(spark, [(1, "plain words"), (2, "日本語"), (3, "123 !"), (4, ""), (5, None)])
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, scratch).collect()} == {1, 2}
