@@ -31,8 +31,9 @@ SHORTEST, LONGEST = 3, 12
 
 
 def fold(text: str) -> str:
-    """Lower-case words, each after one space or more."""
-    return f" {text.lower().translate(FOLD)} "
+    """Lower-case words with a space on either side: two between words, as a
+    match that ends with a word's space must leave one to the next word."""
+    return "".join(f" {word} " for word in text.lower().translate(FOLD).split())
 
 
 class Lexicon:
@@ -95,7 +96,7 @@ class Lexicon:
                 weights[f" {term}"] = weight
         for (word, after), n in phrases[0].items():
             if n >= 3 and not phrases[1][word, after] and any(f" {word[:k]}" in weights for k in range(SHORTEST, len(word) + 1)):
-                weights[f" {word} {after} "] = 0.0
+                weights[fold(f"{word} {after}")] = 0.0
         lexicon = cls(weights)
         lexicon.calibrate(np.array([lexicon.density(t) for t in sample["text"]]), sample["label"].to_numpy(), weights_of(sample))
         return lexicon

@@ -250,6 +250,7 @@ def test_toxicity_lexicon(docs, nothing):
     lexicon = toxicity.Lexicon.fit(pd.DataFrame({"text": clean + toxic, "label": [0] * 120 + [1] * 60}))
     line = " ".join(words)
     assert all(lexicon.score(f"{line} {t} {line}") >= 0.5 for t in ("idiot", "1d10t", "іdiоt", "IDIOT!"))
+    assert lexicon.score(f"{line} trash can idiot {line}") >= 0.5
     assert lexicon.score(f"{line} trash can {line}") < 0.5 and lexicon.score(line) < 0.5
     assert toxicity.score_toxicity(docs, lexicon).where("score < 0.5").count() == len(ODD) + 2
     assert toxicity.score_toxicity(nothing, toxicity.Lexicon.fit(pd.DataFrame({"text": [], "label": []}))).count() == 0
