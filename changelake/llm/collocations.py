@@ -9,6 +9,7 @@ shows whether two phrases share a fingerprint.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ BREAK = b"\xff"  # never part of a UTF-8 text
 CLEAN = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 UNKNOWN = "und"
 #: Characters of text that are counted together before anything is shuffled.
-CHUNK_CHARS = 1 << 24
+CHUNK_CHARS = 1 << 23
 BASE = 0x9E3779B97F4A7C15
 #: The score of a cut; the products pass 64 bits.
 SCORE = (
@@ -77,28 +78,32 @@ def count_runs(seed: int, buckets: int):
     The counts leave as one row for each of ``buckets``, with arrays that are
     ordered by document: they take half the room of single rows."""
 
-    def counted(keys: list[int], runs: list[np.ndarray]) -> pd.DataFrame:
-        holders = np.repeat(np.array(keys, np.int64), [len(r) for r in runs])
+    def counted(keys: list[int], runs: list[np.ndarray], words: Counter) -> pd.DataFrame:
+        ends = np.cumsum([len(r) for r in runs])
         value, first, count = np.unique(np.concatenate(runs), return_index=True, return_counts=True)
+        first = np.searchsorted(ends, first, side="right")  # the first text that has it
+        value = np.append(value, np.fromiter(words.keys(), np.int64, len(words)))
+        count, first = np.append(count, list(words.values())).astype(np.int64), np.append(first, np.zeros(len(words), np.int64))
         bucket = (value >> 2) % buckets
         order = np.lexsort((first, bucket))
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
         split = lambda column: np.split(column[order], cuts) if len(order) else []
-        return pd.DataFrame({"bucket": [int(b[0]) for b in split(bucket)], "runs": split(value), "docs": split(holders[first]), "counts": split(count)})
+        return pd.DataFrame({"bucket": [int(b[0]) for b in split(bucket)], "runs": split(value), "docs": split(np.array(keys, np.int64)[first]), "counts": split(count)})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, keys, found, held = Fingerprints(seed), [], [], 0
+        names, keys, found, words, held = Fingerprints(seed), [], [], Counter(), 0
         for batch in batches:
             for key, code, text in zip(batch["key"], batch["code"], batch["text"], strict=True):
                 runs = [values for _, values in names.runs(words_of(text), code)]
                 keys.append(key)
-                found.append(np.concatenate([*runs, np.full(len(runs[0]), code & ~3)]))
+                found.append(np.concatenate(runs))
+                words[code & ~3] += len(runs[0])
                 held += len(text or "")
                 if held >= CHUNK_CHARS:
-                    yield counted(keys, found)
-                    names, keys, found, held = Fingerprints(seed), [], [], 0
+                    yield counted(keys, found, words)
+                    names, keys, found, words, held = Fingerprints(seed), [], [], Counter(), 0
         if keys:
-            yield counted(keys, found)
+            yield counted(keys, found, words)
 
     return count
 

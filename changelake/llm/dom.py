@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:["'][^>]*+)?(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:id|class|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that begin and end a block of text.
@@ -16,6 +17,8 @@ BLOCKS = frozenset(
     " header hgroup hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is not shown as text.
 UNSEEN = {t: re.compile(rf"</{t}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I) for t in "script style title textarea noscript template iframe svg math object audio video canvas".split()}
+#: Of these, the ones that a slash closes at once, unless it ends an unquoted value.
+FOREIGN, CLOSED = frozenset({"svg", "math"}), re.compile(r"(?<!=)(?:^|[\s\"'/]|(?:^|\s)[^\s=\"']+)/\Z")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What a start tag ends if it is open, and the elements beyond which it does not look.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
@@ -42,6 +45,7 @@ def read_page(html: str) -> Page:
     paragraph, an unknown end tag is ignored, and everything ends with the
     page."""
     page, stack, pieces, links, at = Page(), [0], [], 0, 0
+    opened = Counter()  # elements on the stack by name: most searches find nothing to close
 
     def flush() -> None:
         nonlocal pieces
@@ -51,8 +55,11 @@ def read_page(html: str) -> Page:
         pieces = []
 
     def close(names: set[str], beyond: frozenset[str] | set[str] = frozenset()) -> None:
+        if not any(opened[name] for name in names):
+            return
         for k in range(len(stack) - 1, 0, -1):
             if page.tag[stack[k]] in names:
+                opened.subtract(page.tag[j] for j in stack[k:])
                 del stack[k:]
                 return
             if page.tag[stack[k]] in beyond:
@@ -88,7 +95,8 @@ def read_page(html: str) -> Page:
                 counts.append(0)
             if name not in VOID:
                 stack.append(len(page.tag) - 1)
-        elif not found[1] and name in UNSEEN:
+                opened[name] += 1
+        elif not found[1] and name in UNSEEN and not (name in FOREIGN and CLOSED.search(found[3])):
             end = UNSEEN[name].search(html, at)
             at = end.end() if end else len(html)
         elif name == "br":

@@ -21,24 +21,31 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def labelled_sample(rows: DataFrame, key: str, text: str, label: str, size: int, max_chars: int) -> pd.DataFrame:
+def labelled_sample(rows: DataFrame, key: str, text: str, label: str, size: int, max_chars: int, labels: DataFrame | None = None) -> pd.DataFrame:
     """About ``size`` rows that have a text and a label, as (text, label,
-    weight) on the driver, to fit a classifier on.
+    weight) on the driver, to fit a classifier on.  ``labels`` holds the labels
+    by ``key`` if ``rows`` does not.
 
     Every label gets the same number of rows, or all it has if those are
     fewer, so that rare labels are learnt from a corpus of any size; ``weight``
     is the number of rows that each row stands for.  Rows are chosen by a hash
-    of ``key``, so a rerun fits the same model.  Texts over ``max_chars``
+    of ``key`` before any text is moved, so a rerun fits the same model; rows
+    with the same key and label give one text.  Texts over ``max_chars``
     characters are left to the rows that are scored: the sample holds at most
     about ``size * max_chars`` characters whatever the size of the corpus."""
-    usable = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull() & (F.length(text) <= max_chars))
-    counts = {row["label"]: row["count"] for row in usable.groupBy(F.col(label).alias("label")).count().collect()}
+    known = [F.col(label).alias("label")] if labels is None else []
+    short = rows.where(F.length(text) <= max_chars).select(F.col(key).alias("key"), F.col(text).alias("text"), *known)
+    keyed = short.drop("text") if labels is None else short.select("key").join(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key")
+    usable = stored(keyed.where(F.col("key").isNotNull() & F.col("label").isNotNull()), "labelled_keys")
+    counts = {row["label"]: row["count"] for row in usable.groupBy("label").count().collect()}
     each = quota(list(counts.values()), size)
-    kind = usable.schema[label].dataType
+    kind = usable.schema["label"].dataType
     limits = [x for name, n in counts.items() if n > each for x in (F.lit(name).cast(kind), F.lit(int(each / n * HASH_RANGE)))]
-    limit = F.coalesce(F.create_map(*limits)[F.col(label)], F.lit(HASH_RANGE)) if limits else F.lit(HASH_RANGE)
-    chosen = usable.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < limit)
-    frame = chosen.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).toPandas()
+    limit = F.coalesce(F.create_map(*limits)[F.col("label")], F.lit(HASH_RANGE)) if limits else F.lit(HASH_RANGE)
+    chosen = usable.where(F.pmod(F.xxhash64("key"), F.lit(HASH_RANGE)) < limit).distinct()
+    # About ``size`` keys, so they can go to every task.
+    drawn = short.join(F.broadcast(chosen), list(chosen.columns))
+    frame = drawn.groupBy("key", "label").agg(F.min("text").alias("text")).select("key", "text", "label").toPandas()
     frame["weight"] = frame["label"].map(counts).astype("float64") / frame.groupby("label")["label"].transform("size")
     return frame.sort_values(["key", "text"]).drop(columns="key").reset_index(drop=True)
 

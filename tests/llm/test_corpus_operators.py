@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from changelake.llm import bpe, decontamination, embeddings, languages, main_text, quality, secret_scan, sharding, simhash, toxicity
 from changelake.llm.components import connected_components
+from changelake.llm.dom import read_page
 from changelake.llm.storage import labelled_sample
 from changelake.workspace import run_folder
 
@@ -271,3 +273,27 @@ def test_main_text(spark):
         "Title & more", "First bold words of a text that goes on for a while, with commas, and a break.",
         "Second paragraph, not closed, which is also a longer one.", "Last one of the text, again with several words in it."]
     assert found[2] == found[3] == "" and found[4] == "plain text"
+
+
+@pytest.mark.parametrize(("html", "blocks"), [
+    ("a<svg/>b<p>c", ["ab", "c"]), ('a<svg viewBox="0 0"/>b', ["ab"]), ("a<svg w=1/>b</svg>c", ["ac"]), ("a<script/>b</script>c", ["ac"]),
+    ("<a title=it's>two</a> three's", ["two three's"]), ("<a x = \"1>2\" y='>'>t", ["t"]), ('<a b="never closed>rest', ["rest"])])
+def test_markup_that_browsers_show(html, blocks):
+    assert [text for _, text in read_page(html).blocks] == blocks
+
+
+def test_time_for_deep_pages_grows_with_their_length():
+    begin = time.perf_counter()
+    for html in ("<div>" * 20_000, "<p><td>" * 20_000, "<li><div>" * 10_000, "<a b='x'>" * 20_001):
+        page = read_page(f"{html}text")
+        main_text.features(page)
+        assert page.blocks == [(len(page.tag) - 1, "text")]
+    assert time.perf_counter() - begin < 10
+
+
+def test_labels_from_their_own_table(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text", "id as label").union(spark.sql("select 1L, 'again', 0L from range(500)"))
+    labels = spark.range(1000).selectExpr("id as doc_id", "if(id % 100 = 0, 1, 0) as toxic", "'clashes' as text")
+    sample = labelled_sample(docs, "doc_id", "text", "toxic", 100, 100, labels)
+    assert sample["label"].sum() == 10 and 60 < len(sample) < 160 and not sample["text"].duplicated().any()
+    assert labelled_sample(docs, "doc_id", "text", "toxic", 100, 100, labels.limit(0)).empty
