@@ -27,7 +27,7 @@ BREAK = b"\xff"  # never part of a UTF-8 text
 CLEAN = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 UNKNOWN = "und"
 #: Characters of text that are counted together before anything is shuffled.
-CHUNK_CHARS = 1 << 23
+CHUNK_CHARS = 1 << 22
 BASE = 0x9E3779B97F4A7C15
 #: The score of a cut; the products pass 64 bits.
 SCORE = (
@@ -136,9 +136,9 @@ def frequent_phrases(docs: DataFrame, least: int, seed: int) -> tuple[DataFrame,
     languages included, and (run, lang, phrase, lefts, rights) of those of two
     or three words, once for each text that was found under the fingerprint."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInPandas(count_runs(seed, 16 * partitions), "bucket long, runs array<long>, docs array<long>, counts array<long>")
-    # Grouped by bucket first, the arrays are unpacked after the shuffle.
-    runs = packed.repartition(partitions, "bucket").select("bucket", F.inline(F.arrays_zip("runs", "docs", "counts")).alias("run", "doc", "count"))
+    packed = docs.mapInPandas(count_runs(seed, partitions), "bucket int, runs array<long>, docs array<long>, counts array<long>")
+    # One bucket a partition: the arrays are unpacked after the shuffle.
+    runs = packed.repartitionById(partitions, F.col("bucket")).select("bucket", F.inline(F.arrays_zip("runs", "docs", "counts")).alias("run", "doc", "count"))
     counted = runs.groupBy("bucket", "run").agg(F.sum("count").alias("count"), F.min("doc").alias("first"), F.max("doc").alias("last"))
     size = F.col("run").bitwiseAND(F.lit(3))
     frequent = stored(counted.where((F.col("count") >= least) | (size == 0)).drop("bucket"), "frequent_runs")

@@ -31,7 +31,7 @@ SYMBOLS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) *
 #: What a row of names says: asks, another cell of this seed exists, or an answer.
 ASK, DIFFERS, HELD, OPEN = range(4)
 ANSWERS = "key long, name long, held boolean"
-QUESTIONS = "bucket long, kind int, seeds array<int>, names array<long>, keys array<long>"
+QUESTIONS = "bucket int, kind int, seeds array<int>, names array<long>, keys array<long>"
 
 
 class Names:
@@ -147,12 +147,13 @@ def ask(docs: DataFrame, length: int, strings: bool) -> DataFrame:
             found.append((seed, name, rows["key"].to_numpy(np.int64)[names.text[begin]]))
             held += len(seed) * (2 if strings else 16)
             if held >= CHUNK:
-                yield questions(*map(np.concatenate, zip(*found, strict=True)), 16 * partitions)
+                yield questions(*map(np.concatenate, zip(*found, strict=True)), partitions)
                 found, held = [], 0
         if found:
-            yield questions(*map(np.concatenate, zip(*found, strict=True)), 16 * partitions)
+            yield questions(*map(np.concatenate, zip(*found, strict=True)), partitions)
 
-    return docs.mapInPandas(collect, QUESTIONS).groupBy("bucket").applyInPandas(answers, ANSWERS)
+    # One bucket a partition, so a task writes no more rows than it has readers.
+    return docs.mapInPandas(collect, QUESTIONS).repartitionById(partitions, F.col("bucket")).groupBy("bucket").applyInPandas(answers, ANSWERS)
 
 
 def cell_range(names: Names, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
