@@ -19,23 +19,31 @@ def _col(c: Column | str) -> Column:
 _END = "end-of-value-7c1f"
 
 
-def parse_json_text(c: Column | str) -> Column:
-    """JSON text to a VARIANT; null unless the whole text is one JSON value.
+def parse_variant(c: Column | str) -> Column:
+    """JSON text to a VARIANT; null if it does not begin with a JSON value.
 
-    The parser stops after the first value, so the text is parsed as the first
-    element of a list: whatever else it holds then stands before the mark.
-    An object may repeat a key, as JSON allows; the last value counts."""
+    An object may repeat a key, as JSON allows; the last value counts.  Spark
+    refuses such objects unless the session accepts them, so every parser here
+    goes through this function."""
     session = SparkSession.getActiveSession()
     if session is not None:
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f',"{_END}"]')))
+    return F.try_parse_json(_col(c))
+
+
+def parse_json_text(c: Column | str) -> Column:
+    """JSON text to a VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of a list: whatever else it holds then stands before the mark."""
+    listed = parse_variant(F.concat(F.lit("["), _col(c), F.lit(f',"{_END}"]')))
     whole = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_image(c: Column | str) -> Column:
     """JSON text to a VARIANT; null or unparseable text gives null."""
-    return F.try_parse_json(_col(c))
+    return parse_variant(c)
 
 
 def image_field(image: Column | str, name: str, data_type: str) -> Column:
@@ -53,4 +61,4 @@ def image_key(after: Column | str, before: Column | str, key: str) -> Column:
 def canonical_json(c: Column | str) -> Column:
     """Canonical text of a JSON value (object keys sorted, numbers normalised),
     so images can be compared and grouped as JSON values rather than as text."""
-    return F.to_json(F.try_parse_json(_col(c)))
+    return F.to_json(parse_variant(c))

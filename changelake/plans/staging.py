@@ -9,7 +9,7 @@ shuffle, and only the typed columns travel through the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import (
@@ -28,6 +28,8 @@ from changelake.plans.entities import (
     TRANSACTIONS,
     Entity,
 )
+from changelake.sources.raw import raw_table
+from changelake.sources.tables import materialize_view
 
 
 # Exact type of money taken from row images (the source declares 14 digits
@@ -93,14 +95,14 @@ def current_state(
     return latest.withColumn("last_updated_at", epoch_ms_to_timestamp("source_ts_ms"))
 
 
-def stg_customers(raw: DataFrame, deletes: str = "ignore") -> DataFrame:
+def stg_customers(raw: DataFrame, deletes: str = "ignore", order: list[Column] | None = None) -> DataFrame:
     """Current state of every customer: latest non-delete image per customer."""
-    return current_state(raw, CUSTOMERS, deletes).select(*CUSTOMER_COLUMNS)
+    return current_state(raw, CUSTOMERS, deletes, order).select(*CUSTOMER_COLUMNS)
 
 
-def stg_accounts(raw: DataFrame, deletes: str = "ignore") -> DataFrame:
+def stg_accounts(raw: DataFrame, deletes: str = "ignore", order: list[Column] | None = None) -> DataFrame:
     """Current state of every account: latest non-delete image per account."""
-    return current_state(raw, ACCOUNTS, deletes).select(*ACCOUNT_COLUMNS)
+    return current_state(raw, ACCOUNTS, deletes, order).select(*ACCOUNT_COLUMNS)
 
 
 def transaction_events(raw: DataFrame) -> DataFrame:
@@ -121,6 +123,24 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
     return transaction_events(raw).select(*TRANSACTION_COLUMNS)
 
 
+def publish_staging(spark: SparkSession, prefix: str = "", order: list[Column] | None = None) -> list[str]:
+    """Publish the staging models as the views ``stg_customers``,
+    ``stg_accounts`` and ``stg_transactions`` (after ``prefix``) over the raw
+    tables of that prefix, and return their names.
+
+    The views store no rows: a raw row that is added later shows at once.  They
+    last as long as the session; publishing again replaces them.  ``order``
+    replaces the default ranking of a key's rows."""
+    models = {
+        "customers": lambda raw: stg_customers(raw, order=order),
+        "accounts": lambda raw: stg_accounts(raw, order=order),
+        "transactions": stg_transactions,
+    }
+    for table, model in models.items():
+        materialize_view(model(raw_table(spark, table, prefix)), f"{prefix}stg_{table}")
+    return [f"{prefix}stg_{table}" for table in models]
+
+
 def current_transactions(raw: DataFrame) -> DataFrame:
     """Latest non-delete event per transaction id, typed, with the change-log
     columns seq and source_ts_ms kept for later merges."""

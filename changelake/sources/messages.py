@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions import parse_json_text, strip_whitespace
+from changelake.functions import parse_image, parse_json_text, strip_whitespace
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset")
 
@@ -127,8 +127,8 @@ def encode_change_messages(changes: DataFrame, table: str, key: str, prefix: str
     value = F.to_json(
         F.struct(
             F.col("op"),
-            F.try_parse_json("before").alias("before"),
-            F.try_parse_json("after").alias("after"),
+            parse_image("before").alias("before"),
+            parse_image("after").alias("after"),
             F.col("source_ts_ms").alias("ts_ms"),
         ),
         keep_nulls,

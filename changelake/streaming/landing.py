@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.functions import epoch_us_to_timestamp
+from changelake.functions import epoch_us_to_timestamp, parse_image
 from changelake.sources import messages
 from changelake.sources.bronze import RECORD_CAP, bronze_line
 
@@ -98,7 +98,7 @@ def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
     lines = spark.read.text(bronze_root).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/table=([^/]+)/dt=", 1).alias("table"),
         "value",
-        F.try_parse_json("value").alias("_r"),
+        parse_image("value").alias("_r"),
     )
 
     def text(name: str):

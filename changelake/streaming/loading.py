@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.sources import bronze
+from changelake.plans.entities import ENTITIES
+from changelake.sources import bronze, raw
 from changelake.workspace import run_concurrently
 
 
@@ -43,9 +44,10 @@ def landed_files_stream(spark: SparkSession, bronze_root: str, max_files_per_tri
     )
 
 
-def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths) -> None:
+def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths, prefix: str | None = None) -> None:
     """Split one batch of files into lines and write raw rows (partitioned by
-    table), rejected lines and the per-file report for this batch."""
+    table), rejected lines and the per-file report for this batch.  With
+    ``prefix`` the rows are then added to the named raw tables."""
     lines = bronze.split_file_text(files)
     lines = lines.persist()
     try:
@@ -60,19 +62,40 @@ def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths) -> None:
         )
     finally:
         lines.unpersist()
+    if prefix is not None:
+        name_batches(files.sparkSession, paths.raw, prefix, batch_id)
+
+
+def name_batches(spark: SparkSession, raw_root: str, prefix: str = "", batch: int | None = None) -> None:
+    """Make loaded batches readable as ``<prefix><table>_raw``: ``batch``, or
+    all if a name is new, as in a catalog that was set up again."""
+    names = {e.name: raw.raw_table_name(e.name, prefix) for e in ENTITIES}
+    new = [name for name in names.values() if not spark.catalog.tableExists(name)]
+    for name in new:
+        raw.create_raw_table(spark, name, raw_root)
+    if not new and batch is None:
+        return
+    rows = raw_rows(spark, raw_root)
+    loaded = rows if new else rows.where(F.col("batch_id") == batch)
+    for row in loaded.select("batch_id", "table").distinct().where(F.col("table").isin(list(names))).collect():
+        raw.add_batch(spark, names[row.table], row.batch_id, f"{raw_root}/batch={row.batch_id}/table={row.table}")
 
 
 def load_raw(
     spark: SparkSession,
     paths: LoadPaths,
     max_files_per_trigger: int | None = None,
+    prefix: str | None = None,
 ) -> list[int]:
     """Load every landed file not loaded before and return the batch ids this
-    run wrote (empty when there was nothing new)."""
+    run wrote (empty when there was nothing new).  With ``prefix`` all loaded
+    rows can be read by name, as ``<prefix>customers_raw`` and so on."""
     batches: list[int] = []
+    if prefix is not None:
+        name_batches(spark, paths.raw, prefix)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        load_batch(df, batch_id, paths)
+        load_batch(df, batch_id, paths, prefix)
         batches.append(batch_id)
 
     q = (

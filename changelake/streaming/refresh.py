@@ -8,7 +8,9 @@ the marts and then runs the eight mart checks.  Ties in change time go to the la
 the result does not depend on how files were split into runs.  The fact is
 partitioned by transaction-id range and a refresh rewrites only the ranges
 it touches: those of new versions, and those of rows whose account now has
-a different customer (re-enriched so the fact matches a single full load).
+a different customer (re-enriched so the fact matches a single full load).  An
+index from accounts to key ranges finds the latter without reading the fact.
+Loaded rows can also be read by name, as ``customers_raw`` and so on.
 
 run_cycle adds the Type-2 history of customers and accounts, taken from the
 same loaded rows, and keeps the check report.
@@ -20,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.functions import image_field, parse_image
 from changelake.operators.history import scd2_apply_partitioned
 from changelake.operators.joins import enrich_left, upsert_partitioned
 from changelake.operators.latest import latest_per_key
@@ -29,7 +32,7 @@ from changelake.plans.marts import dim_accounts, dim_customers, stale_customer_r
 from changelake.plans.models import FACT_BUCKET_WIDTH
 from changelake.plans.quality import mart_checks
 from changelake.plans.staging import current_state, transaction_events
-from changelake.sources.tables import BUCKET, publish, write_version
+from changelake.sources.tables import BUCKET, key_range_bucket, publish, touched_partitions, write_version
 from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
 from changelake.workspace import run_concurrently
 
@@ -39,7 +42,11 @@ from changelake.workspace import run_concurrently
 # table named fct_transactions).
 FACT_TABLE = "fct_transactions_current"
 
-# Keys per partition of the dimension state tables.
+# Catalog name of the index from accounts to the fact: the customer that the
+# fact has for each account, and the key ranges that hold its transactions.
+INDEX_TABLE = "fct_transactions_accounts"
+
+# Keys per partition of the dimension state tables and of the index.
 DIM_BUCKET_WIDTH = 1 << 20
 
 
@@ -66,6 +73,29 @@ def note_merged(spark: SparkSession, progress: str, fresh: DataFrame) -> None:
         spark.createDataFrame([(newest,)], "batch long").coalesce(1).write.mode("append").parquet(progress)
 
 
+def moved_accounts(spark: SparkSession, index: str, accounts: DataFrame, seen: DataFrame, folder: str) -> DataFrame:
+    """Those of the accounts ``seen`` whose customer differs from the one that
+    the fact has for them, with the key ranges of the fact that hold their
+    rows.  A change of balance or status moves no account."""
+    keys = seen.where(F.col("account_id").isNotNull()).distinct().withColumn(BUCKET, key_range_bucket("account_id", DIM_BUCKET_WIDTH))
+    held = spark.table(index).where(F.col(BUCKET).isin(touched_partitions(keys))).drop(BUCKET)
+    now = accounts.join(keys, "account_id", "left_semi").select("account_id", F.col("customer_id").alias("now"))
+    moved = held.join(now, "account_id").where(~F.col("customer_id").eqNullSafe(F.col("now"))).select("account_id", "ranges")
+    return spark.read.parquet(write_version(moved, folder, f"{index}_moved"))
+
+
+def index_accounts(spark: SparkSession, index: str, rows: DataFrame, folder: str) -> None:
+    """Note for each account in ``rows`` of the fact its customer and the key
+    ranges that hold its rows, beside those noted before."""
+    ranges = F.collect_set(key_range_bucket("transaction_id", FACT_BUCKET_WIDTH))
+    own = rows.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.max("customer_id").alias("customer_id"), ranges.alias("ranges"))
+    if spark.catalog.tableExists(index):
+        own = own.withColumn(BUCKET, key_range_bucket("account_id", DIM_BUCKET_WIDTH))
+        held = spark.table(index).where(F.col(BUCKET).isin(touched_partitions(own))).select("account_id", F.col("ranges").alias("held"))
+        own = own.join(held, "account_id", "left").select("account_id", "customer_id", F.array_union("ranges", F.coalesce("held", F.array().cast("array<bigint>"))).alias("ranges"))
+    upsert_partitioned(spark, index, own, "account_id", DIM_BUCKET_WIDTH, folder)
+
+
 def refresh_marts(
     spark: SparkSession,
     paths: LoadPaths,
@@ -79,7 +109,7 @@ def refresh_marts(
     merges every loaded batch after it, so one that follows a crash takes up
     what was loaded but not merged; merging a batch again changes nothing.  If
     the catalog does not know the fact, every loaded batch is merged."""
-    load_raw(spark, paths, max_files_per_trigger)
+    load_raw(spark, paths, max_files_per_trigger, prefix)
     fact_name = f"{prefix}{FACT_TABLE}"
     progress = f"{warehouse}/{prefix}merged_batches"
     merged = merged_batch(spark, progress)
@@ -106,11 +136,22 @@ def refresh_marts(
         transaction_events(fresh.where(F.col("table") == "transactions")), "_key", load_order()
     )
     incoming = enrich_left(latest, dim_a, "account_id", ["customer_id"]).select(*cols)
-    moved = fresh.where((F.col("table") == "accounts") & (F.col("op") != "d"))
-    if spark.catalog.tableExists(fact_name) and not moved.isEmpty():  # only then can a stored row's customer change
-        stale = stale_customer_rows(spark.table(fact_name).select(*cols), dim_a)
+    index = f"{prefix}{INDEX_TABLE}"
+    if spark.catalog.tableExists(fact_name):
+        fact = spark.table(fact_name)
+        if spark.catalog.tableExists(index):
+            events = fresh.where((F.col("table") == "accounts") & (F.col("op") != "d"))
+            seen = events.select(image_field(parse_image("after"), "account_id", "bigint").alias("account_id"))
+            moved = moved_accounts(spark, index, dim_a, seen, warehouse)
+            ranges = [row[0] for row in moved.select(F.explode("ranges")).distinct().collect()]
+            stale = stale_customer_rows(fact.where(F.col(BUCKET).isin(ranges)).join(moved, "account_id", "left_semi").select(*cols), dim_a)
+        else:  # a fact that was built before there was an index
+            stale = stale_customer_rows(fact.select(*cols), dim_a)
+            index_accounts(spark, index, fact.select(*cols), warehouse)
         incoming = latest_per_key(incoming.unionByName(stale), "transaction_id", load_order())
+    incoming = spark.read.parquet(write_version(incoming, warehouse, f"{fact_name}_changes"))
     upsert_partitioned(spark, fact_name, incoming, "transaction_id", FACT_BUCKET_WIDTH, warehouse, load_order(), equal_replaces=True)
+    index_accounts(spark, index, incoming, warehouse)
     note_merged(spark, progress, fresh)
     fact = spark.table(fact_name).select(*FACT_COLUMNS)
     report = mart_checks(spark, dim_c, dim_a, fact)

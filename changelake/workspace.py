@@ -38,15 +38,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Resolve a raw change log: the catalog table ``<name>_raw`` when one is
-    registered, else ``<root>/<name>_raw.parquet``."""
-    table = f"{name}_raw"
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
-    return read_table(spark, root, table)
-
-
 def run_concurrently(*jobs):
     """Run independent Spark jobs from separate threads so the cluster works
     on all of them at once; returns their results in order.  An exception in
