@@ -44,7 +44,7 @@ def labelled_sample(rows: DataFrame, key: str, text: str, label: str, size: int,
     limit = F.coalesce(F.create_map(*limits)[F.col("label")], F.lit(HASH_RANGE)) if limits else F.lit(HASH_RANGE)
     chosen = usable.where(F.pmod(F.xxhash64("key"), F.lit(HASH_RANGE)) < limit).distinct()
     # About ``size`` keys, so they can go to every task.
-    drawn = short.join(F.broadcast(chosen), list(chosen.columns))
+    drawn = short.join(F.broadcast(chosen), [c for c in chosen.columns if c in short.columns])
     frame = drawn.groupBy("key", "label").agg(F.min("text").alias("text")).select("key", "text", "label").toPandas()
     frame["weight"] = frame["label"].map(counts).astype("float64") / frame.groupby("label")["label"].transform("size")
     return frame.sort_values(["key", "text"]).drop(columns="key").reset_index(drop=True)
