@@ -18,10 +18,10 @@ def plan_text(df: DataFrame) -> str:
 
 
 def test_latest_per_key_reduces_before_the_shuffle(spark, sf):
-    text = plan_text(models.stg_accounts_job(spark, sf))
-    partial = text.index("row_number(), 1, Partial")
-    assert "WindowGroupLimit" in text
-    assert text.index("Exchange") < partial or "Final" in text
+    tree = plan_text(models.stg_accounts_job(spark, sf)).split("\n\n")[0]
+    # The tree shows the last step first: limit, exchange, limit, scan.
+    steps = [name for line in tree.split("\n") for name in ("WindowGroupLimit", "Exchange", "Scan") if name in line]
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "Scan"]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf):
@@ -48,7 +48,9 @@ def test_relationship_count_aggregates_child_keys_first(spark, sf):
     child = spark.read.parquet(f"{sf}/transaction_rows.parquet")
     parent = spark.read.parquet(f"{sf}/account_rows.parquet")
     df = spark.range(1).select(count_orphans(child, "account_id", parent, "account_id").alias("n"))
-    assert df.collect()[0].n >= 0
+    accounts = {r.account_id for r in parent.collect()}
+    orphans = sum(r.account_id is not None and r.account_id not in accounts for r in child.collect())
+    assert df.collect()[0].n == orphans > 0
 
 
 def exchanged_columns(df: DataFrame) -> str:
