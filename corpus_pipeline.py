@@ -34,8 +34,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = jobs.language_model(docs)
     if not model.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs.withColumnRenamed("lang", "stated"), model)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumnRenamed("stated", "lang").select(docs.columns)
+    found = languages.identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     id, or any if several have it or none has an id."""
     use_small_batches(spark)
     # Ids may be null or repeated; row numbers must be written to stay the same.
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
-    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number").alias("row"), "text")
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row_number")), "numbered_documents")
+    keyed = rows.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row_number").alias("row"), "doc.text")
     found = simhash.near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.SIMHASH_BITS, key="row")
     repeated = found.where("row.row_number != component_id.row_number").select("row.row_number")
-    return rows.join(repeated, "row_number", "left_anti").select(docs.columns)
+    return rows.join(repeated, "row_number", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret."""
-    masked = secret_scan.mask_secrets(secret_scan.find_secrets(docs, secret_scan.SecretModel.fit(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    masked = secret_scan.mask_secrets(secret_scan.find_secrets(docs.select(others, "text"), secret_scan.SecretModel.fit(docs)))
+    kept = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return masked.select(*(kept.get(c, F.col(f"others.{c}")) for c in docs.columns))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
