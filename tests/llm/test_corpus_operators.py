@@ -140,6 +140,27 @@ def test_edited_copies_beside_full_ones(spark):
     assert {r.doc_id for r in decontamination.contaminated(held, items).collect()} == set(range(len(texts)))
 
 
+def test_benchmark_copies_equal_a_full_alignment(spark):
+    # The texts and their changes are made up for the test.
+    chance = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(300)]
+    some = lambda n: chance.choices(vocabulary, k=n)
+    items = [["the", "usual", "first", "words", *some(n)] for n in (9, 15, 30, 45, 60)]
+
+    def edited(words, step, kind):
+        at = {"change": lambda w: some(1), "add": lambda w: [w, *some(1)], "drop": lambda w: []}
+        return [x for k, w in enumerate(words) for x in (at[kind](w) if k % step == step - 1 else [w])]
+
+    texts = [[*some(200), *edited(own, step, kind), *some(200)] for own in items for step in (1, 2, 3, 4, 5, 8) for kind in ("change", "add", "drop")]
+    texts += [own[: len(own) * part // 8] for own in items for part in range(9)] + [["yes"], ["well", "yes"], some(3000)]
+    held = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    asked = spark.createDataFrame([*((k, " ".join(t)) for k, t in enumerate(items)), (9, "Yes!")], "item_id long, text string")
+    least = lambda own: max(0.5, decontamination.LEAST_WORDS / len(own))
+    expected = {(d, k) for d, t in enumerate(texts) if t for k, own in enumerate(items) if decontamination.similarity(own, t) >= least(own)}
+    found = decontamination.contaminated(held, asked).collect()
+    assert len(expected) > 60 and {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) - 3, 9)}
+
+
 def test_secrets_and_mask(spark, docs, nothing):
     # All of these secrets are made up for the test.
     chance = random.Random(1)
