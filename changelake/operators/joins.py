@@ -100,7 +100,7 @@ def upsert_partitioned(
     spark: SparkSession,
     name: str,
     source: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     width: int,
     folder: str,
     version: Sequence[Column] | None = None,
@@ -109,16 +109,18 @@ def upsert_partitioned(
     """Upsert ``source`` (one row per key) into the key-range partitioned
     table ``name``: only the partitions the batch touches are read, merged
     and rewritten, so the cost follows the batch, not the table.  The batch is
-    computed once, into a folder of its own."""
+    computed once, into a folder of its own.  Of several key columns the first
+    gives the range."""
+    first = key if isinstance(key, str) else key[0]
     batch = f"{folder.rstrip('/')}/{name}/batch-{uuid.uuid4().hex}"
-    source.withColumn(BUCKET, key_range_bucket(key, width)).write.parquet(batch)
+    source.withColumn(BUCKET, key_range_bucket(first, width)).write.parquet(batch)
     src = spark.read.parquet(batch)
     if not spark.catalog.tableExists(name):
         require_unique_keys(src, key)
-        return write_partitions(spark, name, src, folder, sort_by=key)
+        return write_partitions(spark, name, src, folder, sort_by=first)
     touched = touched_partitions(src)
     if not touched:
         return spark.table(name)
     target = spark.table(name).where(F.col(BUCKET).isin(touched))
     merged = merge_upsert(target.select(*src.columns), src.select(*src.columns), key, version, equal_replaces)
-    return write_partitions(spark, name, merged, folder, sort_by=key)
+    return write_partitions(spark, name, merged, folder, sort_by=first)

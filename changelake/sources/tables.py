@@ -32,10 +32,19 @@ def write_version(df: DataFrame, folder: str, name: str, partition_by: list[str]
     return path
 
 
+def _described(spark: SparkSession, name: str, what: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == what).collect()
+    return rows[-1]["data_type"] if rows else None
+
+
 def _provider(spark: SparkSession, name: str) -> str:
     """File format of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").collect()
-    return rows[0]["data_type"].lower() if rows else "parquet"
+    return (_described(spark, name, "Provider") or "parquet").lower()
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The folder that a catalog table points at."""
+    return _described(spark, name, "Location").rstrip("/")
 
 
 def _add_new_columns(spark: SparkSession, name: str, path: str) -> None:
