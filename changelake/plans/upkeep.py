@@ -91,6 +91,7 @@ def erase_deleted_customers(spark: SparkSession, log: str, tables: list[str], fo
     """Erase the personal data of deleted customers from the customer log named
     ``log``, its archive and ``tables`` made from it.  Rows, keys and all other
     fields stay.  Returns the names of what was rewritten: nothing on a second run."""
+    require_one_folder(spark, log)
     rows = spark.table(log)
     deleted = spark.read.parquet(write_version(deleted_customers(rows), folder, "deleted_customers"))
     changed = [name for name in tables if clear_table(spark, name, deleted, folder)]
@@ -170,6 +171,7 @@ def archive_superseded(spark: SparkSession, name: str, entity: Entity, before_us
     """Move the changes that landed before the instant ``before_us`` (epoch
     microseconds) and that no current state rests on from log ``name`` to its
     archive.  Returns whether any were moved."""
+    require_one_folder(spark, name)
     log = spark.table(name)
     needed = spark.read.parquet(write_version(current_changes(log, entity).withColumn("_needed", F.lit(True)), folder, f"{name}_needed"))
     old = F.coalesce(landed_by("ingested_at", before_us - 1), F.lit(False)) & change_key(entity).isNotNull()
@@ -184,6 +186,13 @@ def archive_superseded(spark: SparkSession, name: str, entity: Entity, before_us
 ARCHIVES = "_archives"
 
 
+def require_one_folder(spark: SparkSession, name: str) -> None:
+    """Raise unless the rows of log ``name`` lie in one folder: a partitioned table
+    keeps reading its partitions wherever its name points."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"log {name} is partitioned; it must lie in one folder to be replaced at once")
+
+
 def replace_log(spark: SparkSession, name: str, rows: DataFrame, earlier: list[str], folder: str) -> None:
     """Replace log ``name`` by the ``rows`` that are not ``archived``, and add the
     others to its archive, which keeps the folders ``earlier``.

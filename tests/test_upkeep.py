@@ -11,6 +11,7 @@ from changelake.operators.history import scd2_apply_partitioned
 from changelake.plans import upkeep
 from changelake.plans.entities import CUSTOMERS
 from changelake.plans.staging import stg_customers
+from changelake.sources.raw import append_raw
 from changelake.sources.tables import materialize_table
 from changelake.workspace import run_folder
 from tests.oracle import assert_matches
@@ -89,3 +90,11 @@ def test_a_stopped_archive_run_changes_nothing_and_can_be_repeated(spark, monkey
     upkeep.erase_deleted_customers(spark, log, [], folder)
     assert seqs(spark.table(log)) == [1, 2, 6, 7] and seqs(upkeep.archived_rows(spark, log)) == [0, 3, 4, 5]
     assert not any("ann" in str(r) for r in spark.table(log).unionByName(upkeep.archived_rows(spark, log)).collect())
+
+
+def test_a_partitioned_log_is_refused(spark):
+    folder = run_folder(spark, "test")
+    append_raw(spark, "batched_log", spark.createDataFrame([(1, "c", image(1, "ann"), None, 1, None)], COLUMNS), folder)
+    for job in (lambda: upkeep.erase_deleted_customers(spark, "batched_log", [], folder), lambda: upkeep.archive_superseded(spark, "batched_log", CUSTOMERS, 0, folder)):
+        with pytest.raises(ValueError, match="partitioned"):
+            job()
