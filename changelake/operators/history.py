@@ -188,16 +188,18 @@ def scd2_apply_partitioned(
 ) -> DataFrame:
     """scd2_init / scd2_apply on the key-range partitioned history table
     ``name``.  Keys that open or close a version are found by comparing
-    ``current`` with the open versions (key and valid_from only); only their
-    key ranges are re-read, re-applied and rewritten.  ``current`` may leave out
-    keys without a change, and is computed once, into a folder of its own."""
+    ``current`` with the open versions (key and valid_from only) of the key
+    ranges it holds; only ranges with such keys are re-applied and rewritten.
+    ``current`` may leave out keys without a change, and is computed once, into
+    a folder of its own."""
     batch = f"{folder.rstrip('/')}/{name}/batch-{uuid.uuid4().hex}"
     current.withColumn(BUCKET, key_range_bucket(key, width)).write.parquet(batch)
     cur = spark.read.parquet(batch)
     if not spark.catalog.tableExists(name):
         return write_partitions(spark, name, scd2_init(cur, updated_at), folder, sort_by=key)
     history = spark.table(name)
-    open_from = history.where(F.col("valid_to").isNull()).select(
+    held = touched_partitions(cur)
+    open_from = history.where(F.col(BUCKET).isin(held) & F.col("valid_to").isNull()).select(
         F.col(key).alias("_k"), F.col("valid_from").alias("_open_from")
     )
     changing = cur.join(open_from, cur[key].eqNullSafe(open_from["_k"]), "left").where(

@@ -60,7 +60,7 @@ SCAN_SOURCE_TABLES_SQL = "SELECT * FROM account_rows"
 
 
 def scan_source_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    """Full read of the account table split into four key ranges."""
+    """Full read of the account table, for the initial load."""
     return scan_source_table(spark, "accounts", "account_id", 4, path=f"{root.rstrip('/')}/account_rows.parquet")
 
 

@@ -1,9 +1,9 @@
 """Bronze: JSON-lines files of change records by table and UTC landing day.
 
 Two folder layouts are accepted: ``<table>/dt=<day>/<file>`` and
-``table=<table>/dt=<day>/<file>``.  Files are read whole and split into
-numbered lines, so a record is identified by (path, line_no) and bad lines
-are kept, classified and counted rather than dropped.
+``table=<table>/dt=<day>/<file>``.  Files are read as numbered lines, so a
+record is identified by (path, line_no) and bad lines are kept, classified
+and counted rather than dropped.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions import landing_day, parse_json_text, strip_whitespace
+from changelake.sources.lines import block_lines, line_reader, read_numbered_lines
 
 BRONZE_FIELDS = ("op", "after", "before", "source_ts_ms", "ingested_at")
 RECORD_CAP = 500
@@ -94,26 +95,10 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_file_text(files: DataFrame) -> DataFrame:
-    """Files read whole (``path``, ``value``) to one row per line with a
-    1-based ``line_no``; the newline ending the last line is not a line."""
-    pieces = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(
-        F.endswith(F.col("value"), F.lit("\n")), F.slice(pieces, 1, F.size(pieces) - 1)
-    ).otherwise(pieces)
-    return files.select("path", F.posexplode(trimmed).alias("_pos", "line")).select(
-        "path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
-def read_landed_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """Every line of the bronze files below ``root`` (both layouts), with the
-    path relative to ``root``.  ``paths`` restricts the read to sub-folders."""
-    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    files = reader.load(paths or root).select(
-        relative_path(F.col("_metadata.file_path")).alias("path"), "value"
-    )
-    return split_file_text(files)
+def read_landed_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every line of the bronze files below ``root`` (both layouts), numbered
+    from 1 in each file, with the path from the table's folder on."""
+    return read_numbered_lines(spark, root).select(relative_path("file").alias("path"), "line_no", "line")
 
 
 def read_bronze_partition(spark: SparkSession, root: str, table: str, day: str) -> DataFrame:
@@ -122,7 +107,7 @@ def read_bronze_partition(spark: SparkSession, root: str, table: str, day: str)
     base = root.rstrip("/")
     pattern = f"{base}/{{{table},table={table}}}/dt={day}"
     try:
-        return read_landed_lines(spark, root, [pattern])
+        return read_landed_lines(spark, [pattern])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -210,7 +195,7 @@ def compact_bronze(spark: SparkSession, source_root: str, target_root: str, targ
     ``table=<table>/dt=<day>`` folders.  Returns per (table, dt) the line and
     file counts before and after.  Publishing the new root (by repointing a
     name) retires the old files in one step."""
-    lines = read_landed_lines(spark, source_root).select(
+    lines = block_lines(line_reader(spark.read).load(source_root)).withColumn("path", relative_path("file")).select(
         table_from_path("path").alias("table"), day_from_path("path").alias("dt"), "path", "line"
     )
     grouped = compaction_groups(lines, target_lines)

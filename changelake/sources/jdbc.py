@@ -5,7 +5,25 @@ one they work on a Parquet table with the same layout."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+def split_query(table: str, key: str, parts: int) -> str:
+    """SQL for the first key of each of ``parts`` equally large runs of rows in
+    key order.  The database works it out, so large gaps between ids and ids
+    that bunch together give even runs all the same."""
+    tiles = f"SELECT {key} AS k, NTILE({parts}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS k FROM ({tiles}) tiles GROUP BY part"
+
+
+def range_predicates(key: str, starts: list[int]) -> list[str]:
+    """Conditions that each row meets exactly one of: a key range from each of
+    ``starts`` to the next.  The first also takes smaller keys and nulls, the
+    last all larger keys, so rows that arrive after the split are read too."""
+    bounds = sorted(set(starts))[1:]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{key} < {bounds[0]} OR {key} IS NULL", *between, f"{key} >= {bounds[-1]}"]
 
 
 def scan_source_table(
@@ -17,22 +35,17 @@ def scan_source_table(
     properties: dict[str, str] | None = None,
     path: str | None = None,
 ) -> DataFrame:
-    """Read a source table in full, split into ``num_partitions`` ranges of
-    its numeric key.  The key bounds come from one aggregate query; rows
-    outside them still land in the first or last range, so every row is read
-    exactly once however the range is split."""
+    """Read a source table in full, every row exactly once.  A database is read
+    in up to ``num_partitions`` ranges of its numeric key with about as many
+    rows each; a Parquet table is read as its files are split."""
     if url is not None:
-        query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b"
-        lo, hi = spark.read.jdbc(url, query, properties=properties or {}).collect()[0]
-        if lo is None:
-            return spark.read.jdbc(url, table, properties=properties or {})
-        return spark.read.jdbc(
-            url, table, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
-            numPartitions=num_partitions, properties=properties or {},
-        )
+        properties = properties or {}
+        starts = spark.read.jdbc(url, f"({split_query(table, key, num_partitions)}) starts", properties=properties)
+        predicates = range_predicates(key, [int(r[0]) for r in starts.collect()])
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     if path is None:
         raise ValueError("give a JDBC url or the path of the table")
-    return spark.read.parquet(path).repartitionByRange(num_partitions, F.col(key))
+    return spark.read.parquet(path)
 
 
 def scan_source_tables(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.plans.entities import ENTITIES
-from changelake.sources import bronze, raw
+from changelake.sources import bronze, lines, raw
 from changelake.workspace import run_concurrently
 
 
@@ -30,40 +30,39 @@ class LoadPaths:
     checkpoint: str
 
 
-def landed_files_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New bronze files (both layouts) as (path, value) with the whole text."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
+def landed_lines_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of new bronze files (both layouts) with their file and block."""
+    reader = lines.line_reader(spark.readStream)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(bronze_root).select(
-        bronze.relative_path(F.col("_metadata.file_path")).alias("path"), "value"
-    )
+    return lines.block_lines(reader.load(bronze_root))
+
+
+def numbered_batch(placed: DataFrame) -> DataFrame:
+    """(path, line_no, line) of one batch's persisted lines."""
+    return lines.number_lines(placed).select(bronze.relative_path("file").alias("path"), "line_no", "line")
 
 
-def load_batch(files: DataFrame, batch_id: int, paths: LoadPaths, prefix: str | None = None) -> None:
-    """Split one batch of files into lines and write raw rows (partitioned by
-    table), rejected lines and the per-file report for this batch.  With
+def load_batch(new_lines: DataFrame, batch_id: int, paths: LoadPaths, prefix: str | None = None) -> None:
+    """Number the lines of one batch of files and write raw rows (partitioned
+    by table), rejected lines and the per-file report for this batch.  With
     ``prefix`` the rows are then added to the named raw tables."""
-    lines = bronze.split_file_text(files)
-    lines = lines.persist()
+    placed = lines.in_order(new_lines).persist()
     try:
-        rows = bronze.records_from_lines(lines)
-        _, rejected = bronze.split_malformed(lines)
+        numbered = numbered_batch(placed)
+        rows = bronze.records_from_lines(numbered)
+        _, rejected = bronze.split_malformed(numbered)
         run_concurrently(
             lambda: rows.write.mode("overwrite").partitionBy("table").parquet(f"{paths.raw}/batch={batch_id}"),
             lambda: rejected.select("path", "line_no", "reason", "line").write.mode("overwrite").parquet(
                 f"{paths.quarantine}/batch={batch_id}"
             ),
-            lambda: bronze.load_report(lines).write.mode("overwrite").parquet(f"{paths.reports}/batch={batch_id}"),
+            lambda: bronze.load_report(numbered).write.mode("overwrite").parquet(f"{paths.reports}/batch={batch_id}"),
         )
     finally:
-        lines.unpersist()
+        placed.unpersist()
     if prefix is not None:
-        name_batches(files.sparkSession, paths.raw, prefix, batch_id)
+        name_batches(new_lines.sparkSession, paths.raw, prefix, batch_id)
 
 
 def name_batches(spark: SparkSession, raw_root: str, prefix: str = "", batch: int | None = None) -> None:
@@ -99,7 +98,7 @@ def load_raw(
         batches.append(batch_id)
 
     q = (
-        landed_files_stream(spark, paths.bronze, max_files_per_trigger)
+        landed_lines_stream(spark, paths.bronze, max_files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
-from changelake.operators.history import as_of_join, scd2_apply, scd2_init
+from changelake.operators.history import as_of_join, scd2_apply, scd2_apply_partitioned, scd2_init
 from changelake.plans import history as h
 from tests.oracle import assert_matches
 
@@ -78,3 +81,21 @@ def test_history_pass_twice_changes_nothing(spark, sf, scratch):
     assert counts["accounts_snapshot"] == spark.read.parquet(f"{sf}/accounts_raw.parquet").where(
         "op <> 'd' AND source_ts_ms IS NOT NULL"
     ).selectExpr("try_variant_get(try_parse_json(after), '$.account_id', 'bigint') AS k").distinct().count()
+
+
+def test_history_reads_only_the_key_ranges_of_the_batch(spark, scratch):
+    def apply(*rows: tuple[int, str]) -> None:
+        current = spark.createDataFrame(rows, "k bigint, at string").select("k", F.col("at").cast("timestamp_ntz").alias("at"))
+        scd2_apply_partitioned(spark, "ranged_history", current, "k", "at", 10, scratch)
+
+    apply((1, "2026-01-01"), (11, "2026-01-01"), (None, "2026-01-01"))
+    # Not a Parquet file, so that reading the range of key 11 would fail.
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part.parquet", "w") as f:
+        f.write("broken for the test")
+    whole = spark.sql("DESCRIBE TABLE EXTENDED ranged_history PARTITION (_bucket=1)").where("col_name = 'Location'").first().data_type
+    spark.sql(f"ALTER TABLE ranged_history PARTITION (_bucket=1) SET LOCATION '{scratch}/broken'")
+    apply((1, "2026-01-02"), (2, "2026-01-02"), (None, "2026-01-02"))
+    spark.sql(f"ALTER TABLE ranged_history PARTITION (_bucket=1) SET LOCATION '{whole}'")
+    versions = [(r.k, r.valid_from.day, r.valid_to and r.valid_to.day) for r in spark.table("ranged_history").collect()]
+    assert sorted(versions, key=str) == sorted([(1, 1, 2), (1, 2, None), (2, 2, None), (11, 1, None), (None, 1, 2), (None, 2, None)], key=str)

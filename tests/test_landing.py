@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from changelake.plans import landing as ld
 from changelake.plans import ledger as lg
 from changelake.sources import bronze, messages
+from changelake.streaming.loading import LoadPaths, load_raw, raw_rows
 from tests.oracle import assert_matches, duck
 
 CASES = [
@@ -66,11 +68,31 @@ def test_wrapped_and_bare_envelopes_agree(spark):
     assert (rep.messages, rep.tombstones, rep.malformed, rep.empty_objects, rep.landed) == (9, 3, 3, 1, 3)
 
 
-def test_file_split_keeps_empty_lines(spark):
-    files = spark.createDataFrame([("t/dt=d/f.jsonl", '{"a":1}\n\n{bad\n'), ("t/dt=d/g.jsonl", "x")], "path string, value string")
-    got = sorted((r.path, r.line_no, r.line) for r in bronze.split_file_text(files).collect())
-    assert got == [("t/dt=d/f.jsonl", 1, '{"a":1}'), ("t/dt=d/f.jsonl", 2, ""), ("t/dt=d/f.jsonl", 3, "{bad"),
-                   ("t/dt=d/g.jsonl", 1, "x")]
+def test_lines_are_numbered_across_blocks(spark, scratch):
+    # Made-up lines for the test; blocks of 1,000 bytes cut the larger files many times.
+    files = {
+        "t/dt=d/f.jsonl": '{"a":1}\n\n{bad\n', "t/dt=d/g.jsonl": "x", "table=t/dt=d/blank.jsonl": "\n", "table=t/dt=d/empty.jsonl": "",
+        "t/dt=d/returns.jsonl": "a\rb\r\nc\n", "t/dt=d/large.jsonl": "".join(f"{k % 7 * 'é'}{k}\n" for k in range(3000)),
+        "u/dt=d/large.jsonl": "y" * 5000 + "\n" + "\n" * 2500 + "end",
+    }
+    for path, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", newline="") as f:
+            f.write(text)
+    want = sorted((path, n, line) for path, text in files.items() for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1))
+    paths = LoadPaths(scratch, *(f"{scratch}-{x}" for x in ("raw", "quarantine", "reports", "checkpoint")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        assert sorted(map(tuple, bronze.read_landed_lines(spark, scratch).collect())) == want
+        part = bronze.read_bronze_partition(spark, scratch, "u", "d")
+        assert sorted(map(tuple, part.collect())) == [row for row in want if row[0].startswith("u/")]
+        load_raw(spark, paths)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    loaded = [(r.path, r.line_no) for r in raw_rows(spark, paths.raw).collect()]
+    rejected = [(r.path, r.line_no) for r in spark.read.parquet(paths.quarantine).collect()]
+    assert loaded == [("t/dt=d/f.jsonl", 1)]
+    assert sorted(loaded + rejected) == [row[:2] for row in want]
 
 
 def test_snapshot_events_round_trip(spark, sf):

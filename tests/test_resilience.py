@@ -43,8 +43,8 @@ def test_crashed_load_resumes_without_duplicates(spark, scratch, monkeypatch):
     paths = loading.LoadPaths(bronze, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/rep", f"{scratch}/ck")
     real = loading.load_batch
 
-    def crash_after_raw(files, batch_id, p):
-        lines = loading.bronze.split_file_text(files)
+    def crash_after_raw(new_lines, batch_id, p):
+        lines = loading.numbered_batch(loading.lines.in_order(new_lines).persist())
         loading.bronze.records_from_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
             "overwrite"
         ).partitionBy("table").parquet(f"{p.raw}/batch={batch_id}")
