@@ -1,13 +1,14 @@
 """Near-duplicate vectors through an inverted multi-index.
 
 Two codebooks, one for each half of the vectors, span a grid of cells.  Each
-vector lives in the cell of its nearest codewords and visits every cell that a
-near duplicate of it could live in; all that meet in a cell are compared
-exactly, so no pair is missed.
+vector lives in the cell of its nearest codewords and visits further cells in
+order of distance, until the target share of its near duplicates must live in
+those seen.  All that meet in a cell are compared exactly.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,9 +43,11 @@ class MultiIndex:
     reach: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, codewords: int, least: float, steps: int = 8) -> MultiIndex:
-        """K-means on unit vectors.  The reach is how far apart vectors with
-        cosine ``least`` are, with room for rounding."""
+    def fit(cls, sample: np.ndarray, codewords: int, least: float, recall: float = 1.0, steps: int = 8) -> MultiIndex:
+        """K-means on unit vectors.  With a ``recall`` of 1 the reach is how far
+        apart vectors with cosine ``least`` are, with room for rounding, so no
+        pair can be missed.  A smaller one is the share of made neighbours, the
+        farthest that still link, whose cells lie within reach."""
         chance, books = np.random.default_rng(0), []
         for half in np.array_split(sample, 2, axis=1):
             book = half[chance.choice(len(half), min(codewords, len(half)), replace=False)]
@@ -54,29 +57,51 @@ class MultiIndex:
                 np.add.at(sums, nearest, half)
                 book = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], book)
             books.append(book)
-        return cls((books[0], books[1]), math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6)
+        index = cls((books[0], books[1]), math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6)
+        if recall < 1:
+            # Neighbours differ as the vectors of the sample do, so in the same dimensions.
+            away = sample[chance.permutation(len(sample))] - sample[chance.permutation(len(sample))]
+            away -= (away * sample).sum(axis=1, keepdims=True) * sample
+            away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+            lives = [m.argmin(axis=1) for m in index.margins(least * sample + math.sqrt(1 - least**2) * away)]
+            first, second = (np.take_along_axis(m, k[:, None], axis=1) for m, k in zip(index.margins(sample), lives, strict=True))
+            index.reach = min(index.reach, float(np.quantile(np.hypot(first, second), recall)) + 1e-6)
+        return index
+
+    def margins(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """For each half, how far vectors are at least from each codeword's
+        cell: the distance to its border with the cell of the nearest one."""
+        margins = []
+        for half, book in zip(np.split(vectors, [self.halves[0].shape[1]], axis=1), self.halves, strict=True):
+            distance = (book**2).sum(axis=1) - 2 * half @ book.T
+            apart = np.linalg.norm(book[distance.argmin(axis=1)][:, None] - book[None], axis=2)
+            margins.append((distance - distance.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-9))
+        return margins
 
     def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         """The home cell of each vector, and the cells it visits: those within
         reach that come after its home.  Of two vectors near each other in
         different cells, the one in the earlier cell visits the other."""
-        margins = []
-        for half, book in zip(np.split(vectors, [self.halves[0].shape[1]], axis=1), self.halves, strict=True):
-            distance = (book**2).sum(axis=1) - 2 * half @ book.T
-            nearest = distance.argmin(axis=1)
-            apart = np.linalg.norm(book[nearest][:, None] - book[None], axis=2)
-            # From the vector to the border between its codeword's cell and each other.
-            margins.append((distance - distance.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-9))
+        first, second = self.margins(vectors)
         width = len(self.halves[1])
-        home = margins[0].argmin(axis=1) * width + margins[1].argmin(axis=1)
-        visits = []
-        for own, first, second in zip(home, *margins, strict=True):
-            near = [np.flatnonzero(m <= self.reach) for m in (first, second)]
-            a, b = np.meshgrid(*near, indexing="ij")
-            cells = (a * width + b)[first[a] ** 2 + second[b] ** 2 <= self.reach**2]
-            visits.append(cells[cells > own].tolist())
+        home = first.argmin(axis=1) * width + second.argmin(axis=1)
+        visits = [[c for c in self.nearest_cells(*margins) if c > own] for own, *margins in zip(home, first, second, strict=True)]
         return home, visits
 
+    def nearest_cells(self, first: np.ndarray, second: np.ndarray) -> Iterator[int]:
+        """Multi-sequence traversal: the cells within reach, nearest first, from
+        the distances to the codewords of both halves."""
+        rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
+        far, across = (np.sort(m**2).tolist() for m in (first, second))
+        waiting = [(far[0] + across[0], 0, 0)]
+        while waiting and waiting[0][0] <= self.reach**2:
+            _, i, j = heapq.heappop(waiting)
+            yield rows[i] * len(columns) + columns[j]
+            if j + 1 < len(columns):
+                heapq.heappush(waiting, (far[i] + across[j + 1], i, j + 1))
+            if j == 0 and i + 1 < len(rows):
+                heapq.heappush(waiting, (far[i + 1] + across[0], i + 1, 0))
+
 
 def links_within(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Compare the guests and homes of one block with its homes: for each
@@ -105,7 +130,7 @@ def links_within(rows: pd.DataFrame, least: float) -> pd.DataFrame:
 
 def near_vectors(
     vectors: DataFrame, least: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    sample_rows: int = 20_000, cell_rows: int = 2000,
+    sample_rows: int = 20_000, cell_rows: int = 2000, recall: float = 1.0,
 ) -> DataFrame:
     """(``key``, n_links, component_id) for every row: how many other vectors
     of the same label and length have a cosine of ``least`` or more with it,
@@ -115,7 +140,9 @@ def near_vectors(
     and those without a label, link with nothing.  Equal vectors are compared
     once and counted as often as they occur.  The codebooks are fitted on about
     ``sample_rows`` distinct vectors and grow with their number, for about
-    ``cell_rows`` vectors a cell; every vector is indexed."""
+    ``cell_rows`` vectors a cell; every vector is indexed.  With a ``recall``
+    below 1 about that share of the farthest links is found, for fewer copies
+    of each vector; with 1 no link is missed."""
     norm = F.aggregate(F.col(vector), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.struct(F.col(label), F.size(vector)).alias("label"), F.coalesce((norm > 0) & (norm < math.inf) & F.col(label).isNotNull(), F.lit(False)).alias("usable"))
     digest = F.struct(F.xxhash64("label", "vector").alias("a"), F.hash("vector", "label").alias("b"))
@@ -127,7 +154,7 @@ def near_vectors(
     sample = once.where(F.pmod(F.xxhash64("id"), F.lit(HASH_RANGE)) <= int(share * HASH_RANGE)).select("vector").toPandas()["vector"]
     found = None
     if len(sample):
-        index = MultiIndex.fit(unit(sample), min(256, max(8, math.ceil(math.sqrt(number / cell_rows)))), least)
+        index = MultiIndex.fit(unit(sample), min(256, max(8, math.ceil(math.sqrt(number / cell_rows)))), least, recall)
         size = sum(book.shape[1] for book in index.halves)
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

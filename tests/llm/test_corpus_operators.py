@@ -239,6 +239,29 @@ def test_uneven_vectors_meet_all_their_neighbours():
     assert all(a == b or b in v or a in w for a, v, b, w in zip(home, visits, other, back, strict=True))
 
 
+@pytest.mark.parametrize("codewords", [8, 32])
+def test_traversal_reaches_its_target_recall(codewords):
+    chance = np.random.default_rng(1)
+    base = chance.normal(size=(3000, 64)) + 2 * chance.normal(size=(40, 64))[np.arange(3000) % 40]
+    near = base + chance.normal(size=base.shape) * 0.2 * np.linalg.norm(base, axis=1, keepdims=True) / 8
+    base, near = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (base, near))
+    linked = (base * near).sum(axis=1) >= 0.98
+    assert linked.sum() > 1000
+    seen = {}
+    for recall in (0.95, 1.0):
+        index = embeddings.MultiIndex.fit(base, codewords, 0.98, recall)
+        (home, visits), (other, back) = index.cells(base[linked]), index.cells(near[linked])
+        met = [a == b or b in v or a in w for a, v, b, w in zip(home, visits, other, back, strict=True)]
+        seen[recall] = np.mean(met), sum(map(len, visits))
+    assert seen[1.0][0] == 1 and 0.9 <= seen[0.95][0]
+    assert seen[0.95][1] < seen[1.0][1] / 2
+    margins = [m[0] for m in index.margins(base[:1])]
+    distances = (margins[0][:, None] ** 2 + margins[1] ** 2).ravel()
+    order = list(index.nearest_cells(*margins))
+    assert sorted(order) == np.flatnonzero(distances <= index.reach**2).tolist()
+    assert (np.diff(distances[order]) >= 0).all()
+
+
 def test_shards(spark, docs, nothing):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     written = sharding.write_shards(many, run_folder(spark, "shards"), 8, part_rows=50).toPandas()
