@@ -40,6 +40,22 @@ def _split_table(src: str, dest: str, name: str, parts: int) -> None:
         pq.write_table(table.slice(i * step, step), os.path.join(sub, f"{name}.parquet"))
 
 
+def _as_folders(src: str, dest: str, parts: int = 5) -> str:
+    """The change tables of ``src``, each as a folder of several files."""
+    for name in ("change_messages", "customers_raw", "accounts_raw", "transactions_raw"):
+        table = pq.read_table(f"{src}/{name}.parquet")
+        os.makedirs(f"{dest}/{name}.parquet")
+        step = table.num_rows // parts + 1
+        for i in range(parts):
+            pq.write_table(table.slice(i * step, step), f"{dest}/{name}.parquet/part-{i}.parquet")
+    return dest
+
+
+def test_read_change_stream_of_a_folder(spark, sf, scratch):
+    root = _as_folders(sf, scratch)
+    assert_matches(jobs.read_change_stream_job(spark, root), sf, jobs.READ_CHANGE_STREAM_SQL)
+
+
 def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     """Split the log into five files, stream one file per batch, stop after
     two batches and restart: the result equals the one-batch result."""
