@@ -56,6 +56,11 @@ def test_read_change_stream_of_a_folder(spark, sf, scratch):
     assert_matches(jobs.read_change_stream_job(spark, root), sf, jobs.READ_CHANGE_STREAM_SQL)
 
 
+def test_change_counts_of_folders(spark, sf, scratch):
+    root = _as_folders(sf, scratch)
+    assert_matches(jobs.change_counts_per_hour_job(spark, root), sf, jobs.CHANGE_COUNTS_PER_HOUR_SQL)
+
+
 def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     """Split the log into five files, stream one file per batch, stop after
     two batches and restart: the result equals the one-batch result."""
