@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 from changelake.streaming import jobs
+from changelake.streaming.sources import BATCHES
 from changelake.streaming.state import upsert_state
 from tests.oracle import assert_matches
 
@@ -61,6 +62,12 @@ def test_change_counts_of_folders(spark, sf, scratch):
     assert_matches(jobs.change_counts_per_hour_job(spark, root), sf, jobs.CHANGE_COUNTS_PER_HOUR_SQL)
 
 
+def test_current_accounts_of_a_folder(spark, sf, scratch):
+    root = _as_folders(sf, scratch)
+    assert len(os.listdir(f"{root}/accounts_raw.parquet")) > BATCHES
+    assert_matches(jobs.stream_current_accounts_job(spark, root), sf, jobs.STREAM_CURRENT_ACCOUNTS_SQL)
+
+
 def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     """Split the log into five files, stream one file per batch, stop after
     two batches and restart: the result equals the one-batch result."""
