@@ -68,6 +68,11 @@ def test_current_accounts_of_a_folder(spark, sf, scratch):
     assert_matches(jobs.stream_current_accounts_job(spark, root), sf, jobs.STREAM_CURRENT_ACCOUNTS_SQL)
 
 
+def test_fact_upsert_of_a_folder(spark, sf, scratch):
+    root = _as_folders(sf, scratch)
+    assert_matches(jobs.stream_fact_upsert_job(spark, root), sf, jobs.STREAM_FACT_UPSERT_SQL)
+
+
 def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     """Split the log into five files, stream one file per batch, stop after
     two batches and restart: the result equals the one-batch result."""
