@@ -21,7 +21,7 @@ from changelake.plans.entities import ACCOUNTS
 from changelake.plans.models import CURRENT_ACCOUNTS_WITH_DELETES_SQL
 from changelake.plans.staging import typed_events
 from changelake.sources.tables import BUCKET, key_range_bucket, touched_partitions, write_partitions, write_version
-from changelake.streaming.sources import table_stream
+from changelake.streaming.sources import recorded_batches
 from changelake.workspace import run_folder
 
 #: Accounts, and customers, in one key range.
@@ -104,5 +104,5 @@ def stream_customer_balances_job(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "balances")
     prefix = f"b{folder.rsplit('/', 1)[-1][:12]}"
     for _ in range(2):
-        stream_balances(spark, table_stream(spark, root, "accounts_raw", 1), prefix, folder, f"{folder}/checkpoint")
+        stream_balances(spark, recorded_batches(spark, root, "accounts_raw"), prefix, folder, f"{folder}/checkpoint")
     return current_totals(spark, prefix)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-from changelake.streaming import jobs
+from changelake.streaming import balances, jobs
 from changelake.streaming.sources import BATCHES
 from changelake.streaming.state import upsert_state
 from tests.oracle import assert_matches
@@ -73,6 +73,11 @@ def test_fact_upsert_of_a_folder(spark, sf, scratch):
     assert_matches(jobs.stream_fact_upsert_job(spark, root), sf, jobs.STREAM_FACT_UPSERT_SQL)
 
 
+def test_customer_balances_of_a_folder(spark, sf, scratch):
+    root = _as_folders(sf, scratch)
+    assert_matches(balances.stream_customer_balances_job(spark, root), sf, balances.STREAM_CUSTOMER_BALANCES_SQL)
+
+
 def test_state_independent_of_batching_and_restarts(spark, sf, scratch):
     """Split the log into five files, stream one file per batch, stop after
     two batches and restart: the result equals the one-batch result."""
