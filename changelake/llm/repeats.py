@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from changelake.llm.storage import stored
 
 SEED_BYTES = 20
-#: Bytes of text whose names are worked out at a time, and settled together.
+#: Bytes of text whose names are worked out at a time, and bytes of names that
+#: are settled together; settling takes some 15 times as much memory.
 BLOCK, CHUNK = 1 << 20, 1 << 24
+#: Bytes of text whose questions are answered together.
+BUCKET = 1 << 24
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 SYMBOLS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: What a row of names says: asks, another cell of this seed exists, or an answer.
@@ -130,10 +133,16 @@ def answers(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"key": [], "name": [], "held": []})
 
 
-def ask(docs: DataFrame, length: int, strings: bool) -> DataFrame:
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the questions of ``docs``: as many as a shuffle has partitions,
+    or more for a large text, so that no bucket grows with the corpus."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET))
+
+
+def ask(docs: DataFrame, length: int, strings: bool, buckets: int) -> DataFrame:
     """The answers for all cells of ``docs``, or for the strings in those that
     are listed in its column ``open``."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, held = [], 0
@@ -145,15 +154,15 @@ def ask(docs: DataFrame, length: int, strings: bool) -> DataFrame:
                 begin = np.repeat(begin[which] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
                 seed = name = names.strings(length)[begin]
             found.append((seed, name, rows["key"].to_numpy(np.int64)[names.text[begin]]))
-            held += len(seed) * (2 if strings else 16)
+            held += len(seed) * (8 if strings else 16)
             if held >= CHUNK:
-                yield questions(*map(np.concatenate, zip(*found, strict=True)), partitions)
+                yield questions(*map(np.concatenate, zip(*found, strict=True)), buckets)
                 found, held = [], 0
         if found:
-            yield questions(*map(np.concatenate, zip(*found, strict=True)), partitions)
+            yield questions(*map(np.concatenate, zip(*found, strict=True)), buckets)
 
     # One bucket a partition, so a task writes no more rows than it has readers.
-    return docs.mapInPandas(collect, QUESTIONS).repartitionById(partitions, F.col("bucket")).groupBy("bucket").applyInPandas(answers, ANSWERS)
+    return docs.mapInPandas(collect, QUESTIONS).repartitionById(buckets, F.col("bucket")).groupBy("bucket").applyInPandas(answers, ANSWERS)
 
 
 def cell_range(names: Names, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,9 +183,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     if length < SEED_BYTES:
         raise ValueError(f"length must be at least {SEED_BYTES}")
     rows = docs.select(F.coalesce(key, F.lit((1 << 63) - 1)).cast("long").alias("key"), F.col(key).alias("own"), F.col(text).alias("text"))
-    cells = stored(ask(rows.select("key", "text"), length, strings=False), "repeated_cells")
+    buckets = bucket_count(rows)
+    cells = stored(ask(rows.select("key", "text"), length, strings=False, buckets=buckets), "repeated_cells")
     opened = cells.where("not held").groupBy("key").agg(F.collect_list("name").alias("open"))
-    strings = stored(ask(rows.select("key", "text").join(opened, "key"), length, strings=True).where("held"), "repeated_strings")
+    strings = stored(ask(rows.select("key", "text").join(opened, "key"), length, strings=True, buckets=buckets).where("held"), "repeated_strings")
     marks = cells.where("held").select("key", "name", F.lit(True).alias("cell")).union(strings.select("key", "name", F.lit(False)))
     listed = lambda which: F.collect_list(F.when(which, F.col("name")))
     repeated = marks.groupBy("key").agg(listed(F.col("cell")).alias("cells"), listed(~F.col("cell")).alias("strings"))

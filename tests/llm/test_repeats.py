@@ -47,5 +47,14 @@ def test_repeats_equal_a_plain_search(spark, monkeypatch, chunk):
     assert sorted(found, key=str) == plain_removal(rows, 50)
 
 
+def test_buckets_do_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET", 1000)
+    rows = spark.createDataFrame([(k, f"{k:05d}" * 20) for k in range(1000)], "key long, text string")
+    buckets = repeats.bucket_count(rows)
+    assert buckets == 100
+    answered = repeats.ask(rows, 50, strings=False, buckets=buckets)
+    assert answered.rdd.getNumPartitions() == 100
+
+
 def test_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
