@@ -92,11 +92,13 @@ def judged_sample(spark: SparkSession, root: str, label: str, held_out: Column)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The quality of every document, by a ranking learnt without the fold
-    held out."""
-    held_out = in_fold("doc_id", *QUALITY_FOLD)
-    ranking = quality.Ranking.fit(judged_sample(spark, root, "quality", held_out))
-    scored = quality.score_quality(read_table(spark, root, "documents").select("doc_id", "text"), ranking)
+    """The quality of every document, by a ranking learnt from all labelled
+    ones but the fold held out."""
+    docs, held_out = read_table(spark, root, "documents").select("doc_id", "text"), in_fold("doc_id", *QUALITY_FOLD)
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
+    # Only the features meet the labels, so no text is moved.
+    labelled = stored(quality.measured(docs.where(~held_out)).join(labels, "doc_id").select("features", "label"), "quality_features")
+    scored = quality.score_quality(docs, quality.Ranking.learn(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 
 

@@ -287,6 +287,22 @@ def test_quality_ranking(docs, nothing):
     assert quality.score_quality(nothing, quality.Ranking.fit(sample.head(0))).count() == 0
 
 
+def test_quality_ranking_learns_from_every_row(spark, nothing):
+    chance = random.Random(1)
+    words = "a plain sentence of common words that says something about the town and its river".split()
+    good = [" ".join(chance.choices(words, k=60)) + "." for _ in range(6000)]
+    bad = [" ".join(w + "$$$" for w in chance.choices(words, k=60)) for _ in range(40)]
+    rows = spark.createDataFrame([(t, 1) for t in good] + [(t, 0) for t in bad], "text string, label int")
+    learn = lambda some: quality.Ranking.learn(quality.measured(some))
+    pairs = quality.pairs_of(quality.measured(rows).select(F.col("features").alias("x"), (F.col("label") == 1).alias("good")), 6000, 40)
+    assert pairs.count() == 6000
+    ranking = learn(rows)
+    assert [ranking.score(t) >= quality.GOOD for t in good + bad] == [True] * 6000 + [False] * 40
+    assert all(learn(rows.where("label = 1")).score(t) >= quality.GOOD - 0.3 for t in good[:5])
+    assert learn(rows.where("label = 0")).score(bad[0]) < 0.01
+    assert learn(nothing.select("text", F.lit(1).alias("label"))).score("text") == pytest.approx(quality.GOOD)
+
+
 def test_toxicity_lexicon(docs, nothing):
     # The insults and the sentences around them are made up for the test.
     chance = random.Random(0)
