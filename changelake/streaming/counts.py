@@ -1,8 +1,9 @@
 """Streaming count of change events per table, hour of change time and op.
 
 Copies (equal table and seq) count once however far apart they arrive: each
-group keeps the load positions it has seen as bits, 32,768 to a bitmap, so the
-state takes about a bit for each event.  No event is dropped for lateness.
+group keeps the load positions it has seen, as short offsets into ranges of
+32,768 positions.  The state grows with the events, however far apart their
+positions lie.  No event is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ HOUR_MS = 3_600_000
 
 def seen_positions(events: DataFrame) -> DataFrame:
     """The streaming part: ``events`` (table_name, seq, op, source_ts_ms) as
-    bitmaps of seq per table, hour and op."""
+    sets of seq per table, hour, op and range of positions."""
     kept = events.where(F.col("op").isNotNull() & F.col("source_ts_ms").isNotNull())
     hour = epoch_ms_to_timestamp(F.floor(F.col("source_ts_ms") / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
     return kept.groupBy("table_name", hour.alias("window_start"), "op", F.bitmap_bucket_number("seq").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seen")
+        F.collect_set(F.bitmap_bit_position("seq").cast("short")).alias("seen")
     )
 
 
 def hourly_change_counts(seen: DataFrame) -> DataFrame:
-    """Events per table, hour and op from the bitmaps."""
-    return seen.groupBy("table_name", "window_start", "op").agg(F.sum(F.bitmap_count("seen")).alias("events"))
+    """Events per table, hour and op from the sets of positions."""
+    return seen.groupBy("table_name", "window_start", "op").agg(F.sum(F.size("seen")).alias("events"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import pickle
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from changelake.streaming import balances, jobs
-from changelake.streaming.sources import BATCHES
+from changelake.streaming.counts import hourly_change_counts, seen_positions
+from changelake.streaming.sources import BATCHES, table_stream
 from changelake.streaming.state import upsert_state
 from tests.oracle import assert_matches
 
@@ -62,6 +65,33 @@ def test_change_counts_of_folders(spark, sf, scratch):
     assert_matches(jobs.change_counts_per_hour_job(spark, root), sf, jobs.CHANGE_COUNTS_PER_HOUR_SQL)
 
 
+def test_seen_positions_far_apart_stay_small(spark):
+    events = spark.range(1000).select(
+        F.lit("accounts").alias("table_name"), (F.col("id") * 100_003).alias("seq"), F.lit("u").alias("op"), F.col("id").alias("source_ts_ms")
+    )
+    seen = seen_positions(events.unionByName(events))
+    assert hourly_change_counts(seen).first().events == 1000
+    assert len(pickle.dumps([r.seen for r in seen.collect()])) < 100 * 1000
+
+
+def test_change_counts_over_several_batches(spark, sf, scratch):
+    """Copies that arrive in different batches count once."""
+    root = _as_folders(sf, scratch)
+    rows = pq.read_table(f"{sf}/accounts_raw.parquet")
+    pq.write_table(rows.slice(0, 500), f"{root}/accounts_raw.parquet/part-9.parquet")
+    counts = {}
+
+    def handle(batch, batch_id):
+        counts[batch_id] = {(r.window_start, r.op): r.events for r in hourly_change_counts(batch).collect()}
+
+    events = table_stream(spark, root, "accounts_raw", 1).select(F.lit("accounts").alias("table_name"), "seq", "op", "source_ts_ms")
+    stream = seen_positions(events).writeStream.outputMode("complete").foreachBatch(handle)
+    stream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(counts) == 6
+    expected = spark.read.parquet(f"{sf}/accounts_raw.parquet").where("op is not null and source_ts_ms is not null").select("seq").distinct().count()
+    assert sum(counts[5].values()) == expected
+
+
 def test_current_accounts_of_a_folder(spark, sf, scratch):
     root = _as_folders(sf, scratch)
     assert len(os.listdir(f"{root}/accounts_raw.parquet")) > BATCHES
