@@ -110,35 +110,40 @@ class WordEncoder:
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of every word, packed; ``words`` in byte letters."""
         apart, neighbours, moves, result, path = self.stay_apart, self.neighbours, self.moves, {}, ""
-        # For each prefix of the current path: its state, last token and encoding.
-        states, last, ids = [""], [""], [b""]
+        # For each prefix of the current path: its state and last token.  Whole encodings
+        # of all prefixes would take the square of a long word's length.
+        states, last = [""], [(0, "", b"")]
 
-        def fitting(n: int, tokens: list) -> tuple[str, bytes]:
-            for size, token, packed in tokens:
+        def fitting(n: int, tokens: list) -> tuple[int, str, bytes]:
+            for found in tokens:
+                size, token, _ = found
                 if size == n:
-                    return token, packed
-                before = last[n - size]
+                    return found
+                before = last[n - size][1]
                 known = neighbours.get((before, token))
                 if apart(before, token) if known is None else known:
-                    return token, ids[n - size] + packed
+                    return found
             raise ValueError("the vocabulary lacks a byte letter")
 
         for word in sorted(words):
             shared, most = 0, min(len(path), len(word) - 1)
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del states[shared + 1 :], last[shared + 1 :], ids[shared + 1 :]
+            del states[shared + 1 :], last[shared + 1 :]
             for n in range(shared, len(word)):
                 move = (states[n], word[n])
                 if (found := moves.get(move)) is None:
                     found = moves[move] = self.follow(*move)
-                if n + 1 == len(word):
-                    result[word] = fitting(n + 1, found[2])[1]
-                else:
-                    token, encoded = fitting(n + 1, found[1])
+                if n + 1 < len(word):
+                    last.append(fitting(n + 1, found[1]))
                     states.append(found[0])
-                    last.append(token)
-                    ids.append(encoded)
+            size, _, packed = fitting(len(word), found[2])
+            ids, n = [packed], len(word) - size
+            while n:
+                size, _, packed = last[n]
+                ids.append(packed)
+                n -= size
+            result[word] = b"".join(reversed(ids))
             path = word[:-1]
         return result
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import bpe, collocations, decontamination, embeddings, languages, main_text, quality, repeats, secret_scan, sharding, simhash, toxicity, vector_codes
-from changelake.llm.storage import in_fold, labelled_sample, stored
+from changelake.llm.storage import in_fold, labelled_sample, stored, use_small_batches
 from changelake.workspace import read_table, run_folder
 
 #: Documents whose labels are kept for judging a classifier: (parts, part).
@@ -28,7 +28,9 @@ def vocabulary_path() -> str:
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Encode every document and decode it again; digests of both."""
+    """Encode every document and decode it again; digests of both.  Sets the
+    session's Arrow batch size (``use_small_batches``)."""
+    use_small_batches(spark)
     encoded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary_path())
     both = bpe.decode(encoded, vocabulary_path())
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

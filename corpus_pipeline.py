@@ -4,7 +4,7 @@ Parquet and read again by the next.
 A stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage
 before it kept and ``sf_dir`` the folder of the tables, and returns the
 documents it keeps with the columns they came with; the last returns tokens.
-Stages that run Python set the session's Arrow batch size to ``BATCH_ROWS``.
+Stages that run Python set the session's Arrow batch size (``use_small_batches``).
 """
 
 from __future__ import annotations
@@ -15,18 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import bpe, decontamination, jobs, languages, secret_scan, simhash
-from changelake.llm.storage import stored
+from changelake.llm.storage import stored, use_small_batches
 from changelake.workspace import read_table
 
-#: Rows that go to Python at a time.  Whole texts are long, and Spark holds each
-#: batch outside its heap: its default of 10,000 rows takes many times the room.
-BATCH_ROWS = 1000
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-
-
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter,
     also if no document names its language and so none can be learnt."""

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changelake.llm import bpe, decontamination, embeddings, languages, main_text, quality, secret_scan, sharding, simhash, toxicity
+from changelake.llm import bpe, decontamination, embeddings, jobs, languages, main_text, quality, secret_scan, sharding, simhash, toxicity
 from changelake.llm.components import connected_components
 from changelake.llm.dom import read_page
 from changelake.llm.storage import labelled_sample
@@ -56,6 +57,28 @@ def test_random_words_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_long_words_take_memory_in_proportion():
+    library, own, chance = Tokenizer.from_file(VOCABULARY), bpe.WordEncoder(VOCABULARY), random.Random(1)
+    word = "".join(chance.choice("aabenstlo") for _ in range(12_000))
+    tracemalloc.start()
+    ids = own.encode_batch([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    assert peak < 40e6
+
+
+def test_token_round_trip_sends_texts_in_small_batches(spark, tmp_path):
+    spark.createDataFrame([(1, "some words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    try:
+        assert jobs.token_round_trip(spark, str(tmp_path)).first().n_tokens == 2
+        assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
