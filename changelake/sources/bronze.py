@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions import landing_day, parse_json_text, strip_whitespace
+from changelake.functions import landing_day
+from changelake.functions.json import listed_json, whole_json
+from changelake.functions.text import strip_leading_whitespace
 from changelake.sources.lines import block_lines, line_reader, read_numbered_lines
 
 BRONZE_FIELDS = ("op", "after", "before", "source_ts_ms", "ingested_at")
@@ -43,9 +45,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` ('good' for a JSON object, surrounding white space
     ignored, else 'rejected'), ``reason`` ('empty', 'not_object' or
     'invalid_json'; null when good) and ``_rec`` (the parsed record)."""
-    t = strip_whitespace(F.col("line"))
-    parsed = parse_json_text(t)
-    rec = lines.withColumn("_rec", parsed)
+    t = strip_leading_whitespace(F.col("line"))
+    # A column of its own is parsed once, however often the next one refers to it.
+    rec = lines.withColumn("_listed", listed_json("line")).withColumn("_rec", whole_json("_listed")).drop("_listed")
     empty = t == ""
     invalid = F.col("_rec").isNull()
     is_object = F.startswith(t, F.lit("{"))
@@ -62,8 +64,9 @@ def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_report(lines: DataFrame) -> DataFrame:
-    """Per file: its table, lines seen, records loaded and lines rejected."""
-    c = classify_lines(lines)
+    """Per file: its table, lines seen, records loaded and lines rejected.
+    Lines that have a ``status`` are not parsed again."""
+    c = lines if "status" in lines.columns else classify_lines(lines)
     return c.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status") == "good").alias("loaded")
     ).select(
@@ -74,31 +77,43 @@ def load_report(lines: DataFrame) -> DataFrame:
 
 def _record_text(name: str) -> Column:
     """JSON text of a record member as written; null when absent or null."""
-    return F.get_json_object(strip_whitespace(F.col("line")), f"$.{name}")
+    return F.get_json_object("line", f"$.{name}")
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Good lines as raw rows: table, path, line_no, the five bronze fields
-    (after and before as JSON text; absent keys null) and ``seq`` when the
-    record carries its load position."""
-    good, _ = split_malformed(lines)
-    return good.select(
-        table_from_path("path").alias("table"),
-        "path",
-        "line_no",
+def _record_columns() -> list[Column]:
+    """The five bronze fields and ``seq`` of the parsed record ``_rec``."""
+    return [
         F.try_variant_get("_rec", "$.op", "string").alias("op"),
         _record_text("after").alias("after"),
         _record_text("before").alias("before"),
         F.try_variant_get("_rec", "$.source_ts_ms", "bigint").alias("source_ts_ms"),
         F.try_variant_get("_rec", "$.ingested_at", "string").alias("ingested_at"),
         F.try_variant_get("_rec", "$.seq", "bigint").alias("seq"),
-    )
+    ]
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Good lines as raw rows: table, path, line_no, the five bronze fields
+    (after and before as JSON text; absent keys null) and ``seq`` when the
+    record carries its load position."""
+    good, _ = split_malformed(lines)
+    return good.select(table_from_path("path").alias("table"), "path", "line_no", *_record_columns())
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``status``, ``reason`` and record fields.  ``line``
+    itself stays on rejected lines only.  Persist the result where several
+    outputs are made of it: a filter on ``status`` otherwise parses each line
+    again, several times over."""
+    kept = [c for c in lines.columns if c != "line"]
+    rejected = F.when(F.col("status") == "rejected", F.col("line")).alias("line")
+    return classify_lines(lines).select(*kept, rejected, "status", "reason", *_record_columns())
 
 
 def read_landed_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
     """Every line of the bronze files below ``root`` (both layouts), numbered
     from 1 in each file, with the path from the table's folder on."""
-    return read_numbered_lines(spark, root).select(relative_path("file").alias("path"), "line_no", "line")
+    return read_numbered_lines(spark, root, path=relative_path("file")).select("path", "line_no", "line")
 
 
 def read_bronze_partition(spark: SparkSession, root: str, table: str, day: str) -> DataFrame:

@@ -8,7 +8,7 @@ whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -46,13 +46,16 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def number_lines(placed: DataFrame) -> DataFrame:
+def number_lines(placed: DataFrame, **of_file: Column) -> DataFrame:
     """Replace ``block`` and ``place`` by ``line_no``, counted from 1 in each
-    file.  ``placed`` comes from ``in_order`` and is persisted or written."""
+    file.  ``placed`` comes from ``in_order`` and is persisted or written.
+    Columns ``of_file`` depend on ``file`` only; they are worked out for each
+    block instead of each line."""
     blocks = placed.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    shifts = written(blocks.select("file", "block", (before + 1 - F.col("first")).alias("shift")), "line_counts")
+    shift = (before + 1 - F.col("first")).alias("shift")
+    shifts = written(blocks.select("file", "block", shift, *[c.alias(name) for name, c in of_file.items()]), "line_counts")
     if shifts.count() <= BROADCAST_BLOCKS:
         shifts = F.broadcast(shifts)
     return placed.join(shifts, ["file", "block"]).withColumn(
@@ -60,7 +63,8 @@ def number_lines(placed: DataFrame) -> DataFrame:
     ).drop("block", "place", "shift")
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(file, line, line_no) of every line of the text files below ``paths``.
-    The lines are copied once, as Parquet, to hold their order."""
-    return number_lines(written(in_order(block_lines(line_reader(spark.read).load(paths))), "lines"))
+def read_numbered_lines(spark: SparkSession, paths: str | list[str], **of_file: Column) -> DataFrame:
+    """(file, line, line_no) of every line of the text files below ``paths``,
+    and the columns ``of_file`` that follow from its file.  The lines are copied
+    once, as Parquet, to hold their order."""
+    return number_lines(written(in_order(block_lines(line_reader(spark.read).load(paths))), "lines"), **of_file)

@@ -8,6 +8,7 @@ import io
 from pyspark.sql import DataFrame
 
 from changelake.plans import history, models, reports
+from changelake.sources import bronze
 
 
 def plan_text(df: DataFrame) -> str:
@@ -72,3 +73,17 @@ def test_mark_is_compared_with_the_stored_change_time(spark, sf):
     text = plan_text(models.filter_after_mark_job(spark, sf))
     scan = "\n".join(line for line in text.split("\n") if line.startswith("PushedFilters:"))
     assert "GreaterThan(source_ts_ms," in scan
+
+
+def test_a_landed_line_is_parsed_once_for_all_outputs(spark):
+    record = '{"op":"c","after":{"customer_id":1},"source_ts_ms":5}'
+    landed = spark.createDataFrame([("customers/dt=2026-01-31/a.jsonl", 1, f" {record} \r"), ("customers/dt=2026-01-31/a.jsonl", 2, f"{record} x")], "path string, line_no int, line string")
+    parsed = bronze.parse_lines(landed)
+    assert plan_text(parsed).count("parseJson") == 1
+    kept = parsed.persist()
+    for output in (kept.where("status = 'good'"), kept.where("status = 'rejected'"), bronze.load_report(kept)):
+        assert "parseJson" not in output._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    good, bad = kept.orderBy("line_no").collect()
+    assert (good.line, good.op, good.after, good.source_ts_ms) == (None, "c", '{"customer_id":1}', 5)
+    assert (bad.line, bad.reason) == (f"{record} x", "invalid_json")
+    kept.unpersist()
