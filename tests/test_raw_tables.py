@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changelake.plans.staging import publish_staging, stg_accounts
 from changelake.sources.raw import append_raw, raw_table
-from changelake.streaming import refresh
+from changelake.streaming import loading, refresh
 from changelake.streaming.loading import LoadPaths, load_raw, name_batches
 from tests.test_recovery import land, record
 
@@ -79,3 +79,13 @@ def test_repeated_json_keys_count_whatever_ran_before(spark):
     spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     raw = spark.createDataFrame([(1, "c", '{"account_id":1,"account_id":2}', None, 1, None)], RAW)
     assert stg_accounts(raw).select(F.max("account_id")).first()[0] == 2
+
+
+def test_new_files_are_looked_up_in_one_task_a_core(spark, scratch, monkeypatch):
+    paths, tasks, original = load_paths(scratch), [], loading.load_batch
+    monkeypatch.setattr(loading, "load_batch", lambda *args: tasks.append(spark.conf.get(loading.LOOK_UP_TASKS)) or original(*args))
+    before = spark.conf.get(loading.LOOK_UP_TASKS)
+    land(spark, paths.bronze, "accounts", [record("accounts", 1, 1)])
+    loading.load_raw(spark, paths)
+    assert tasks == [str(spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(loading.LOOK_UP_TASKS) == before
